@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.plans import sql_common
 from pitwall.plans.lake import ALL_TABLES, Lake, delivery_dates, previous_delivery, rebuild
 from pitwall.plans.processed import FIRST_DELIVERY, LAST_DELIVERY, ProcessedLayer
 from pitwall.session import new_run_folder
@@ -121,3 +122,11 @@ def rebuild_from_batches(spark: SparkSession, root: str, file_date: str = LAST_D
     """Rebuild all twelve tables from every delivery at once; returns the processed results."""
     lake = rebuild(spark, RawTables(spark, root), new_run_folder(spark, "rebuild"), file_date)
     return lake.read("results")
+
+
+# The processed results table after the last delivery, stated in SQL (DuckDB).
+PROCESSED_RESULTS_SQL = "WITH " + sql_common.RESULTS_CTE + """
+SELECT result_id, race_id, driver_id, constructor_id, number, grid, position, position_text, position_order,
+       points, laps, time, milliseconds, fastest_lap, rank, fastest_lap_time, fastest_lap_speed,
+       '' AS data_source, file_date, CAST(NULL AS TIMESTAMP) AS ingestion_date
+FROM results"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -32,9 +33,9 @@ def _norm(v):
             return None
         return round(float(v), 6)
     if isinstance(v, pd.Timestamp):
-        if v is pd.NaT:
-            return None
         return (v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v).to_pydatetime()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 
