@@ -33,14 +33,14 @@ class Feed:
 
     @property
     def field_names(self) -> list[str]:
-        return [part.strip().split(" ", 1)[0] for part in _split_ddl(self.schema)]
+        return [part.strip().split(" ", 1)[0] for part in split_ddl(self.schema)]
 
     def to_processed(self, raw: DataFrame) -> DataFrame:
         """Rename, derive and drop delivered fields into the processed columns."""
         return raw.select(*self.columns())
 
 
-def _split_ddl(ddl: str) -> list[str]:
+def split_ddl(ddl: str) -> list[str]:
     parts, depth, cur = [], 0, ""
     for ch in ddl:
         if ch == "<":
