@@ -13,6 +13,8 @@ Every reader applies the feed's declared schema; nothing is inferred.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,7 +22,11 @@ from pyspark.errors import AnalysisException
 
 from pitwall.sources.feeds import FEEDS, Feed
 
-DATE_IN_PATH = r"/(\d{4}-\d{2}-\d{2})/"
+
+
+def date_in_path(feed: Feed) -> str:
+    """Pattern capturing the delivery folder date right before the feed's file or folder."""
+    return r"/(\d{4}-\d{2}-\d{2})/" + re.escape(feed.path) + r"(/|$)"
 
 
 def feed_struct(feed: Feed) -> StructType:
@@ -88,7 +94,7 @@ def read_all_deliveries(spark: SparkSession, landing: str, feed: Feed) -> DataFr
     """Every delivery of a feed in one scan; ``file_date`` comes from the folder name."""
     path = f"{landing.rstrip('/')}/*/{feed.path}"
     df = reader_for(spark, feed).format(feed.format).load(path)
-    return df.withColumn("file_date", F.regexp_extract(F.col("_metadata.file_path"), DATE_IN_PATH, 1))
+    return df.withColumn("file_date", F.regexp_extract(F.col("_metadata.file_path"), date_in_path(feed), 1))
 
 
 def read_untyped_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -1,0 +1,12 @@
+"""Structured Streaming jobs that follow a landing zone of deliveries."""
+
+from pitwall.streaming.follow import (
+    delivery_stream,
+    follow_feed,
+    follow_race_order,
+    follow_results_into_standings,
+    live_race_order,
+)
+
+__all__ = ["delivery_stream", "follow_feed", "follow_race_order", "follow_results_into_standings",
+           "live_race_order"]
