@@ -130,3 +130,79 @@ SELECT result_id, race_id, driver_id, constructor_id, number, grid, position, po
        points, laps, time, milliseconds, fastest_lap, rank, fastest_lap_time, fastest_lap_speed,
        '' AS data_source, file_date, CAST(NULL AS TIMESTAMP) AS ingestion_date
 FROM results"""
+
+_AUDIT_SQL = "'' AS data_source, file_date, CAST(NULL AS TIMESTAMP) AS ingestion_date"
+
+PROCESSED_RACES_SQL = r"""
+SELECT raceId AS race_id, year AS race_year, round, circuitId AS circuit_id, name,
+       CASE WHEN regexp_full_match(time, '\d{2}:\d{2}:\d{2}')
+            THEN try_strptime(strftime(date, '%Y-%m-%d') || ' ' || time, '%Y-%m-%d %H:%M:%S') END AS race_timestamp,
+""" + _AUDIT_SQL + " FROM raw_races WHERE file_date = '2021-03-21'"
+
+PROCESSED_CONSTRUCTORS_SQL = ("SELECT constructorId AS constructor_id, constructorRef AS constructor_ref, name, "
+                              "nationality, " + _AUDIT_SQL
+                              + " FROM raw_constructors WHERE file_date = '2021-03-21'")
+
+PROCESSED_DRIVERS_SQL = ("SELECT DISTINCT driverId AS driver_id, driverRef AS driver_ref, number, code, "
+                         "name.forename || ' ' || name.surname AS name, dob, nationality, " + _AUDIT_SQL
+                         + " FROM raw_drivers WHERE file_date = '2021-03-21'")
+
+PROCESSED_PIT_STOPS_SQL = ("WITH " + sql_common.PIT_STOPS_CTE + "\nSELECT race_id, driver_id, stop, lap, time, "
+                           "duration, milliseconds, " + _AUDIT_SQL + " FROM pit_stops")
+
+PROCESSED_QUALIFYING_SQL = ("WITH " + sql_common.QUALIFYING_CTE + "\nSELECT qualify_id, race_id, driver_id, "
+                            "constructor_id, number, position, q1, q2, q3, " + _AUDIT_SQL + " FROM qualifying")
+
+_TABLE_COUNTS = "WITH " + sql_common.RESULTS_CTE + "," + sql_common.PIT_STOPS_CTE + "," \
+    + sql_common.LAP_TIMES_CTE + "," + sql_common.QUALIFYING_CTE + """,
+counts AS (
+  SELECT 'circuits' AS t, count(*) AS n FROM raw_circuits WHERE file_date = '2021-04-25' UNION ALL
+  SELECT 'races', count(*) FROM raw_races WHERE file_date = '2021-04-25' UNION ALL
+  SELECT 'constructors', count(*) FROM raw_constructors WHERE file_date = '2021-04-25' UNION ALL
+  SELECT 'drivers', count(DISTINCT driverId) FROM raw_drivers WHERE file_date = '2021-04-25' UNION ALL
+  SELECT 'results', count(*) FROM results UNION ALL
+  SELECT 'pit_stops', count(*) FROM pit_stops UNION ALL
+  SELECT 'lap_times', count(*) FROM lap_times UNION ALL
+  SELECT 'qualifying', count(*) FROM qualifying)"""
+
+INGEST_DELIVERY_SQL = _TABLE_COUNTS + """
+SELECT t AS feed,
+       CASE t WHEN 'circuits' THEN (SELECT count(*) FROM raw_circuits WHERE file_date = '2021-04-25')
+              WHEN 'races' THEN (SELECT count(*) FROM raw_races WHERE file_date = '2021-04-25')
+              WHEN 'constructors' THEN (SELECT count(*) FROM raw_constructors WHERE file_date = '2021-04-25')
+              WHEN 'drivers' THEN (SELECT count(*) FROM raw_drivers WHERE file_date = '2021-04-25')
+              WHEN 'results' THEN (SELECT count(*) FROM raw_results WHERE file_date = '2021-04-25')
+              WHEN 'pit_stops' THEN (SELECT count(*) FROM raw_pit_stops WHERE file_date = '2021-04-25')
+              WHEN 'lap_times' THEN (SELECT count(*) FROM raw_lap_times WHERE file_date = '2021-04-25')
+              ELSE (SELECT count(*) FROM raw_qualifying WHERE file_date = '2021-04-25') END AS rows_in,
+       n AS table_rows
+FROM counts"""
+
+
+_BATCH_LOAD_SQL = "WITH " + sql_common.DRIVER_STANDINGS_CTE + """,
+crr_rows AS (
+  SELECT r.race_year, t.team AS team_name, k.driver_id, d.driver_name, k.race_id, k.file_date
+  FROM kept_results k
+  JOIN drivers_s d ON d.driver_id = k.driver_id AND d.file_date = k.file_date
+  JOIN constructors_s t ON t.constructor_id = k.constructor_id AND t.file_date = k.file_date
+  JOIN races_s r ON r.race_id = k.race_id AND r.file_date = k.file_date
+  WHERE k.position <= 10),
+results AS (SELECT * FROM kept_results
+            QUALIFY row_number() OVER (PARTITION BY result_id, race_id ORDER BY file_date DESC) = 1),
+""" + sql_common.PIT_STOPS_CTE.strip() + ",\n" + sql_common.LAP_TIMES_CTE.strip() + ",\n" \
+    + sql_common.QUALIFYING_CTE.strip() + """
+SELECT 'circuits' AS table_name, count(*) AS row_count FROM raw_circuits WHERE file_date = '2021-04-25' UNION ALL
+SELECT 'races', count(*) FROM raw_races WHERE file_date = '2021-04-25' UNION ALL
+SELECT 'constructors', count(*) FROM raw_constructors WHERE file_date = '2021-04-25' UNION ALL
+SELECT 'drivers', count(DISTINCT driverId) FROM raw_drivers WHERE file_date = '2021-04-25' UNION ALL
+SELECT 'results', count(*) FROM results UNION ALL
+SELECT 'pit_stops', count(*) FROM pit_stops UNION ALL
+SELECT 'lap_times', count(*) FROM lap_times UNION ALL
+SELECT 'qualifying', count(*) FROM qualifying UNION ALL
+SELECT 'race_results', count(*) FROM race_results UNION ALL
+SELECT 'driver_standings', count(*) FROM driver_standings UNION ALL
+SELECT 'constructor_standings', count(*) FROM
+  (SELECT DISTINCT race_year, team FROM race_results) UNION ALL
+SELECT 'calculated_race_results', count(*) FROM (SELECT DISTINCT driver_id, race_id FROM crr_rows)"""
+
+INCREMENTAL_BATCH_LOAD_SQL = _BATCH_LOAD_SQL
