@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 _RN = "__survivor_rank"
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def first_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column]) -> DataFrame:
     """Keep, for each key, the first row in ``order`` (ties broken arbitrarily)."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.operators.reuse import materialize
+
 _N = "__level_rows"
 
 
@@ -25,6 +27,7 @@ def rank_by(df: DataFrame, order: Sequence[tuple[str, bool]], partition_by: Sequ
     ``order`` lists ``(column, descending)`` pairs; NULLs sort last when descending and
     first when ascending, as in Spark SQL.
     """
+    df = materialize(df)                    # read twice: for the levels and for the join back
     level_cols = [*partition_by, *(c for c, _ in order)]
     sort = [F.col(c).desc() if d else F.col(c).asc() for c, d in order]
     levels = df.groupBy(*level_cols).agg(F.count(F.lit(1)).alias(_N))

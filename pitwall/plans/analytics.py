@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import lap_ms
 from pitwall.operators.dedupe import duplicate_keys
 from pitwall.operators.ranking import rank_by
+from pitwall.operators.reuse import materialize
 from pitwall.plans import sql_common
 from pitwall.plans.marts import race_results_report
 from pitwall.plans.processed import ProcessedLayer
@@ -164,11 +165,11 @@ def rolling_points(results: DataFrame, races: DataFrame, window: int = 5) -> Dat
         "result_id", "race_id", "driver_id", "race_year", "race_date", "points")
     order = [F.col("race_date").asc_nulls_first(), F.col("race_id").asc(), F.col("result_id").asc()]
     in_season = Window.partitionBy("driver_id", "race_year").orderBy(*order)
-    rows = rows.withColumns({
+    rows = materialize(rows.withColumns({
         "idx": F.row_number().over(in_season),
         "local_sum": F.sum(F.col("points").cast("double")).over(in_season.rowsBetween(-k, 0)),
         "local_n": F.count(F.lit(1)).over(in_season.rowsBetween(-k, 0)),
-    })
+    }))
     # Tails: the last k starts of each (driver, season), ordered from the end.
     from_end = Window.partitionBy("driver_id", "race_year").orderBy(
         F.col("race_date").desc_nulls_last(), F.col("race_id").desc(), F.col("result_id").desc())
@@ -373,10 +374,14 @@ def points_by_nationality(race_results: DataFrame) -> DataFrame:
 
 
 def season_points_share(race_results: DataFrame) -> DataFrame:
-    """Each team's share of a season's points (the season total joined back by year)."""
+    """Each team's share of a season's points.
+
+    The season total is a window over the per-team aggregate: one row per team name
+    and season, a group bounded by the number of constructors.
+    """
     teams = race_results.groupBy("race_year", "team").agg(F.sum("points").cast("double").alias("team_points"))
-    seasons = teams.groupBy("race_year").agg(F.sum("team_points").alias("season_points"))
-    return teams.join(seasons, "race_year").select(
+    season = F.sum("team_points").over(Window.partitionBy("race_year"))
+    return teams.withColumn("season_points", season).select(
         "race_year", "team", "team_points", "season_points",
         F.when(F.col("season_points") != 0, F.col("team_points") / F.col("season_points")).alias("share"))
 
@@ -390,14 +395,13 @@ def standings_by_round(race_results: DataFrame, entity: str) -> DataFrame:
     join, so no entrant is paired with every race by a cross or range join. Running
     sums are per (season, entrant) and ranks per race, both bounded groups.
     """
-    races = race_results.select("race_year", "race_id", "race_date").distinct()
+    totals = materialize(race_results.groupBy("race_year", "race_id", "race_date", entity).agg(
+        F.sum("points").cast("double").alias("pts"), F.count_if(F.col("position") == 1).alias("w")))
+    races = totals.select("race_year", "race_id", "race_date").distinct()
     race_order = Window.partitionBy("race_year").orderBy(F.col("race_date").asc_nulls_last(), "race_id")
     races = races.withColumn("n", F.row_number().over(race_order))
     season_len = races.groupBy("race_year").agg(F.max("n").alias("last_n"))
-    per_race = (race_results.groupBy("race_year", "race_id", entity)
-                .agg(F.sum("points").cast("double").alias("pts"),
-                     F.count_if(F.col("position") == 1).alias("w"))
-                .join(races.select("race_id", "n"), "race_id"))
+    per_race = totals.drop("race_date").join(races.select("race_id", "n"), "race_id")
     first = per_race.groupBy("race_year", entity).agg(F.min("n").alias("first_n"))
     grid = (first.join(season_len, "race_year")
             .select("race_year", entity, F.explode(F.sequence("first_n", "last_n")).alias("n"))

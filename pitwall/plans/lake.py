@@ -137,9 +137,7 @@ class Lake:
         results = self.read("results").where(F.col("file_date") == F.lit(file_date))
         rows = marts.race_result_rows(results, self.read("races"), self.read("circuits"),
                                       self.read("drivers"), self.read("constructors"))
-        named = first_per_key(rows.where(F.col("driver_name").isNotNull()),
-                              ["race_id", "driver_name"], [F.col("driver_id").asc()])
-        source = named.unionByName(rows.where(F.col("driver_name").isNull())).drop("driver_id")
+        source = first_per_key(rows, marts.upsert_group(), [F.col("driver_id").asc()]).drop("driver_id")
         source = self.with_bucket(source.withColumn("created_date", self.clock)
                                   .select(*marts.RACE_RESULTS_COLUMNS))
         # A NULL driver name never equals a stored one, so the anti join keeps every such

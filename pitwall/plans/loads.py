@@ -101,10 +101,10 @@ def ingest_delivery(spark: SparkSession, root: str, file_date: str = LAST_DELIVE
     lake.ingest_all(raw.delivery, file_date)
     parts = []
     for name in FEEDS:
-        rows_in = raw.delivery(name, file_date).agg(F.count(F.lit(1)).alias("rows_in"))
-        stored = (lake.read(name).agg(F.count(F.lit(1)).alias("table_rows")) if lake.exists(name)
-                  else spark.range(1).select(F.lit(0).cast("long").alias("table_rows")))
-        parts.append(rows_in.crossJoin(stored).select(F.lit(name).alias("feed"), "rows_in", "table_rows"))
+        rows_in = raw.delivery(name, file_date).agg(F.count(F.lit(1))).scalar()
+        stored = lake.read(name).agg(F.count(F.lit(1))).scalar() if lake.exists(name) else F.lit(0)
+        parts.append(spark.range(1).select(F.lit(name).alias("feed"), rows_in.alias("rows_in"),
+                                           stored.cast("long").alias("table_rows")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -86,12 +86,21 @@ def race_results_table(layer: ProcessedLayer, created_at: Column | None = None)
     rows = race_result_rows(layer.kept_results(), layer.snapshots("races"),
                             layer.snapshots("circuits"), layer.snapshots("drivers"),
                             layer.snapshots("constructors"))
-    named = first_per_key(rows.where(F.col("driver_name").isNotNull()), ["race_id", "driver_name"],
-                          [F.col("file_date").desc(), F.col("driver_id").asc()])
-    unnamed = rows.where(F.col("driver_name").isNull())
+    survivors = first_per_key(rows, upsert_group(), [F.col("file_date").desc(), F.col("driver_id").asc()])
     created = created_at if created_at is not None else F.current_timestamp()
-    return (named.unionByName(unnamed).drop("driver_id")
-            .withColumn("created_date", created).select(*RACE_RESULTS_COLUMNS))
+    return survivors.drop("driver_id").withColumn("created_date", created).select(*RACE_RESULTS_COLUMNS)
+
+
+def upsert_group() -> list[Column]:
+    """Grouping of race_results rows that replace each other: (race_id, driver_name).
+
+    A NULL name never matches, so such a row forms its own group, made unique by its
+    driver and delivery (a delivery holds one result per race and driver). One window
+    over this key handles both cases in a single pass.
+    """
+    unnamed = F.col("driver_name").isNull()
+    return [F.col("race_id"), F.col("driver_name"), F.when(unnamed, F.col("driver_id")),
+            F.when(unnamed, F.col("file_date"))]
 
 
 def driver_standings(race_results: DataFrame) -> DataFrame:

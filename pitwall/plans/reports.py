@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.ranking import rank_by
+from pitwall.operators.reuse import materialize
 from pitwall.plans import sql_common
 from pitwall.plans.marts import calculated_race_results_table, race_results_report
 from pitwall.plans.processed import ProcessedLayer
@@ -101,13 +102,13 @@ def dominant_teams_ranked(spark, root: str) -> DataFrame:
 
 
 def dominant_drivers_trend(spark, root: str, k: int = 10) -> DataFrame:
-    scored = _scored(spark, root)
+    scored = materialize(_scored(spark, root))
     ranking = dominance_ranking(scored, "driver_name", DEFAULT_YEARS, 50, "driver_rank")
     return dominance_trend(scored, ranking, "driver_name", "driver_rank", k)
 
 
 def dominant_teams_trend(spark, root: str, k: int = 5) -> DataFrame:
-    scored = _scored(spark, root)
+    scored = materialize(_scored(spark, root))
     ranking = dominance_ranking(scored, "team_name", None, 100, "team_rank")
     return dominance_trend(scored, ranking, "team_name", "team_rank", k)
 
