@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pitwall.operators.reuse import materialize
 
 _N = "__level_rows"
+_PID = "__range_part"
 
 
 def rank_by(df: DataFrame, order: Sequence[tuple[str, bool]], partition_by: Sequence[str] = (),
@@ -31,14 +32,37 @@ def rank_by(df: DataFrame, order: Sequence[tuple[str, bool]], partition_by: Sequ
     level_cols = [*partition_by, *(c for c, _ in order)]
     sort = [F.col(c).desc() if d else F.col(c).asc() for c, d in order]
     levels = df.groupBy(*level_cols).agg(F.count(F.lit(1)).alias(_N))
-    before = Window.partitionBy(*partition_by).orderBy(*sort).rowsBetween(
-        Window.unboundedPreceding, -1)
-    levels = levels.select(
-        *[F.col(c).alias(f"__lvl_{c}") for c in level_cols],
-        (F.coalesce(F.sum(_N).over(before), F.lit(0)) + 1).cast("int").alias(name),
-    )
-    cond = [df[c].eqNullSafe(levels[f"__lvl_{c}"]) for c in level_cols]
-    return df.join(levels, cond, "inner").drop(*[f"__lvl_{c}" for c in level_cols])
+    if partition_by:
+        before = Window.partitionBy(*partition_by).orderBy(*sort).rowsBetween(
+            Window.unboundedPreceding, -1)
+        ranked = levels.withColumn(name, (F.coalesce(F.sum(_N).over(before), F.lit(0)) + 1).cast("int"))
+    else:
+        ranked = _global_level_rank(levels, sort, name)
+    ranked = ranked.select(*[F.col(c).alias(f"__lvl_{c}") for c in level_cols], name)
+    cond = [df[c].eqNullSafe(ranked[f"__lvl_{c}"]) for c in level_cols]
+    return df.join(ranked, cond, "inner").drop(*[f"__lvl_{c}" for c in level_cols])
+
+
+def _global_level_rank(levels: DataFrame, sort: list, name: str) -> DataFrame:
+    """Rank of every level over the whole table, without a single-partition window.
+
+    Levels are range-partitioned by score, so partition ``i`` holds a contiguous run of
+    the order. Rows before a level = rows in earlier partitions (a prefix sum over one
+    count per partition, a table with as many rows as partitions) + rows before it in
+    its own partition (a window per partition). The partition id is written with the
+    rows, so a recomputation cannot shift it.
+    """
+    parts = int(levels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(levels.repartitionByRange(parts, *sort).withColumn(_PID, F.spark_partition_id()))
+    per_part = ranged.groupBy(_PID).agg(F.sum(_N).alias("__part_rows"))
+    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(_PID, F.coalesce(F.sum("__part_rows").over(earlier), F.lit(0)).alias("__offset"))
+    local = Window.partitionBy(_PID).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
+    # ``offsets`` has one row per range partition: a size bounded by the partition count.
+    return (ranged.join(F.broadcast(offsets), _PID)
+            .withColumn(name, (F.col("__offset") + F.coalesce(F.sum(_N).over(local), F.lit(0)) + 1)
+                        .cast("int"))
+            .drop(_PID, "__offset"))
 
 
 def top_k_with_ties(df: DataFrame, order: Sequence[tuple[str, bool]], k: int,
