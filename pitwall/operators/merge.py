@@ -72,10 +72,9 @@ def check_keys(source: DataFrame, keys: Sequence[str], what: str = "upsert sourc
 
 def _touched(spark: SparkSession, target: DataFrame, source: DataFrame, partition_col: str) -> DataFrame:
     parts = source.select(partition_col).distinct()
-    n = parts.count()
-    if n <= MAX_LISTED_PARTITIONS:
-        values = [r[0] for r in parts.collect()]
-        return target.where(F.col(partition_col).isin(values))
+    listed = [r[0] for r in parts.limit(MAX_LISTED_PARTITIONS + 1).collect()]
+    if len(listed) <= MAX_LISTED_PARTITIONS:
+        return target.where(F.col(partition_col).isin(listed))       # static partition pruning
     return target.join(parts, partition_col, "left_semi")
 
 

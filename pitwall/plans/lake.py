@@ -38,6 +38,7 @@ from pitwall.operators.merge import (
     table_exists,
     update_selected,
 )
+from pitwall.operators.reuse import materialize
 from pitwall.plans import marts
 from pitwall.plans.processed import AUDIT, PROCESSED_COLUMNS, ProcessedLayer, with_audit
 from pitwall.session import new_run_folder
@@ -107,11 +108,10 @@ class Lake:
         return cols + [part] if part and part not in cols else cols
 
     # -- ingestion ---------------------------------------------------------------------
-    def ingest(self, feed: Feed, delivered: DataFrame, file_date: str) -> int:
-        """Load one delivered feed; returns the number of delivered rows (0: nothing done)."""
-        rows_in = delivered.count()
-        if rows_in == 0:
-            return 0
+    def ingest(self, feed: Feed, delivered: DataFrame, file_date: str) -> bool:
+        """Load one delivered feed; False when the delivery holds no rows (nothing done)."""
+        if delivered.isEmpty():
+            return False
         rows = feed.to_processed(delivered)
         path = self.path(feed.name)
         if feed.kind == "snapshot":
@@ -119,17 +119,18 @@ class Lake:
                 rows = rows.dropDuplicates()                  # repeated rows in a delivery
             out = with_audit(rows.withColumn("file_date", F.lit(file_date)), self.data_source, self.clock)
             replace_table(out.select(*self.columns(feed.name)), path, self.partition_col(feed.name))
-            return rows_in
+            return True
         if feed.name == "results":
             rows = first_per_key(rows, ["race_id", "driver_id"], [F.col("result_id").asc()])
         else:
             rows = rows.distinct()                            # exact repeats count once
         out = with_audit(rows.withColumn("file_date", F.lit(file_date)), self.data_source, self.clock)
-        out = self.with_bucket(out.select(*self.columns(feed.name)))
+        # read by the key check, the partition listing and the merge: written once
+        out = materialize(self.with_bucket(out.select(*self.columns(feed.name))))
         check_keys(out, feed.keys, f"{feed.name} delivery {file_date}")
         merge_into(self.spark, path, out, feed.keys, replace_matching(feed.keys),
                    self.staging(feed.name), RACE_BUCKET)
-        return rows_in
+        return True
 
     # -- marts for one delivery -------------------------------------------------------------
     def build_race_results(self, file_date: str) -> None:
@@ -138,8 +139,8 @@ class Lake:
         rows = marts.race_result_rows(results, self.read("races"), self.read("circuits"),
                                       self.read("drivers"), self.read("constructors"))
         source = first_per_key(rows, marts.upsert_group(), [F.col("driver_id").asc()]).drop("driver_id")
-        source = self.with_bucket(source.withColumn("created_date", self.clock)
-                                  .select(*marts.RACE_RESULTS_COLUMNS))
+        source = materialize(self.with_bucket(source.withColumn("created_date", self.clock)
+                                              .select(*marts.RACE_RESULTS_COLUMNS)))
         # A NULL driver name never equals a stored one, so the anti join keeps every such
         # stored row and every such source row is added.
         merge_into(self.spark, self.path("race_results"), source, ["race_id", "driver_name"],
@@ -161,9 +162,9 @@ class Lake:
         results = self.read("results").where(F.col("file_date") == F.lit(file_date))
         rows = marts.scored_rows(results, self.read("races"), self.read("drivers"),
                                  self.read("constructors"), cutoff).drop("file_date")
-        source = self.with_bucket(rows.withColumns({
+        source = materialize(self.with_bucket(rows.withColumns({
             "created_date": self.clock, "updated_date": F.lit(None).cast("timestamp")})
-            .select(*marts.CALCULATED_COLUMNS))
+            .select(*marts.CALCULATED_COLUMNS)))
         keys = ["driver_id", "race_id"]
         check_keys(source, keys, f"scored results {file_date}")
         merge_into(self.spark, self.path("calculated_race_results"), source, keys,
@@ -171,20 +172,21 @@ class Lake:
                    self.staging("calculated_race_results"), RACE_BUCKET)
 
     # -- whole deliveries -------------------------------------------------------------------
-    def apply_delivery(self, source: DeliverySource, file_date: str) -> dict[str, int]:
+    def apply_delivery(self, source: DeliverySource, file_date: str) -> dict[str, bool]:
         """Ingest all eight feeds of a delivery, then refresh the marts.
 
-        Returns delivered rows per feed. A delivery with no rows changes nothing.
+        Returns, per feed, whether the delivery held rows. A delivery with no rows
+        changes nothing.
         """
-        rows_in = self.ingest_all(source, file_date)
-        if rows_in["results"] and all(self.exists(t) for t in ("races", "circuits", "drivers",
+        loaded = self.ingest_all(source, file_date)
+        if loaded["results"] and all(self.exists(t) for t in ("races", "circuits", "drivers",
                                                                 "constructors")):
             self.build_race_results(file_date)
             self.build_standings(file_date)
             self.build_calculated_results(file_date)
-        return rows_in
+        return loaded
 
-    def ingest_all(self, source: DeliverySource, file_date: str) -> dict[str, int]:
+    def ingest_all(self, source: DeliverySource, file_date: str) -> dict[str, bool]:
         """The eight feed ingestions of a delivery, run as concurrent Spark jobs.
 
         The feeds do not depend on each other, so small feeds do not wait for large ones

@@ -108,5 +108,5 @@ def test_missing_delivery_changes_nothing(spark, golden_lake):
     lake, _ = golden_lake
     raw = lake.raw
     before = lake.read("results").drop("ingestion_date").collect()
-    assert lake.apply_delivery(raw.delivery, "2021-04-04") == {name: 0 for name in FEEDS}
+    assert lake.apply_delivery(raw.delivery, "2021-04-04") == {name: False for name in FEEDS}
     assert sorted(lake.read("results").drop("ingestion_date").collect()) == sorted(before)
