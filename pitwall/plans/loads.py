@@ -206,3 +206,10 @@ SELECT 'constructor_standings', count(*) FROM
 SELECT 'calculated_race_results', count(*) FROM (SELECT DISTINCT driver_id, race_id FROM crr_rows)"""
 
 INCREMENTAL_BATCH_LOAD_SQL = _BATCH_LOAD_SQL
+
+
+def scored_results_after_load(spark: SparkSession, root: str, file_date: str = LAST_DELIVERY) -> DataFrame:
+    """The scored-results table after a delivery's selective upsert (position, points, score)."""
+    lake, raw = lake_after(spark, root, file_date, ALL_TABLES, "scored-load")
+    lake.apply_delivery(raw.delivery, file_date)
+    return lake.read("calculated_race_results")

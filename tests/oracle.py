@@ -24,6 +24,10 @@ def duck(root: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, tuple):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item") and not isinstance(v, (pd.Timestamp, str)):
         v = v.item()
     if isinstance(v, bool):

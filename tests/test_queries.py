@@ -2,7 +2,7 @@
 
 import pytest
 
-from pitwall.plans import analytics, catalog, checks, loads, marts, reports
+from pitwall.plans import analytics, catalog, checks, loads, marts, reports, steps
 from oracle import assert_same
 
 
@@ -20,6 +20,13 @@ def _check_cases():
             yield base, getattr(checks, f"{base}_report"), getattr(checks, name)
 
 
+def _step_cases():
+    for name in dir(steps):
+        if name.endswith("_SQL") and not name.startswith("_"):
+            base = name[: -len("_SQL")].lower()
+            yield base, getattr(steps, base), getattr(steps, name)
+
+
 CASES = [
     ("race_results", marts.race_results_report, marts.RACE_RESULTS_SQL),
     ("driver_standings", marts.driver_standings_report, marts.DRIVER_STANDINGS_SQL),
@@ -50,10 +57,13 @@ CASES = [
     ("global_view_report", catalog.global_view_report, catalog.GLOBAL_VIEW_REPORT_SQL),
     *_analytics_cases(),
     *_check_cases(),
+    *_step_cases(),
+    ("scored_results_after_load", loads.scored_results_after_load, marts.CALCULATED_RACE_RESULTS_SQL),
 ]
 
 ORDERED = {"dominant_drivers": "avg_points", "dominant_teams": "avg_points", "race_classification": "points",
-           "lap_rows_per_race": "race_id", "duplicate_result_keys": "row_count"}
+           "lap_rows_per_race": "race_id", "duplicate_result_keys": "row_count",
+           "results_per_race": "race_id"}
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
