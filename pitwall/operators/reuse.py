@@ -14,4 +14,10 @@ from pyspark.sql import DataFrame
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the checkpoint folder and return a frame reading it."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        # The folder may have been named on the session after the context started.
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if folder:
+            context.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
