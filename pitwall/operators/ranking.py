@@ -65,7 +65,27 @@ def _global_level_rank(levels: DataFrame, sort: list, name: str) -> DataFrame:
             .drop(_PID, "__offset"))
 
 
+def rank_within(df: DataFrame, order: Sequence[tuple[str, bool]], partition_by: Sequence[str],
+                name: str = "rank") -> DataFrame:
+    """``rank()`` within groups that are bounded whatever the data size (e.g. one race).
+
+    A plain window is right here: each group is small, the key has many values, and a
+    filter on the rank lets Spark keep only the top rows of each group before the
+    shuffle (window group limit).
+    """
+    sort = [F.col(c).desc() if d else F.col(c).asc() for c, d in order]
+    return df.withColumn(name, F.rank().over(Window.partitionBy(*partition_by).orderBy(*sort)))
+
+
 def top_k_with_ties(df: DataFrame, order: Sequence[tuple[str, bool]], k: int,
-                    partition_by: Sequence[str] = (), name: str = "rank") -> DataFrame:
-    """Rows whose rank is at most ``k``; ties at the boundary are all kept."""
+                    partition_by: Sequence[str] = (), name: str = "rank",
+                    bounded_groups: bool = False) -> DataFrame:
+    """Rows whose rank is at most ``k``; ties at the boundary are all kept.
+
+    ``bounded_groups`` says each partition group is small (a race's stops or laps), so a
+    window rank with a pre-shuffle group limit is used; otherwise ranks come from the
+    score-level histogram of :func:`rank_by`.
+    """
+    if bounded_groups and partition_by:
+        return rank_within(df, order, partition_by, name).where(F.col(name) <= k)
     return rank_by(df, order, partition_by, name).where(F.col(name) <= k)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import lap_ms
 from pitwall.operators.dedupe import duplicate_keys
-from pitwall.operators.ranking import rank_by
+from pitwall.operators.ranking import rank_by, top_k_with_ties
 from pitwall.operators.reuse import materialize
 from pitwall.plans import sql_common
 from pitwall.plans.marts import race_results_report
@@ -28,10 +28,6 @@ def _layer(spark, root: str) -> ProcessedLayer:
     return ProcessedLayer(RawTables(spark, root))
 
 
-def _race_years(layer: ProcessedLayer) -> DataFrame:
-    return layer.snapshot("races", audit=False).select("race_id", "race_year", "race_timestamp")
-
-
 def _race_dates(layer: ProcessedLayer) -> DataFrame:
     """Race dates from the latest races snapshot (the date, not the start time)."""
     raw = layer.raw.up_to("races", layer.upto)
@@ -304,8 +300,8 @@ def pit_stop_summary(stops: DataFrame) -> DataFrame:
 def top_pit_stops(stops: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` fastest stops per race; ties at the boundary all kept."""
     timed = stops.where(F.col("milliseconds").isNotNull())
-    ranked = rank_by(timed, [("milliseconds", False)], ["race_id"], "stop_rank")
-    return ranked.where(F.col("stop_rank") <= k).select(
+    ranked = top_k_with_ties(timed, [("milliseconds", False)], k, ["race_id"], "stop_rank", bounded_groups=True)
+    return ranked.select(
         "race_id", "driver_id", "stop", "lap", "milliseconds", "stop_rank")
 
 

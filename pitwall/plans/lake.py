@@ -25,7 +25,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pitwall.operators.dedupe import first_per_key
 from pitwall.operators.merge import (
@@ -99,14 +98,6 @@ class Lake:
     def with_bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn(RACE_BUCKET, F.floor(F.col("race_id") / F.lit(self.width)).cast("long"))
 
-    def store_schema(self, df: DataFrame, table: str) -> StructType:
-        return df.select(*self.stored_columns(table)).schema
-
-    def stored_columns(self, table: str) -> list[str]:
-        part = self.partition_col(table)
-        cols = self.columns(table)
-        return cols + [part] if part and part not in cols else cols
-
     # -- ingestion ---------------------------------------------------------------------
     def ingest(self, feed: Feed, delivered: DataFrame, file_date: str) -> bool:
         """Load one delivered feed; False when the delivery holds no rows (nothing done)."""
@@ -209,16 +200,15 @@ class Lake:
     # -- seeding from a closed form -----------------------------------------------------------
     def write_state(self, layer: ProcessedLayer, tables: list[str]) -> None:
         """Write the given tables as they stand after ``layer.upto`` (a rebuild)."""
-        race_results = marts.race_results_table(layer, self.clock)
-        for t in tables:
+        def write(t: str) -> None:
             if t in FEEDS:
                 df = layer.fact(t) if FEEDS[t].kind == "fact" else layer.snapshot(t)
             elif t == "race_results":
-                df = race_results
+                df = marts.race_results_table(layer, self.clock)
             elif t == "driver_standings":
-                df = marts.driver_standings(race_results)
+                df = marts.driver_standings(self.read("race_results"))
             elif t == "constructor_standings":
-                df = marts.constructor_standings(race_results)
+                df = marts.constructor_standings(self.read("race_results"))
             else:
                 df = marts.calculated_race_results_table(layer, self.clock)
             df = df.select(*self.columns(t))
@@ -227,6 +217,16 @@ class Lake:
                 df = self.with_bucket(df)
             replace_table(df, self.path(t), part)
 
+        # Tables are independent of each other except the standings, which read the
+        # stored race_results; each group is written as concurrent Spark jobs.
+        first = [t for t in tables if t not in ("driver_standings", "constructor_standings")]
+        then = [t for t in tables if t in ("driver_standings", "constructor_standings")]
+        if then and "race_results" not in tables:
+            raise ValueError("standings are written from race_results: include it")
+        for group in (first, then):
+            with ThreadPoolExecutor(max_workers=max(1, len(group))) as pool:
+                list(pool.map(write, group))
+
 
 def delivery_dates(raw: RawTables, upto: str, feeds: list[str] | None = None) -> list[str]:
     """Delivery dates up to ``upto``: one per weekly delivery, a handful of values."""

@@ -210,6 +210,9 @@ INCREMENTAL_BATCH_LOAD_SQL = _BATCH_LOAD_SQL
 
 def scored_results_after_load(spark: SparkSession, root: str, file_date: str = LAST_DELIVERY) -> DataFrame:
     """The scored-results table after a delivery's selective upsert (position, points, score)."""
-    lake, raw = lake_after(spark, root, file_date, ALL_TABLES, "scored-load")
-    lake.apply_delivery(raw.delivery, file_date)
+    needed = ["races", "constructors", "drivers", "results", "calculated_race_results"]
+    lake, raw = lake_after(spark, root, file_date, needed, "scored-load")
+    for name in needed[:-1]:
+        lake.ingest(FEEDS[name], raw.delivery(name, file_date), file_date)
+    lake.build_calculated_results(file_date)
     return lake.read("calculated_race_results")

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import audit_columns, event_timestamp, full_name, position_score
 from pitwall.operators.dedupe import distinct_values, first_per_key
+from pitwall.operators.merge import overwrite_partitions
 from pitwall.operators.ranking import rank_by, top_k_with_ties
 from pitwall.plans import marts, reports, sql_common
 from pitwall.plans.catalog import partition_column_last
-from pitwall.operators.merge import overwrite_partitions
-from pitwall.plans.lake import Lake, previous_delivery, rebuild
+from pitwall.plans.lake import Lake, previous_delivery
 from pitwall.plans.processed import FIRST_DELIVERY, LAST_DELIVERY, ProcessedLayer
 from pitwall.session import new_run_folder
 from pitwall.sources.readers import RawTables
@@ -36,7 +36,8 @@ def read_results_parquet(spark: SparkSession, root: str) -> DataFrame:
 
 def read_stored_tables(spark: SparkSession, root: str) -> DataFrame:
     """A lake table read back by path and through the catalog by name: equal row counts."""
-    lake = rebuild(spark, RawTables(spark, root), new_run_folder(spark, "layer-read"), LAST_DELIVERY)
+    lake = Lake(spark, new_run_folder(spark, "layer-read"))
+    lake.write_state(_layer(spark, root), ["results"])
     name = f"processed_results_{lake.root.rsplit('-', 1)[-1]}"
     spark.catalog.createTable(name, path=lake.path("results"), source="parquet")
     spark.catalog.recoverPartitions(name)                 # register the race_bucket folders
@@ -202,7 +203,7 @@ def race_results_sorted(spark, root) -> DataFrame:
 def fastest_laps_top3(spark, root, k: int = 3) -> DataFrame:
     """The k fastest laps of every race, ties at the boundary kept (can exceed k rows)."""
     laps = _layer(spark, root).fact("lap_times", audit=False).where(F.col("milliseconds").isNotNull())
-    return top_k_with_ties(laps, [("milliseconds", False)], k, ["race_id"], "lap_rank")
+    return top_k_with_ties(laps, [("milliseconds", False)], k, ["race_id"], "lap_rank", bounded_groups=True)
 
 
 # --- scalar functions --------------------------------------------------------------------

@@ -145,5 +145,3 @@ FEEDS: dict[str, Feed] = {f.name: f for f in (CIRCUITS, RACES, CONSTRUCTORS, DRI
                                                 PIT_STOPS, LAP_TIMES, QUALIFYING)}
 SNAPSHOT_FEEDS = [f for f in FEEDS.values() if f.kind == "snapshot"]
 FACT_FEEDS = [f for f in FEEDS.values() if f.kind == "fact"]
-
-AUDIT_DDL = "data_source STRING, file_date STRING, ingestion_date TIMESTAMP"
