@@ -150,44 +150,42 @@ def driver_teams_by_season(results: DataFrame, races: DataFrame) -> DataFrame:
 def rolling_points(results: DataFrame, races: DataFrame, window: int = 5) -> DataFrame:
     """Points over each driver's last ``window`` starts, at every start.
 
-    The running frame is computed per (driver, season) so no task holds a driver's
-    whole career; the first starts of a season take the missing earlier starts from the
-    tail (last ``window - 1`` starts) of the driver's earlier seasons. Seasons are a
-    fixed, small set, so pairing a season with the driver's earlier season tails is
-    bounded by the number of seasons, not by the data.
+    The running frame is computed per (driver, season), so no task holds a driver's
+    whole career. The first starts of a season need up to ``window - 1`` earlier starts:
+    those are among the last ``window - 1`` starts of each earlier season (the season
+    tails). A running sum over the tails (a few rows per season) gives, at the last
+    start before the season, the sum of the last 1..``window - 1`` starts, and each
+    season joins that single anchor row by equality; no start is paired with others.
     """
     k = window - 1
     rows = results.join(races.select("race_id", "race_year", "race_date"), "race_id").select(
         "result_id", "race_id", "driver_id", "race_year", "race_date", "points")
     order = [F.col("race_date").asc_nulls_first(), F.col("race_id").asc(), F.col("result_id").asc()]
     in_season = Window.partitionBy("driver_id", "race_year").orderBy(*order)
+    from_end = Window.partitionBy("driver_id", "race_year").orderBy(*[c.desc() for c in [
+        F.col("race_date"), F.col("race_id"), F.col("result_id")]])
     rows = materialize(rows.withColumns({
         "idx": F.row_number().over(in_season),
+        "back": F.row_number().over(from_end),
         "local_sum": F.sum(F.col("points").cast("double")).over(in_season.rowsBetween(-k, 0)),
         "local_n": F.count(F.lit(1)).over(in_season.rowsBetween(-k, 0)),
     }))
-    # Tails: the last k starts of each (driver, season), ordered from the end.
-    from_end = Window.partitionBy("driver_id", "race_year").orderBy(
-        F.col("race_date").desc_nulls_last(), F.col("race_id").desc(), F.col("result_id").desc())
-    tails = (rows.withColumn("back", F.row_number().over(from_end)).where(F.col("back") <= k)
-             .select(F.col("driver_id").alias("t_driver"), F.col("race_year").alias("t_year"),
-                     F.col("race_date").alias("t_date"), F.col("race_id").alias("t_race"),
-                     F.col("result_id").alias("t_result"), F.col("points").alias("t_points")))
-    # The first k starts of a season take their missing predecessors from earlier seasons'
-    # tails, ranked from the most recent backwards.
-    heads = rows.where(F.col("idx") <= k).select(
-        F.col("driver_id").alias("h_driver"), F.col("race_year").alias("h_year"),
-        F.col("result_id").alias("h_result"), F.col("race_id").alias("h_race"), F.col("idx"))
-    earlier = heads.join(tails, (F.col("h_driver") == F.col("t_driver"))
-                         & (F.col("t_year") < F.col("h_year")))
-    back_order = Window.partitionBy("h_driver", "h_year", "h_result", "h_race").orderBy(
-        F.col("t_year").desc(), F.col("t_date").desc_nulls_last(), F.col("t_race").desc(),
-        F.col("t_result").desc())
-    carry = (earlier.withColumn("b", F.row_number().over(back_order))
-             .where(F.col("b") <= F.lit(window) - F.col("idx"))
-             .groupBy(F.col("h_result").alias("result_id"), F.col("h_race").alias("race_id"))
-             .agg(F.sum(F.col("t_points").cast("double")).alias("carry_sum"),
-                  F.count(F.lit(1)).alias("carry_n")))
+    # Running sums of the last m = 1..k starts over the season tails, in career order.
+    career = Window.partitionBy("driver_id").orderBy("race_year", *order)
+    tails = rows.where(F.col("back") <= k)
+    sums = {f"s{m}": F.sum(F.col("points").cast("double")).over(career.rowsBetween(-(m - 1), 0))
+            for m in range(1, k + 1)}
+    counts = {f"c{m}": F.count(F.lit(1)).over(career.rowsBetween(-(m - 1), 0)) for m in range(1, k + 1)}
+    anchors = (tails.withColumns({**sums, **counts}).where(F.col("back") == 1)
+               .select("driver_id", F.col("race_year").alias("prev_year"), *sums, *counts))
+    seasons = rows.select("driver_id", "race_year").distinct().withColumn(
+        "prev_year", F.lag("race_year").over(Window.partitionBy("driver_id").orderBy("race_year")))
+    heads = (rows.where(F.col("idx") <= k).select("result_id", "race_id", "driver_id", "race_year", "idx")
+             .join(seasons, ["driver_id", "race_year"]).join(anchors, ["driver_id", "prev_year"], "left"))
+    need = F.lit(window) - F.col("idx")                        # earlier starts still missing
+    carry_sum = F.coalesce(*[F.when(need == m, F.col(f"s{m}")) for m in range(1, k + 1)], F.lit(0.0))
+    carry_n = F.coalesce(*[F.when(need == m, F.col(f"c{m}")) for m in range(1, k + 1)], F.lit(0))
+    carry = heads.select("result_id", "race_id", carry_sum.alias("carry_sum"), carry_n.alias("carry_n"))
     out = rows.join(carry, ["result_id", "race_id"], "left")
     return out.select(
         "result_id", "race_id", "driver_id", "race_date",
