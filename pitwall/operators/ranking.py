@@ -4,8 +4,9 @@
 and a global ``rank()`` sends every row of the table to one task. Here rows are first
 collapsed to their distinct *score levels* with counts (a map-side partial aggregate),
 ranks are computed on that much smaller table (rank = 1 + rows on strictly better
-levels), and the rank is joined back on the level. Equal scores share a rank and the
-next rank leaves a gap, exactly as ``rank()`` does.
+levels) with a range-partitioned prefix count, and the rank is joined back on the
+level. Equal scores share a rank and the next rank leaves a gap, exactly as ``rank()``
+does.
 """
 
 from __future__ import annotations
@@ -21,48 +22,60 @@ _N = "__level_rows"
 _PID = "__range_part"
 
 
-def rank_by(df: DataFrame, order: Sequence[tuple[str, bool]], partition_by: Sequence[str] = (),
+OrderItem = tuple  # (column, descending) or (column, descending, nulls_last)
+
+
+def _sort(item: OrderItem):
+    col, desc = F.col(item[0]), item[1]
+    nulls_last = item[2] if len(item) > 2 else desc        # Spark's default null order
+    if desc:
+        return col.desc_nulls_last() if nulls_last else col.desc_nulls_first()
+    return col.asc_nulls_last() if nulls_last else col.asc_nulls_first()
+
+
+def rank_by(df: DataFrame, order: Sequence[OrderItem], partition_by: Sequence[str] = (),
             name: str = "rank") -> DataFrame:
     """Add ``name``: 1 + number of rows in the same partition that sort strictly before.
 
-    ``order`` lists ``(column, descending)`` pairs; NULLs sort last when descending and
-    first when ascending, as in Spark SQL.
+    ``order`` lists ``(column, descending)`` pairs, optionally with a third element
+    ``nulls_last``; by default NULLs sort last when descending and first when
+    ascending, as in Spark SQL.
     """
     df = materialize(df)                    # read twice: for the levels and for the join back
-    level_cols = [*partition_by, *(c for c, _ in order)]
-    sort = [F.col(c).desc() if d else F.col(c).asc() for c, d in order]
+    level_cols = [*partition_by, *(item[0] for item in order)]
     levels = df.groupBy(*level_cols).agg(F.count(F.lit(1)).alias(_N))
-    if partition_by:
-        before = Window.partitionBy(*partition_by).orderBy(*sort).rowsBetween(
-            Window.unboundedPreceding, -1)
-        ranked = levels.withColumn(name, (F.coalesce(F.sum(_N).over(before), F.lit(0)) + 1).cast("int"))
-    else:
-        ranked = _global_level_rank(levels, sort, name)
+    ranked = _level_ranks(levels, [_sort(item) for item in order], list(partition_by), name)
     ranked = ranked.select(*[F.col(c).alias(f"__lvl_{c}") for c in level_cols], name)
     cond = [df[c].eqNullSafe(ranked[f"__lvl_{c}"]) for c in level_cols]
     return df.join(ranked, cond, "inner").drop(*[f"__lvl_{c}" for c in level_cols])
 
 
-def _global_level_rank(levels: DataFrame, sort: list, name: str) -> DataFrame:
-    """Rank of every level over the whole table, without a single-partition window.
+def _level_ranks(levels: DataFrame, sort: list, partition_by: list[str], name: str) -> DataFrame:
+    """Rank of every level within its partition, with no window over a whole partition.
 
-    Levels are range-partitioned by score, so partition ``i`` holds a contiguous run of
-    the order. Rows before a level = rows in earlier partitions (a prefix sum over one
-    count per partition, a table with as many rows as partitions) + rows before it in
-    its own partition (a window per partition). The partition id is written with the
-    rows, so a recomputation cannot shift it.
+    Levels are range-partitioned by (partition key, score), so each range partition
+    holds a contiguous run of the order. Rows before a level = rows of the same key in
+    earlier range partitions (a prefix sum over one count per range partition and key)
+    + rows before it in its own range partition (a window per range partition and key).
+    The range partition id is written with the rows, so a recomputation cannot shift it.
     """
     parts = int(levels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(levels.repartitionByRange(parts, *sort).withColumn(_PID, F.spark_partition_id()))
-    per_part = ranged.groupBy(_PID).agg(F.sum(_N).alias("__part_rows"))
-    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(_PID, F.coalesce(F.sum("__part_rows").over(earlier), F.lit(0)).alias("__offset"))
-    local = Window.partitionBy(_PID).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
-    # ``offsets`` has one row per range partition: a size bounded by the partition count.
-    return (ranged.join(F.broadcast(offsets), _PID)
+    keys = [F.col(c).asc_nulls_first() for c in partition_by]
+    ranged = materialize(levels.repartitionByRange(parts, *keys, *sort)
+                         .withColumn(_PID, F.spark_partition_id()))
+    per_part = ranged.groupBy(_PID, *partition_by).agg(F.sum(_N).alias("__part_rows"))
+    earlier = Window.partitionBy(*partition_by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(*[F.col(c).alias(f"__key_{c}") for c in [_PID, *partition_by]],
+                              F.coalesce(F.sum("__part_rows").over(earlier), F.lit(0)).alias("__offset"))
+    if not partition_by:
+        # one row per range partition: a size bounded by the partition count
+        offsets = F.broadcast(offsets)
+    cond = [ranged[c].eqNullSafe(offsets[f"__key_{c}"]) for c in [_PID, *partition_by]]
+    local = Window.partitionBy(_PID, *partition_by).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.join(offsets, cond)
             .withColumn(name, (F.col("__offset") + F.coalesce(F.sum(_N).over(local), F.lit(0)) + 1)
                         .cast("int"))
-            .drop(_PID, "__offset"))
+            .drop(_PID, "__offset", *[f"__key_{c}" for c in [_PID, *partition_by]]))
 
 
 def rank_within(df: DataFrame, order: Sequence[tuple[str, bool]], partition_by: Sequence[str],

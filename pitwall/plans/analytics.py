@@ -383,7 +383,8 @@ def season_points_share(race_results: DataFrame) -> DataFrame:
 def standings_by_round(race_results: DataFrame, entity: str) -> DataFrame:
     """Running season table after every race, for drivers (by name) or teams.
 
-    Races of a season get an order number; each entrant is then present from its first
+    Races of a season get an order number (a rank on unique race keys, computed without
+    a window over the whole season); each entrant is then present from its first
     race of the season to the season's last race. That grid is built by exploding a
     range of race numbers per entrant and joining races on (season, number), an equality
     join, so no entrant is paired with every race by a cross or range join. Running
@@ -391,9 +392,8 @@ def standings_by_round(race_results: DataFrame, entity: str) -> DataFrame:
     """
     totals = materialize(race_results.groupBy("race_year", "race_id", "race_date", entity).agg(
         F.sum("points").cast("double").alias("pts"), F.count_if(F.col("position") == 1).alias("w")))
-    races = totals.select("race_year", "race_id", "race_date").distinct()
-    race_order = Window.partitionBy("race_year").orderBy(F.col("race_date").asc_nulls_last(), "race_id")
-    races = races.withColumn("n", F.row_number().over(race_order))
+    races = rank_by(totals.select("race_year", "race_id", "race_date").distinct(),
+                    [("race_date", False, True), ("race_id", False)], ["race_year"], "n")
     season_len = races.groupBy("race_year").agg(F.max("n").alias("last_n"))
     per_race = totals.drop("race_date").join(races.select("race_id", "n"), "race_id")
     first = per_race.groupBy("race_year", entity).agg(F.min("n").alias("first_n"))

@@ -99,3 +99,20 @@ def test_overwrite_partitions_replaces_only_present_partitions(spark):
                          path, "race_year")
     got = sorted((r.race_year, r.n) for r in spark.read.parquet(path).collect())
     assert got == [(2020, "a"), (2021, "c")]
+
+
+def test_rank_by_spans_range_partitions_with_a_hot_key(spark):
+    rnd = random.Random(11)
+    # One key holds most rows, so its levels spread over several range partitions.
+    rows = [(rnd.choice([1, 1, 1, 1, 2, None]), rnd.randint(0, 300) if rnd.random() > 0.05 else None,
+             rnd.randint(0, 2)) for _ in range(20000)]
+    df = spark.createDataFrame(rows, "k int, score int, w int")
+    got = rank_by(df, [("score", False, True), ("w", True)], ["k"], "r")
+    spec = Window.partitionBy("k").orderBy(F.col("score").asc_nulls_last(), F.col("w").desc())
+    want = df.withColumn("r", F.rank().over(spec))
+    key = ["k", "score", "w", "r"]
+    assert sorted(got.select(key).collect(), key=str) == sorted(want.select(key).collect(), key=str)
+    glob = rank_by(df, [("score", True)], (), "g")
+    want_g = df.withColumn("g", F.rank().over(Window.orderBy(F.col("score").desc())))
+    key = ["k", "score", "w", "g"]
+    assert sorted(glob.select(key).collect(), key=str) == sorted(want_g.select(key).collect(), key=str)
