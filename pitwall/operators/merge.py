@@ -54,6 +54,13 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def create_marker(spark: SparkSession, path: str) -> bool:
+    """Create an empty file atomically; False if it already exists."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(hpath))
+
+
 def check_keys(source: DataFrame, keys: Sequence[str], what: str = "upsert source") -> int:
     """Fail on NULL or repeated keys; return the number of source rows (one pass)."""
     any_null = F.greatest(*[F.col(k).isNull().cast("int") for k in keys]) if len(keys) > 1 \
@@ -70,31 +77,38 @@ def check_keys(source: DataFrame, keys: Sequence[str], what: str = "upsert sourc
     return int(stats["rows"])
 
 
-def _touched(spark: SparkSession, target: DataFrame, source: DataFrame, partition_col: str) -> DataFrame:
+def touched_partitions(source: DataFrame, partition_col: str) -> list | None:
+    """Partition values present in ``source``; None when there are too many to list."""
     parts = source.select(partition_col).distinct()
     listed = [r[0] for r in parts.limit(MAX_LISTED_PARTITIONS + 1).collect()]
-    if len(listed) <= MAX_LISTED_PARTITIONS:
+    return listed if len(listed) <= MAX_LISTED_PARTITIONS else None
+
+
+def _touched(target: DataFrame, source: DataFrame, partition_col: str, listed: list | None) -> DataFrame:
+    if listed is not None:
         return target.where(F.col(partition_col).isin(listed))       # static partition pruning
-    return target.join(parts, partition_col, "left_semi")
+    return target.join(source.select(partition_col).distinct(), partition_col, "left_semi")
 
 
 def merge_into(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str],
                merge_fn: Callable[[DataFrame, DataFrame], DataFrame], staging: str,
                partition_col: str | None = None, schema: StructType | None = None,
-               first_load: Callable[[DataFrame], DataFrame] | None = None) -> None:
+               first_load: Callable[[DataFrame], DataFrame] | None = None) -> list | None:
     """Merge ``source`` into the table at ``path`` with ``merge_fn(target_part, source)``.
 
     Only the partitions holding source rows are read and rewritten. ``first_load``
-    shapes the source when the table does not exist yet (it is created).
+    shapes the source when the table does not exist yet (it is created). Returns the
+    partition values written (None when unpartitioned or too many to list).
     """
     cols = schema.fieldNames() if schema is not None else source.columns
+    listed = touched_partitions(source, partition_col) if partition_col else None
     if not table_exists(spark, path):
         first = first_load(source) if first_load else source
         _write(first.select(*cols), path, partition_col, "errorifexists")
-        return
+        return listed
     target = read_table(spark, path, schema)
     if partition_col:
-        target = _touched(spark, target, source, partition_col)
+        target = _touched(target, source, partition_col, listed)
     merged = merge_fn(target, source).select(*cols)
     _write(merged, staging, partition_col, "errorifexists")
     staged = read_table(spark, staging, schema)
@@ -103,6 +117,7 @@ def merge_into(spark: SparkSession, path: str, source: DataFrame, keys: Sequence
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
     writer.parquet(path)
     remove_own_folder(spark, staging)
+    return listed
 
 
 def _write(df: DataFrame, path: str, partition_col: str | None, mode: str) -> None:

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +30,11 @@ from pyspark.sql import functions as F
 from pitwall.operators.dedupe import first_per_key
 from pitwall.operators.merge import (
     check_keys,
+    create_marker,
     merge_into,
     overwrite_partitions,
     read_table,
+    remove_own_folder,
     replace_matching,
     replace_table,
     table_exists,
@@ -59,6 +62,7 @@ class Lake:
         self.width = race_bucket_width
         self.data_source = data_source
         self.clock = clock if clock is not None else F.current_timestamp()
+        self.written: dict[str, list | None] = {}    # race buckets each table's last upsert wrote
 
     # -- storage -----------------------------------------------------------------------
     def path(self, table: str) -> str:
@@ -119,14 +123,36 @@ class Lake:
         # read by the key check, the partition listing and the merge: written once
         out = materialize(self.with_bucket(out.select(*self.columns(feed.name))))
         check_keys(out, feed.keys, f"{feed.name} delivery {file_date}")
-        merge_into(self.spark, path, out, feed.keys, replace_matching(feed.keys),
-                   self.staging(feed.name), RACE_BUCKET)
+        self.written[feed.name] = merge_into(self.spark, path, out, feed.keys, replace_matching(feed.keys),
+                                             self.staging(feed.name), RACE_BUCKET)
         return True
 
+    def delivered_rows(self, table: str, file_date: str) -> DataFrame:
+        """Rows a delivery wrote into a fact table, reading only the buckets it touched."""
+        rows = read_table(self.spark, self.path(table)).where(F.col("file_date") == F.lit(file_date))
+        buckets = self.written.get(table)
+        if buckets is not None:
+            rows = rows.where(F.col(RACE_BUCKET).isin(buckets))       # partition pruning
+        return rows.select(*self.columns(table))
+
+    @contextmanager
+    def exclusive(self, label: str = "load"):
+        """Hold the lake's load lock: a marker file created atomically, removed on exit.
+
+        A second load while one runs fails at once instead of interleaving its writes.
+        """
+        marker = f"{self.root}/_{label}.lock"
+        if not create_marker(self.spark, marker):
+            raise RuntimeError(f"another {label} holds {marker}; loads run one at a time")
+        try:
+            yield self
+        finally:
+            remove_own_folder(self.spark, marker)
+
     # -- marts for one delivery -------------------------------------------------------------
     def build_race_results(self, file_date: str) -> None:
         """Upsert the delivery's results, denormalised, keyed by (race_id, driver_name)."""
-        results = self.read("results").where(F.col("file_date") == F.lit(file_date))
+        results = self.delivered_rows("results", file_date)
         rows = marts.race_result_rows(results, self.read("races"), self.read("circuits"),
                                       self.read("drivers"), self.read("constructors"))
         source = first_per_key(rows, marts.upsert_group(), [F.col("driver_id").asc()]).drop("driver_id")
@@ -134,9 +160,9 @@ class Lake:
                                               .select(*marts.RACE_RESULTS_COLUMNS)))
         # A NULL driver name never equals a stored one, so the anti join keeps every such
         # stored row and every such source row is added.
-        merge_into(self.spark, self.path("race_results"), source, ["race_id", "driver_name"],
-                   replace_matching(["race_id", "driver_name"]), self.staging("race_results"),
-                   RACE_BUCKET)
+        self.written["race_results"] = merge_into(
+            self.spark, self.path("race_results"), source, ["race_id", "driver_name"],
+            replace_matching(["race_id", "driver_name"]), self.staging("race_results"), RACE_BUCKET)
 
     def build_standings(self, file_date: str) -> None:
         """Recompute both standings for the seasons the delivery touched, replacing them."""
@@ -150,7 +176,7 @@ class Lake:
 
     def build_calculated_results(self, file_date: str, cutoff: int = 10) -> None:
         """Selective upsert of the delivery's top-ten finishes into the scored table."""
-        results = self.read("results").where(F.col("file_date") == F.lit(file_date))
+        results = self.delivered_rows("results", file_date)
         rows = marts.scored_rows(results, self.read("races"), self.read("drivers"),
                                  self.read("constructors"), cutoff).drop("file_date")
         source = materialize(self.with_bucket(rows.withColumns({
@@ -169,6 +195,10 @@ class Lake:
         Returns, per feed, whether the delivery held rows. A delivery with no rows
         changes nothing.
         """
+        with self.exclusive():
+            return self._apply(source, file_date)
+
+    def _apply(self, source: DeliverySource, file_date: str) -> dict[str, bool]:
         loaded = self.ingest_all(source, file_date)
         if loaded["results"] and all(self.exists(t) for t in ("races", "circuits", "drivers",
                                                                 "constructors")):

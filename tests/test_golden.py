@@ -110,3 +110,11 @@ def test_missing_delivery_changes_nothing(spark, golden_lake):
     before = lake.read("results").drop("ingestion_date").collect()
     assert lake.apply_delivery(raw.delivery, "2021-04-04") == {name: False for name in FEEDS}
     assert sorted(lake.read("results").drop("ingestion_date").collect()) == sorted(before)
+
+
+def test_loads_run_one_at_a_time(golden_lake):
+    lake, _ = golden_lake
+    with lake.exclusive():
+        with pytest.raises(RuntimeError, match="one at a time"):
+            lake.apply_delivery(lake.raw.delivery, D2)
+    assert lake.apply_delivery(lake.raw.delivery, "2021-04-11")["results"] is False   # lock released
