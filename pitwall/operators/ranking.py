@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.reuse import materialize
+from pitwall.operators.running import cumulative_sums
 
 _N = "__level_rows"
-_PID = "__range_part"
 
 
 OrderItem = tuple  # (column, descending) or (column, descending, nulls_last)
@@ -51,31 +51,10 @@ def rank_by(df: DataFrame, order: Sequence[OrderItem], partition_by: Sequence[st
 
 
 def _level_ranks(levels: DataFrame, sort: list, partition_by: list[str], name: str) -> DataFrame:
-    """Rank of every level within its partition, with no window over a whole partition.
-
-    Levels are range-partitioned by (partition key, score), so each range partition
-    holds a contiguous run of the order. Rows before a level = rows of the same key in
-    earlier range partitions (a prefix sum over one count per range partition and key)
-    + rows before it in its own range partition (a window per range partition and key).
-    The range partition id is written with the rows, so a recomputation cannot shift it.
-    """
-    parts = int(levels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c).asc_nulls_first() for c in partition_by]
-    ranged = materialize(levels.repartitionByRange(parts, *keys, *sort)
-                         .withColumn(_PID, F.spark_partition_id()))
-    per_part = ranged.groupBy(_PID, *partition_by).agg(F.sum(_N).alias("__part_rows"))
-    earlier = Window.partitionBy(*partition_by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(*[F.col(c).alias(f"__key_{c}") for c in [_PID, *partition_by]],
-                              F.coalesce(F.sum("__part_rows").over(earlier), F.lit(0)).alias("__offset"))
-    if not partition_by:
-        # one row per range partition: a size bounded by the partition count
-        offsets = F.broadcast(offsets)
-    cond = [ranged[c].eqNullSafe(offsets[f"__key_{c}"]) for c in [_PID, *partition_by]]
-    local = Window.partitionBy(_PID, *partition_by).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
-    return (ranged.join(offsets, cond)
-            .withColumn(name, (F.col("__offset") + F.coalesce(F.sum(_N).over(local), F.lit(0)) + 1)
-                        .cast("int"))
-            .drop(_PID, "__offset", *[f"__key_{c}" for c in [_PID, *partition_by]]))
+    """Rank of every level within its partition: 1 + rows on strictly earlier levels,
+    counted with a distributed running sum (no window over a whole partition)."""
+    before = cumulative_sums(levels, {"__before": F.col(_N)}, sort, partition_by, inclusive=False)
+    return before.withColumn(name, (F.col("__before") + 1).cast("int")).drop("__before")
 
 
 def rank_within(df: DataFrame, order: Sequence[tuple[str, bool]], partition_by: Sequence[str],

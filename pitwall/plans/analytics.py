@@ -16,6 +16,7 @@ from pitwall.functions.columns import lap_ms
 from pitwall.operators.dedupe import duplicate_keys
 from pitwall.operators.ranking import rank_by, top_k_with_ties
 from pitwall.operators.reuse import materialize
+from pitwall.operators.running import cumulative_sums
 from pitwall.plans import sql_common
 from pitwall.plans.marts import race_results_report
 from pitwall.plans.processed import ProcessedLayer
@@ -150,47 +151,23 @@ def driver_teams_by_season(results: DataFrame, races: DataFrame) -> DataFrame:
 def rolling_points(results: DataFrame, races: DataFrame, window: int = 5) -> DataFrame:
     """Points over each driver's last ``window`` starts, at every start.
 
-    The running frame is computed per (driver, season), so no task holds a driver's
-    whole career. The first starts of a season need up to ``window - 1`` earlier starts:
-    those are among the last ``window - 1`` starts of each earlier season (the season
-    tails). A running sum over the tails (a few rows per season) gives, at the last
-    start before the season, the sum of the last 1..``window - 1`` starts, and each
-    season joins that single anchor row by equality; no start is paired with others.
+    Each start gets its career index i and cumulative points C(i) from a distributed
+    running sum (a long career is split over several range partitions), and the
+    rolling sum is C(i) - C(i - window), joined on (driver, index): an equality join
+    with one partner per row. Points come in half-point steps, which doubles add
+    exactly, so the difference equals the direct sum.
     """
-    k = window - 1
-    rows = results.join(races.select("race_id", "race_year", "race_date"), "race_id").select(
-        "result_id", "race_id", "driver_id", "race_year", "race_date", "points")
+    rows = results.join(races.select("race_id", "race_date"), "race_id").select(
+        "result_id", "race_id", "driver_id", "race_date", "points")
     order = [F.col("race_date").asc_nulls_first(), F.col("race_id").asc(), F.col("result_id").asc()]
-    in_season = Window.partitionBy("driver_id", "race_year").orderBy(*order)
-    from_end = Window.partitionBy("driver_id", "race_year").orderBy(*[c.desc() for c in [
-        F.col("race_date"), F.col("race_id"), F.col("result_id")]])
-    rows = materialize(rows.withColumns({
-        "idx": F.row_number().over(in_season),
-        "back": F.row_number().over(from_end),
-        "local_sum": F.sum(F.col("points").cast("double")).over(in_season.rowsBetween(-k, 0)),
-        "local_n": F.count(F.lit(1)).over(in_season.rowsBetween(-k, 0)),
-    }))
-    # Running sums of the last m = 1..k starts over the season tails, in career order.
-    career = Window.partitionBy("driver_id").orderBy("race_year", *order)
-    tails = rows.where(F.col("back") <= k)
-    sums = {f"s{m}": F.sum(F.col("points").cast("double")).over(career.rowsBetween(-(m - 1), 0))
-            for m in range(1, k + 1)}
-    counts = {f"c{m}": F.count(F.lit(1)).over(career.rowsBetween(-(m - 1), 0)) for m in range(1, k + 1)}
-    anchors = (tails.withColumns({**sums, **counts}).where(F.col("back") == 1)
-               .select("driver_id", F.col("race_year").alias("prev_year"), *sums, *counts))
-    seasons = rows.select("driver_id", "race_year").distinct().withColumn(
-        "prev_year", F.lag("race_year").over(Window.partitionBy("driver_id").orderBy("race_year")))
-    heads = (rows.where(F.col("idx") <= k).select("result_id", "race_id", "driver_id", "race_year", "idx")
-             .join(seasons, ["driver_id", "race_year"]).join(anchors, ["driver_id", "prev_year"], "left"))
-    need = F.lit(window) - F.col("idx")                        # earlier starts still missing
-    carry_sum = F.coalesce(*[F.when(need == m, F.col(f"s{m}")) for m in range(1, k + 1)], F.lit(0.0))
-    carry_n = F.coalesce(*[F.when(need == m, F.col(f"c{m}")) for m in range(1, k + 1)], F.lit(0))
-    carry = heads.select("result_id", "race_id", carry_sum.alias("carry_sum"), carry_n.alias("carry_n"))
-    out = rows.join(carry, ["result_id", "race_id"], "left")
+    career = materialize(cumulative_sums(
+        rows, {"idx": F.lit(1).cast("long"), "cum": F.col("points").cast("double")}, order, ["driver_id"]))
+    earlier = career.select("driver_id", (F.col("idx") + window).alias("idx"), F.col("cum").alias("cum_before"))
+    out = career.join(earlier, ["driver_id", "idx"], "left")
     return out.select(
         "result_id", "race_id", "driver_id", "race_date",
-        (F.col("local_sum") + F.coalesce(F.col("carry_sum"), F.lit(0.0))).alias("points_last5"),
-        (F.col("local_n") + F.coalesce(F.col("carry_n"), F.lit(0))).cast("int").alias("starts_in_window"))
+        (F.col("cum") - F.coalesce(F.col("cum_before"), F.lit(0.0))).alias("points_last5"),
+        F.least(F.col("idx"), F.lit(window)).cast("int").alias("starts_in_window"))
 
 
 def duplicate_result_keys(results: DataFrame) -> DataFrame:
@@ -388,7 +365,7 @@ def standings_by_round(race_results: DataFrame, entity: str) -> DataFrame:
     race of the season to the season's last race. That grid is built by exploding a
     range of race numbers per entrant and joining races on (season, number), an equality
     join, so no entrant is paired with every race by a cross or range join. Running
-    sums are per (season, entrant) and ranks per race, both bounded groups.
+    totals are distributed running sums per (season, entrant), and ranks per race.
     """
     totals = materialize(race_results.groupBy("race_year", "race_id", "race_date", entity).agg(
         F.sum("points").cast("double").alias("pts"), F.count_if(F.col("position") == 1).alias("w")))
@@ -403,10 +380,10 @@ def standings_by_round(race_results: DataFrame, entity: str) -> DataFrame:
     full = grid.join(per_race.select("race_id", entity, "pts", "w"),
                      [grid.race_id == per_race.race_id, grid[entity].eqNullSafe(per_race[entity])], "left") \
         .select(grid.race_year, grid.race_id, grid.n, grid[entity], "pts", "w")
-    run = Window.partitionBy("race_year", entity).orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
-    table = full.select("race_year", "race_id", entity,
-                        F.sum(F.coalesce("pts", F.lit(0.0))).over(run).alias("points"),
-                        F.sum(F.coalesce("w", F.lit(0))).over(run).cast("long").alias("wins"))
+    table = cumulative_sums(full, {"points": F.coalesce("pts", F.lit(0.0)),
+                                   "wins": F.coalesce("w", F.lit(0)).cast("long")},
+                            [F.col("n").asc()], ["race_year", entity])
+    table = table.select("race_year", "race_id", entity, "points", "wins")
     return rank_by(table, [("points", True), ("wins", True)], ["race_id"], "rank")
 
 

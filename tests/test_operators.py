@@ -116,3 +116,21 @@ def test_rank_by_spans_range_partitions_with_a_hot_key(spark):
     want_g = df.withColumn("g", F.rank().over(Window.orderBy(F.col("score").desc())))
     key = ["k", "score", "w", "g"]
     assert sorted(glob.select(key).collect(), key=str) == sorted(want_g.select(key).collect(), key=str)
+
+
+def test_cumulative_sums_equal_window_sums(spark):
+    from pitwall.operators.running import cumulative_sums
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["hot", "hot", "hot", "cold", None]), i, rnd.choice([0.5, 1.0, 2.5, None]))
+            for i in range(5000)]
+    df = spark.createDataFrame(rows, "g string, o int, v double")
+    got = cumulative_sums(df, {"s": F.coalesce("v", F.lit(0.0)), "n": F.lit(1)}, [F.col("o").asc()], ["g"])
+    got_ex = cumulative_sums(df, {"s": F.coalesce("v", F.lit(0.0))}, [F.col("o").asc()], ["g"], inclusive=False)
+    w = Window.partitionBy("g").orderBy("o")
+    want = df.withColumns({"s": F.sum(F.coalesce("v", F.lit(0.0))).over(w.rowsBetween(Window.unboundedPreceding, 0)),
+                           "n": F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, 0))})
+    assert sorted(got.select("g", "o", "s", "n").collect(), key=str) == \
+        sorted(want.select("g", "o", "s", "n").collect(), key=str)
+    ex = {(r.g, r.o): r.s for r in got_ex.collect()}
+    inc = {(r.g, r.o): (r.s, r.v) for r in want.collect()}
+    assert all(abs(ex[k] + (v or 0.0) - s) < 1e-9 for k, (s, v) in inc.items())
