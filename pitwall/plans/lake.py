@@ -166,9 +166,17 @@ class Lake:
 
     def build_standings(self, file_date: str) -> None:
         """Recompute both standings for the seasons the delivery touched, replacing them."""
-        race_results = self.read("race_results")
-        touched = race_results.where(F.col("file_date") == F.lit(file_date)).select("race_year").distinct()
-        seasons = race_results.join(touched, "race_year", "left_semi")
+        stored = read_table(self.spark, self.path("race_results"))
+        written = stored.where(F.col("file_date") == F.lit(file_date))
+        buckets = self.written.get("race_results")
+        if buckets is not None:
+            written = written.where(F.col(RACE_BUCKET).isin(buckets))
+        # One value per season: a bounded list, pushed to the Parquet scan as a filter.
+        touched = [r[0] for r in written.select("race_year").distinct().collect()]
+        in_touched = F.col("race_year").isin([y for y in touched if y is not None])
+        if None in touched:
+            in_touched = in_touched | F.col("race_year").isNull()
+        seasons = stored.where(in_touched).select(*self.columns("race_results"))
         drivers = marts.driver_standings(seasons).select(*self.columns("driver_standings"))
         teams = marts.constructor_standings(seasons).select(*self.columns("constructor_standings"))
         overwrite_partitions(drivers, self.path("driver_standings"), "race_year")
