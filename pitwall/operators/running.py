@@ -20,14 +20,33 @@ from pitwall.operators.reuse import materialize
 
 _PID = "__range_part"
 
+# A group this large is still summed comfortably by one task with a window; larger
+# groups take the range-partitioned path.
+SINGLE_TASK_ROWS = 2_000_000
+
+
+def largest_group(df: DataFrame, partition_by: Sequence[str]) -> int:
+    """Rows in the largest group (one small aggregate job)."""
+    if not partition_by:
+        return df.count()
+    return df.groupBy(*partition_by).count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
+
 
 def cumulative_sums(df: DataFrame, values: dict[str, Column], order: Sequence[Column],
-                    partition_by: Sequence[str] = (), inclusive: bool = True) -> DataFrame:
+                    partition_by: Sequence[str] = (), inclusive: bool = True,
+                    single_task_rows: int | None = None) -> DataFrame:
     """Add one column per ``values`` entry: the sum over the group's rows up to this row.
 
     ``order`` must make rows of a group distinct for the result to be defined per row.
-    With ``inclusive=False`` the current row is left out (rows strictly before it).
+    With ``inclusive=False`` the current row is left out (rows strictly before it). The
+    size of the largest group is checked first: up to ``single_task_rows`` rows a plain
+    window is used, beyond it the range-partitioned prefix sums.
     """
+    frame_end = 0 if inclusive else -1
+    limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
+    if largest_group(df, partition_by) <= limit:
+        w = Window.partitionBy(*partition_by).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+        return df.withColumns({n: F.coalesce(F.sum(v).over(w), F.lit(0)) for n, v in values.items()})
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in partition_by]
     staged = df.withColumns({f"__v_{n}": v for n, v in values.items()})
@@ -41,7 +60,6 @@ def cumulative_sums(df: DataFrame, values: dict[str, Column], order: Sequence[Co
     if not partition_by:
         offsets = F.broadcast(offsets)      # one row per range partition: bounded by the count
     cond = [ranged[c].eqNullSafe(offsets[f"__k_{c}"]) for c in [_PID, *partition_by]]
-    frame_end = 0 if inclusive else -1
     local = Window.partitionBy(_PID, *partition_by).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, frame_end)
     out = ranged.join(offsets, cond).withColumns({

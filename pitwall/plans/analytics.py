@@ -161,7 +161,8 @@ def rolling_points(results: DataFrame, races: DataFrame, window: int = 5) -> Dat
         "result_id", "race_id", "driver_id", "race_date", "points")
     order = [F.col("race_date").asc_nulls_first(), F.col("race_id").asc(), F.col("result_id").asc()]
     career = materialize(cumulative_sums(
-        rows, {"idx": F.lit(1).cast("long"), "cum": F.col("points").cast("double")}, order, ["driver_id"]))
+        materialize(rows), {"idx": F.lit(1).cast("long"), "cum": F.col("points").cast("double")}, order,
+        ["driver_id"]))
     earlier = career.select("driver_id", (F.col("idx") + window).alias("idx"), F.col("cum").alias("cum_before"))
     out = career.join(earlier, ["driver_id", "idx"], "left")
     return out.select(

@@ -17,12 +17,13 @@ from pitwall.operators.ranking import rank_by, top_k_with_ties
 from pitwall.session import new_run_folder
 
 
-def test_rank_by_equals_window_rank(spark):
+@pytest.mark.parametrize("single_task_rows", [0, 10**9])
+def test_rank_by_equals_window_rank(spark, single_task_rows):
     rnd = random.Random(7)
     rows = [(rnd.choice([2020, 2021, None]), rnd.choice([0.0, 1.5, 25.0, 18.0, None]), rnd.randint(0, 3))
             for _ in range(400)]
     df = spark.createDataFrame(rows, "y int, pts double, wins int")
-    got = rank_by(df, [("pts", True), ("wins", True)], ["y"], "r")
+    got = rank_by(df, [("pts", True), ("wins", True)], ["y"], "r", single_task_rows)
     want = df.withColumn("r", F.rank().over(Window.partitionBy("y").orderBy(F.desc("pts"), F.desc("wins"))))
     key = ["y", "pts", "wins", "r"]
     assert sorted(got.select(key).collect(), key=str) == sorted(want.select(key).collect(), key=str)
@@ -101,31 +102,35 @@ def test_overwrite_partitions_replaces_only_present_partitions(spark):
     assert got == [(2020, "a"), (2021, "c")]
 
 
-def test_rank_by_spans_range_partitions_with_a_hot_key(spark):
+@pytest.mark.parametrize("single_task_rows", [0, 10**9])
+def test_rank_by_spans_range_partitions_with_a_hot_key(spark, single_task_rows):
     rnd = random.Random(11)
     # One key holds most rows, so its levels spread over several range partitions.
     rows = [(rnd.choice([1, 1, 1, 1, 2, None]), rnd.randint(0, 300) if rnd.random() > 0.05 else None,
              rnd.randint(0, 2)) for _ in range(20000)]
     df = spark.createDataFrame(rows, "k int, score int, w int")
-    got = rank_by(df, [("score", False, True), ("w", True)], ["k"], "r")
+    got = rank_by(df, [("score", False, True), ("w", True)], ["k"], "r", single_task_rows)
     spec = Window.partitionBy("k").orderBy(F.col("score").asc_nulls_last(), F.col("w").desc())
     want = df.withColumn("r", F.rank().over(spec))
     key = ["k", "score", "w", "r"]
     assert sorted(got.select(key).collect(), key=str) == sorted(want.select(key).collect(), key=str)
-    glob = rank_by(df, [("score", True)], (), "g")
+    glob = rank_by(df, [("score", True)], (), "g", single_task_rows)
     want_g = df.withColumn("g", F.rank().over(Window.orderBy(F.col("score").desc())))
     key = ["k", "score", "w", "g"]
     assert sorted(glob.select(key).collect(), key=str) == sorted(want_g.select(key).collect(), key=str)
 
 
-def test_cumulative_sums_equal_window_sums(spark):
+@pytest.mark.parametrize("single_task_rows", [0, 10**9])
+def test_cumulative_sums_equal_window_sums(spark, single_task_rows):
     from pitwall.operators.running import cumulative_sums
     rnd = random.Random(5)
     rows = [(rnd.choice(["hot", "hot", "hot", "cold", None]), i, rnd.choice([0.5, 1.0, 2.5, None]))
             for i in range(5000)]
     df = spark.createDataFrame(rows, "g string, o int, v double")
-    got = cumulative_sums(df, {"s": F.coalesce("v", F.lit(0.0)), "n": F.lit(1)}, [F.col("o").asc()], ["g"])
-    got_ex = cumulative_sums(df, {"s": F.coalesce("v", F.lit(0.0))}, [F.col("o").asc()], ["g"], inclusive=False)
+    got = cumulative_sums(df, {"s": F.coalesce("v", F.lit(0.0)), "n": F.lit(1)}, [F.col("o").asc()], ["g"],
+                          single_task_rows=single_task_rows)
+    got_ex = cumulative_sums(df, {"s": F.coalesce("v", F.lit(0.0))}, [F.col("o").asc()], ["g"], inclusive=False,
+                             single_task_rows=single_task_rows)
     w = Window.partitionBy("g").orderBy("o")
     want = df.withColumns({"s": F.sum(F.coalesce("v", F.lit(0.0))).over(w.rowsBetween(Window.unboundedPreceding, 0)),
                            "n": F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, 0))})

@@ -3,10 +3,15 @@
 import datetime
 import random
 
+import pytest
+
 from pitwall.plans.analytics import rolling_points
 
 
-def test_rolling_points_match_brute_force(spark):
+@pytest.mark.parametrize("single_task_rows", [0, 10**9])
+def test_rolling_points_match_brute_force(spark, monkeypatch, single_task_rows):
+    from pitwall.operators import running
+    monkeypatch.setattr(running, "SINGLE_TASK_ROWS", single_task_rows)
     rnd = random.Random(3)
     races, results, rid = [], [], 0
     race_id = 0
