@@ -169,8 +169,9 @@ def score_summary_by_driver_and_season(spark, root) -> DataFrame:
 def drivers_with_many_finishes(spark, root, min_rows: int = 14) -> DataFrame:
     """Groups kept by a row-count threshold after aggregation (HAVING).
 
-    The default, 14 top-ten finishes in 2011-2020, is about the median per driver in
-    the sf0.01 tables, so the threshold keeps some groups and drops others there.
+    The default, 14 top-ten finishes in 2011-2020, is a mid-field count for a small
+    sample of seasons, so the threshold keeps some groups and drops others; full
+    histories call for a larger value.
     """
     scored = marts.calculated_race_results_table(_layer(spark, root))
     return reports.score_summary(scored, "driver_name", reports.DEFAULT_YEARS, min_rows).select(
