@@ -44,6 +44,7 @@ def test_lap_and_duration_texts(spark):
 
 
 def test_full_name_and_score(spark):
+    # the names are made up for this test
     df = spark.createDataFrame(
         [(("Ana", "Öst-Lind"), 1), ((None, "Lind"), 10), (("Ana", None), None), ((" A", "B "), 11)],
         "n struct<forename:string,surname:string>, p int")
