@@ -267,8 +267,13 @@ class Lake:
 
 
 def delivery_dates(raw: RawTables, upto: str, feeds: list[str] | None = None) -> list[str]:
-    """Delivery dates up to ``upto``: one per weekly delivery, a handful of values."""
-    names = feeds or list(FEEDS)
+    """Delivery dates up to ``upto``: one per weekly delivery, a handful of values.
+
+    Every delivery carries full snapshots of the dimension feeds, so by default the
+    dates are listed from the smallest of them (circuits) rather than by scanning a
+    large fact feed; ``feeds`` lists the dates of particular feeds instead.
+    """
+    names = feeds or ["circuits"]
     dates = raw.up_to(names[0], upto).select("file_date")
     for name in names[1:]:
         dates = dates.union(raw.up_to(name, upto).select("file_date"))

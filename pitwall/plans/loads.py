@@ -29,8 +29,7 @@ def lake_after(spark: SparkSession, root: str, upto: str, tables: list[str], lab
     """A lake holding ``tables`` as of the delivery before ``upto``, ready for ``upto``."""
     raw = RawTables(spark, root)
     lake = new_lake(spark, label, data_source)
-    feeds = [t for t in tables if t in FEEDS] or None
-    prev = previous_delivery(raw, upto, feeds)
+    prev = previous_delivery(raw, upto)
     if prev:
         lake.write_state(ProcessedLayer(raw, prev, data_source), tables)
     return lake, raw
