@@ -68,7 +68,11 @@ ORDERED = {"dominant_drivers": "avg_points", "dominant_teams": "avg_points", "ra
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf001, name, query, sql):
-    assert_same(query(spark, sf001), sf001, sql, ordered_by=ORDERED.get(name))
+    df = query(spark, sf001)
+    assert_same(df, sf001, sql, ordered_by=ORDERED.get(name))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert node not in plan, node
 
 
 @pytest.mark.parametrize("name,query,sql", [c for c in CASES if c[0] in
