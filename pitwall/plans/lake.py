@@ -177,10 +177,13 @@ class Lake:
         if None in touched:
             in_touched = in_touched | F.col("race_year").isNull()
         seasons = stored.where(in_touched).select(*self.columns("race_results"))
-        drivers = marts.driver_standings(seasons).select(*self.columns("driver_standings"))
-        teams = marts.constructor_standings(seasons).select(*self.columns("constructor_standings"))
-        overwrite_partitions(drivers, self.path("driver_standings"), "race_year")
-        overwrite_partitions(teams, self.path("constructor_standings"), "race_year")
+        def write(table: str, build) -> None:
+            overwrite_partitions(build(seasons).select(*self.columns(table)), self.path(table), "race_year")
+
+        # the two standings read the same seasons and write different tables: run together
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            list(pool.map(lambda job: write(*job), [("driver_standings", marts.driver_standings),
+                                                    ("constructor_standings", marts.constructor_standings)]))
 
     def build_calculated_results(self, file_date: str, cutoff: int = 10) -> None:
         """Selective upsert of the delivery's top-ten finishes into the scored table."""
@@ -211,8 +214,13 @@ class Lake:
         if loaded["results"] and all(self.exists(t) for t in ("races", "circuits", "drivers",
                                                                 "constructors")):
             self.build_race_results(file_date)
-            self.build_standings(file_date)
-            self.build_calculated_results(file_date)
+            # standings wait for race_results; the scored results read only the processed
+            # layer, so both run as concurrent jobs
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                jobs = [pool.submit(self.build_standings, file_date),
+                        pool.submit(self.build_calculated_results, file_date)]
+                for job in jobs:
+                    job.result()
         return loaded
 
     def ingest_all(self, source: DeliverySource, file_date: str) -> dict[str, bool]:
