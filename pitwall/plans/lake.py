@@ -140,6 +140,9 @@ class Lake:
         """Hold the lake's load lock: a marker file created atomically, removed on exit.
 
         A second load while one runs fails at once instead of interleaving its writes.
+        A load whose process dies leaves the marker behind; an operator removes it after
+        checking that no load is running (the next successful load then repairs the
+        touched partitions, as every step is an idempotent upsert or overwrite).
         """
         marker = f"{self.root}/_{label}.lock"
         if not create_marker(self.spark, marker):
