@@ -62,7 +62,7 @@ def _search(queries: pd.DataFrame, candidates: pd.DataFrame, k: int, block: int)
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, block: int = 16,
-                    query_chunk: int = 2048, candidate_chunk: int = 16_384) -> DataFrame:
+                    query_chunk: int = 512, candidate_chunk: int = 8192) -> DataFrame:
     """The ``k`` vectors of highest inner product for each query, never itself; ties go to smaller ids.
 
     ``vectors`` has id and vector, with whole numbers as components; ``is_query`` may use id.
