@@ -24,11 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
-# Touched partitions are listed on the driver to prune the target scan statically when
-# there are at most this many of them (a partition count, not a row count); beyond it
-# the target is restricted by a semi join instead.
-MAX_LISTED_PARTITIONS = 10_000
-
 
 class UpsertKeyError(ValueError):
     """The source of an upsert holds NULL or repeated keys."""
@@ -77,51 +72,43 @@ def check_keys(source: DataFrame, keys: Sequence[str], what: str = "upsert sourc
     return int(stats["rows"])
 
 
-def touched_partitions(source: DataFrame, partition_col: str) -> list | None:
-    """Partition values present in ``source``; None when there are too many to list."""
-    parts = source.select(partition_col).distinct()
-    listed = [r[0] for r in parts.limit(MAX_LISTED_PARTITIONS + 1).collect()]
-    return listed if len(listed) <= MAX_LISTED_PARTITIONS else None
-
-
-def _touched(target: DataFrame, source: DataFrame, partition_col: str, listed: list | None) -> DataFrame:
-    if listed is not None:
-        return target.where(F.col(partition_col).isin(listed))       # static partition pruning
-    return target.join(source.select(partition_col).distinct(), partition_col, "left_semi")
-
-
 def merge_into(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str],
                merge_fn: Callable[[DataFrame, DataFrame], DataFrame], staging: str,
                partition_col: str | None = None, schema: StructType | None = None,
-               first_load: Callable[[DataFrame], DataFrame] | None = None) -> list | None:
+               first_load: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
     """Merge ``source`` into the table at ``path`` with ``merge_fn(target_part, source)``.
 
     Only the partitions holding source rows are read and rewritten. ``first_load``
     shapes the source when the table does not exist yet (it is created). Returns the
-    partition values written (None when unpartitioned or too many to list).
+    partition values written, one per row (None when unpartitioned).
     """
     cols = schema.fieldNames() if schema is not None else source.columns
-    listed = touched_partitions(source, partition_col) if partition_col else None
+    touched = source.select(partition_col).distinct() if partition_col else None
     if not table_exists(spark, path):
         first = first_load(source) if first_load else source
         _write(first.select(*cols), path, partition_col, "errorifexists")
-        return listed
+        return touched
     target = read_table(spark, path, schema)
     if partition_col:
-        target = _touched(target, source, partition_col, listed)
+        target = target.join(touched, partition_col, "left_semi")       # Spark prunes the partitions
     merged = merge_fn(target, source).select(*cols)
     _write(merged, staging, partition_col, "errorifexists")
     staged = read_table(spark, staging, schema)
-    writer = staged.write.mode("overwrite")
+    writer = _gathered(staged, partition_col).write.mode("overwrite")
     if partition_col:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
     writer.parquet(path)
     remove_own_folder(spark, staging)
-    return listed
+    return touched
+
+
+def _gathered(df: DataFrame, partition_col: str | None) -> DataFrame:
+    """Rows of a partition together, so that it gets few files; a large one is split by size."""
+    return df.hint("rebalance", partition_col) if partition_col else df
 
 
 def _write(df: DataFrame, path: str, partition_col: str | None, mode: str) -> None:
-    writer = df.write.mode(mode)
+    writer = _gathered(df, partition_col).write.mode(mode)
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.parquet(path)
@@ -176,7 +163,7 @@ def upsert(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace only the partitions present in ``df``; create the table on first use."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_gathered(df, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 

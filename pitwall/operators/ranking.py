@@ -34,7 +34,7 @@ def _sort(item: OrderItem):
 
 
 def rank_by(df: DataFrame, order: Sequence[OrderItem], partition_by: Sequence[str] = (),
-            name: str = "rank", single_task_rows: int | None = None) -> DataFrame:
+            name: str = "rank") -> DataFrame:
     """Add ``name``: 1 + number of rows in the same partition that sort strictly before.
 
     ``order`` lists ``(column, descending)`` pairs, optionally with a third element
@@ -44,19 +44,16 @@ def rank_by(df: DataFrame, order: Sequence[OrderItem], partition_by: Sequence[st
     df = materialize(df)                    # read twice: for the levels and for the join back
     level_cols = [*partition_by, *(item[0] for item in order)]
     levels = df.groupBy(*level_cols).agg(F.count(F.lit(1)).alias(_N))
-    ranked = _level_ranks(materialize(levels), [_sort(item) for item in order], list(partition_by), name,
-                          single_task_rows)
+    ranked = _level_ranks(materialize(levels), [_sort(item) for item in order], list(partition_by), name)
     ranked = ranked.select(*[F.col(c).alias(f"__lvl_{c}") for c in level_cols], name)
     cond = [df[c].eqNullSafe(ranked[f"__lvl_{c}"]) for c in level_cols]
     return df.join(ranked, cond, "inner").drop(*[f"__lvl_{c}" for c in level_cols])
 
 
-def _level_ranks(levels: DataFrame, sort: list, partition_by: list[str], name: str,
-                 single_task_rows: int | None) -> DataFrame:
+def _level_ranks(levels: DataFrame, sort: list, partition_by: list[str], name: str) -> DataFrame:
     """Rank of every level within its partition: 1 + rows on strictly earlier levels,
     counted with a running sum (distributed when a partition has many levels)."""
-    before = cumulative_sums(levels, {"__before": F.col(_N)}, sort, partition_by, inclusive=False,
-                             single_task_rows=single_task_rows)
+    before = cumulative_sums(levels, {"__before": F.col(_N)}, sort, partition_by, inclusive=False)
     return before.withColumn(name, (F.col("__before") + 1).cast("int")).drop("__before")
 
 

@@ -368,8 +368,12 @@ def standings_by_round(race_results: DataFrame, entity: str) -> DataFrame:
     join, so no entrant is paired with every race by a cross or range join. Running
     totals are distributed running sums per (season, entrant), and ranks per race.
     """
-    totals = materialize(race_results.groupBy("race_year", "race_id", "race_date", entity).agg(
-        F.sum("points").cast("double").alias("pts"), F.count_if(F.col("position") == 1).alias("w")))
+    # Rows of one race may carry different start times; its latest delivery decides.
+    latest = race_results.groupBy("race_id").agg(F.max_by(
+        F.struct("race_year", "race_date"), F.struct("file_date", "race_date")).alias("race"))
+    totals = race_results.groupBy("race_id", entity).agg(
+        F.sum("points").cast("double").alias("pts"), F.count_if(F.col("position") == 1).alias("w"))
+    totals = materialize(totals.join(latest, "race_id").select("race.*", "race_id", entity, "pts", "w"))
     races = rank_by(totals.select("race_year", "race_id", "race_date").distinct(),
                     [("race_date", False, True), ("race_id", False)], ["race_year"], "n")
     season_len = races.groupBy("race_year").agg(F.max("n").alias("last_n"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from pitwall.plans import marts
-from pitwall.plans.processed import FIRST_DELIVERY, LAST_DELIVERY, ProcessedLayer
+from pitwall.plans.processed import FIRST_DELIVERY, ProcessedLayer
 from pitwall.session import new_run_folder
 from pitwall.sources.readers import RawTables
 
@@ -134,7 +134,7 @@ def season_results_table(spark, root, year: int = 2020, table: str | None = None
     return table_from_query(spark, name, query, race_results=rr)
 
 
-def reload_season_partitions(spark, root, upto: str = LAST_DELIVERY, table: str | None = None,
+def reload_season_partitions(spark, root, upto: str | None = None, table: str | None = None,
                              base: str = FIRST_DELIVERY) -> DataFrame:
     """Standings refreshed by dropping and re-appending the seasons later deliveries touched.
 

@@ -42,7 +42,7 @@ from pitwall.operators.merge import (
 )
 from pitwall.operators.reuse import materialize
 from pitwall.plans import marts
-from pitwall.plans.processed import AUDIT, PROCESSED_COLUMNS, ProcessedLayer, with_audit
+from pitwall.plans.processed import AUDIT, PROCESSED_COLUMNS, ProcessedLayer, processed_rows, with_audit
 from pitwall.session import new_run_folder
 from pitwall.sources.feeds import FEEDS, Feed
 from pitwall.sources.readers import RawTables
@@ -62,7 +62,8 @@ class Lake:
         self.width = race_bucket_width
         self.data_source = data_source
         self.clock = clock if clock is not None else F.current_timestamp()
-        self.written: dict[str, list | None] = {}    # race buckets each table's last upsert wrote
+        self.left_seasons: list[int | None] = []      # seasons of the race results last replaced
+        self.written: dict[str, DataFrame] = {}    # race buckets each table's last upsert wrote
 
     # -- storage -----------------------------------------------------------------------
     def path(self, table: str) -> str:
@@ -99,6 +100,12 @@ class Lake:
         """A stored table with its declared columns (layout columns dropped)."""
         return read_table(self.spark, self.path(table)).select(*self.columns(table))
 
+    def empty(self, table: str) -> DataFrame:
+        """No rows of a feed's table, with its columns and types."""
+        feed = FEEDS[table]
+        rows = processed_rows(feed, self.spark.createDataFrame([], f"{feed.schema}, file_date string"))
+        return with_audit(rows, self.data_source, self.clock).select(*self.columns(table))
+
     def with_bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn(RACE_BUCKET, F.floor(F.col("race_id") / F.lit(self.width)).cast("long"))
 
@@ -130,9 +137,8 @@ class Lake:
     def delivered_rows(self, table: str, file_date: str) -> DataFrame:
         """Rows a delivery wrote into a fact table, reading only the buckets it touched."""
         rows = read_table(self.spark, self.path(table)).where(F.col("file_date") == F.lit(file_date))
-        buckets = self.written.get(table)
-        if buckets is not None:
-            rows = rows.where(F.col(RACE_BUCKET).isin(buckets))       # partition pruning
+        if table in self.written:
+            rows = rows.join(self.written[table], RACE_BUCKET, "left_semi")       # prunes partitions
         return rows.select(*self.columns(table))
 
     @contextmanager
@@ -161,21 +167,34 @@ class Lake:
         source = first_per_key(rows, marts.upsert_group(), [F.col("driver_id").asc()]).drop("driver_id")
         source = materialize(self.with_bucket(source.withColumn("created_date", self.clock)
                                               .select(*marts.RACE_RESULTS_COLUMNS)))
-        # A NULL driver name never equals a stored one, so the anti join keeps every such
-        # stored row and every such source row is added.
+        keys = ["race_id", "driver_name"]
+        replace = replace_matching(keys)
+
+        def merge(target: DataFrame, source: DataFrame) -> DataFrame:
+            # A NULL driver name equals no stored one: such rows are added, and those of an
+            # earlier run of the same delivery make room for them.
+            again = F.col("driver_name").isNull() & (F.col("file_date") == F.lit(file_date))
+            return replace(target.where(~again), source)
+
+        if self.exists("race_results"):
+            stored = read_table(self.spark, self.path("race_results")).join(
+                source.select(RACE_BUCKET).distinct(), RACE_BUCKET, "left_semi")
+            left = stored.join(source.select(*keys), keys, "left_semi").select("race_year").distinct()
+            self.left_seasons = [r[0] for r in left.collect()]               # a row per season
         self.written["race_results"] = merge_into(
-            self.spark, self.path("race_results"), source, ["race_id", "driver_name"],
-            replace_matching(["race_id", "driver_name"]), self.staging("race_results"), RACE_BUCKET)
+            self.spark, self.path("race_results"), source, keys, merge, self.staging("race_results"), RACE_BUCKET)
 
     def build_standings(self, file_date: str) -> None:
-        """Recompute both standings for the seasons the delivery touched, replacing them."""
+        """Recompute both standings for the seasons the delivery touched, replacing them.
+
+        A season is touched if it gained rows, or lost some because a race moved to another.
+        """
         stored = read_table(self.spark, self.path("race_results"))
         written = stored.where(F.col("file_date") == F.lit(file_date))
-        buckets = self.written.get("race_results")
-        if buckets is not None:
-            written = written.where(F.col(RACE_BUCKET).isin(buckets))
+        if "race_results" in self.written:
+            written = written.join(self.written["race_results"], RACE_BUCKET, "left_semi")
         # One value per season: a bounded list, pushed to the Parquet scan as a filter.
-        touched = [r[0] for r in written.select("race_year").distinct().collect()]
+        touched = {r[0] for r in written.select("race_year").distinct().collect()} | set(self.left_seasons)
         in_touched = F.col("race_year").isin([y for y in touched if y is not None])
         if None in touched:
             in_touched = in_touched | F.col("race_year").isNull()
@@ -251,6 +270,8 @@ class Lake:
         """Write the given tables as they stand after ``layer.upto`` (a rebuild)."""
         def write(t: str) -> None:
             if t in FEEDS:
+                if FEEDS[t].kind == "fact":
+                    check_keys(layer.delivered_facts(t), [*FEEDS[t].keys, "file_date"], f"{t} deliveries")
                 df = layer.fact(t) if FEEDS[t].kind == "fact" else layer.snapshot(t)
             elif t == "race_results":
                 df = marts.race_results_table(layer, self.clock)
@@ -277,14 +298,13 @@ class Lake:
                 list(pool.map(write, group))
 
 
-def delivery_dates(raw: RawTables, upto: str, feeds: list[str] | None = None) -> list[str]:
+def delivery_dates(raw: RawTables, upto: str | None = None, feeds: list[str] | None = None) -> list[str]:
     """Delivery dates up to ``upto``: one per weekly delivery, a handful of values.
 
-    Every delivery carries full snapshots of the dimension feeds, so by default the
-    dates are listed from the smallest of them (circuits) rather than by scanning a
-    large fact feed; ``feeds`` lists the dates of particular feeds instead.
+    The dates of all feeds count, as a week may bring only some of them; ``feeds`` names
+    those that matter.
     """
-    names = feeds or ["circuits"]
+    names = feeds or list(FEEDS)
     dates = raw.up_to(names[0], upto).select("file_date")
     for name in names[1:]:
         dates = dates.union(raw.up_to(name, upto).select("file_date"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pitwall.plans import sql_common
 from pitwall.plans.lake import ALL_TABLES, Lake, delivery_dates, previous_delivery, rebuild
-from pitwall.plans.processed import FIRST_DELIVERY, LAST_DELIVERY, ProcessedLayer
+from pitwall.plans.processed import FIRST_DELIVERY, ProcessedLayer
 from pitwall.session import new_run_folder
 from pitwall.sources.feeds import FEEDS
 from pitwall.sources.readers import RawTables
@@ -29,7 +29,7 @@ def lake_after(spark: SparkSession, root: str, upto: str, tables: list[str], lab
     """A lake holding ``tables`` as of the delivery before ``upto``, ready for ``upto``."""
     raw = RawTables(spark, root)
     lake = new_lake(spark, label, data_source)
-    prev = previous_delivery(raw, upto)
+    prev = previous_delivery(raw, upto, [t for t in tables if t in FEEDS])
     if prev:
         lake.write_state(ProcessedLayer(raw, prev, data_source), tables)
     return lake, raw
@@ -43,59 +43,53 @@ def apply_in_order(spark: SparkSession, root: str, upto: str, lake: Lake) -> Lak
     return lake
 
 
-def _ingest_snapshot(spark: SparkSession, root: str, name: str, file_date: str,
-                     data_source: str) -> DataFrame:
-    raw = RawTables(spark, root)
-    lake = new_lake(spark, f"ingest-{name}", data_source)
-    lake.ingest(FEEDS[name], raw.delivery(name, file_date), file_date)
-    return lake.read(name)
-
-
-def _ingest_fact(spark: SparkSession, root: str, name: str, upto: str, data_source: str) -> DataFrame:
+def _ingest(spark: SparkSession, root: str, name: str, upto: str, data_source: str) -> DataFrame:
+    upto = upto or RawTables(spark, root).last_delivery(name)
     lake, raw = lake_after(spark, root, upto, [name], f"ingest-{name}", data_source)
-    lake.ingest(FEEDS[name], raw.delivery(name, upto), upto)
-    return lake.read(name)
+    lake.ingest(FEEDS[name], raw.delivery(name, upto), upto)       # no rows: nothing changes
+    return lake.read(name) if lake.exists(name) else lake.empty(name)
 
 
 def ingest_circuits(spark, root, file_date=FIRST_DELIVERY, data_source="") -> DataFrame:
     """Replace the processed circuits with one delivery's snapshot."""
-    return _ingest_snapshot(spark, root, "circuits", file_date, data_source)
+    return _ingest(spark, root, "circuits", file_date, data_source)
 
 
 def ingest_races(spark, root, file_date=FIRST_DELIVERY, data_source="") -> DataFrame:
     """Replace the processed race calendar, laid out by season."""
-    return _ingest_snapshot(spark, root, "races", file_date, data_source)
+    return _ingest(spark, root, "races", file_date, data_source)
 
 
 def ingest_constructors(spark, root, file_date=FIRST_DELIVERY, data_source="") -> DataFrame:
     """Replace the processed constructors with one delivery's snapshot."""
-    return _ingest_snapshot(spark, root, "constructors", file_date, data_source)
+    return _ingest(spark, root, "constructors", file_date, data_source)
 
 
 def ingest_drivers(spark, root, file_date=FIRST_DELIVERY, data_source="") -> DataFrame:
     """Replace the processed drivers, with the nested name flattened."""
-    return _ingest_snapshot(spark, root, "drivers", file_date, data_source)
+    return _ingest(spark, root, "drivers", file_date, data_source)
 
 
-def ingest_results(spark, root, file_date=LAST_DELIVERY, data_source="") -> DataFrame:
+def ingest_results(spark, root, file_date=None, data_source="") -> DataFrame:
     """The processed results after upserting every delivery up to ``file_date``."""
-    return _ingest_fact(spark, root, "results", file_date, data_source)
+    return _ingest(spark, root, "results", file_date, data_source)
 
 
-def ingest_pit_stops(spark, root, file_date=LAST_DELIVERY, data_source="") -> DataFrame:
-    return _ingest_fact(spark, root, "pit_stops", file_date, data_source)
+def ingest_pit_stops(spark, root, file_date=None, data_source="") -> DataFrame:
+    return _ingest(spark, root, "pit_stops", file_date, data_source)
 
 
-def ingest_lap_times(spark, root, file_date=LAST_DELIVERY, data_source="") -> DataFrame:
-    return _ingest_fact(spark, root, "lap_times", file_date, data_source)
+def ingest_lap_times(spark, root, file_date=None, data_source="") -> DataFrame:
+    return _ingest(spark, root, "lap_times", file_date, data_source)
 
 
-def ingest_qualifying(spark, root, file_date=LAST_DELIVERY, data_source="") -> DataFrame:
-    return _ingest_fact(spark, root, "qualifying", file_date, data_source)
+def ingest_qualifying(spark, root, file_date=None, data_source="") -> DataFrame:
+    return _ingest(spark, root, "qualifying", file_date, data_source)
 
 
-def ingest_delivery(spark: SparkSession, root: str, file_date: str = LAST_DELIVERY) -> DataFrame:
+def ingest_delivery(spark: SparkSession, root: str, file_date: str | None = None) -> DataFrame:
     """Ingest the eight feeds of a delivery; per feed, rows delivered and rows stored."""
+    file_date = file_date or RawTables(spark, root).last_delivery()
     lake, raw = lake_after(spark, root, file_date, list(FEEDS), "ingest-delivery")
     lake.ingest_all(raw.delivery, file_date)
     parts = []
@@ -110,15 +104,17 @@ def ingest_delivery(spark: SparkSession, root: str, file_date: str = LAST_DELIVE
     return out
 
 
-def incremental_batch_load(spark: SparkSession, root: str, file_date: str = LAST_DELIVERY) -> DataFrame:
+def incremental_batch_load(spark: SparkSession, root: str, file_date: str | None = None) -> DataFrame:
     """Apply a delivery end to end (ingestion, then marts); row count of every table."""
+    file_date = file_date or RawTables(spark, root).last_delivery()
     lake, raw = lake_after(spark, root, file_date, ALL_TABLES, "batch-load")
     lake.apply_delivery(raw.delivery, file_date)
     return lake.row_counts(ALL_TABLES)
 
 
-def rebuild_from_batches(spark: SparkSession, root: str, file_date: str = LAST_DELIVERY) -> DataFrame:
+def rebuild_from_batches(spark: SparkSession, root: str, file_date: str | None = None) -> DataFrame:
     """Rebuild all twelve tables from every delivery at once; returns the processed results."""
+    file_date = file_date or RawTables(spark, root).last_delivery()
     lake = rebuild(spark, RawTables(spark, root), new_run_folder(spark, "rebuild"), file_date)
     return lake.read("results")
 
@@ -207,8 +203,9 @@ SELECT 'calculated_race_results', count(*) FROM (SELECT DISTINCT driver_id, race
 INCREMENTAL_BATCH_LOAD_SQL = _BATCH_LOAD_SQL
 
 
-def scored_results_after_load(spark: SparkSession, root: str, file_date: str = LAST_DELIVERY) -> DataFrame:
+def scored_results_after_load(spark: SparkSession, root: str, file_date: str | None = None) -> DataFrame:
     """The scored-results table after a delivery's selective upsert (position, points, score)."""
+    file_date = file_date or RawTables(spark, root).last_delivery()
     needed = ["races", "constructors", "drivers", "results", "calculated_race_results"]
     lake, raw = lake_after(spark, root, file_date, needed, "scored-load")
     for name in needed[:-1]:

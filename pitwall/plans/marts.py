@@ -17,7 +17,7 @@ from pitwall.functions.columns import position_score
 from pitwall.operators.dedupe import first_per_key
 from pitwall.operators.ranking import rank_by
 from pitwall.plans import sql_common
-from pitwall.plans.processed import LAST_DELIVERY, ProcessedLayer
+from pitwall.plans.processed import ProcessedLayer
 from pitwall.sources.readers import RawTables
 
 RACE_RESULTS_COLUMNS = ["race_id", "race_year", "race_name", "race_date", "circuit_location",
@@ -144,15 +144,15 @@ def calculated_race_results_table(layer: ProcessedLayer, now: Column | None = No
 # Entry points over a folder of raw feed tables
 # ---------------------------------------------------------------------------------------
 
-def race_results_report(spark, root: str, upto: str = LAST_DELIVERY) -> DataFrame:
+def race_results_report(spark, root: str, upto: str | None = None) -> DataFrame:
     return race_results_table(ProcessedLayer(RawTables(spark, root), upto))
 
 
-def driver_standings_report(spark, root: str, upto: str = LAST_DELIVERY) -> DataFrame:
+def driver_standings_report(spark, root: str, upto: str | None = None) -> DataFrame:
     return driver_standings(race_results_report(spark, root, upto))
 
 
-def constructor_standings_report(spark, root: str, upto: str = LAST_DELIVERY) -> DataFrame:
+def constructor_standings_report(spark, root: str, upto: str | None = None) -> DataFrame:
     return constructor_standings(race_results_report(spark, root, upto))
 
 

@@ -18,7 +18,6 @@ from pitwall.operators.dedupe import first_per_key, latest_per_key
 from pitwall.sources.feeds import FEEDS, Feed
 from pitwall.sources.readers import RawTables
 
-LAST_DELIVERY = "2021-04-25"
 FIRST_DELIVERY = "2021-03-21"
 
 PROCESSED_COLUMNS = {
@@ -85,9 +84,9 @@ def fact_table(feed: Feed, raw_upto: DataFrame) -> DataFrame:
 
 
 class ProcessedLayer:
-    """Processed tables as they stand after delivery ``upto``, computed from raw tables."""
+    """Processed tables as they stand after delivery ``upto``, by default the last one."""
 
-    def __init__(self, raw: RawTables, upto: str = LAST_DELIVERY, data_source: str = "",
+    def __init__(self, raw: RawTables, upto: str | None = None, data_source: str = "",
                  loaded_at: Column | None = None):
         self.raw = raw
         self.upto = upto
@@ -101,6 +100,12 @@ class ProcessedLayer:
         df = fact_table(FEEDS[name], self.raw.up_to(name, self.upto))
         return self._audit(df, name) if audit else df
 
+    def delivered_facts(self, name: str) -> DataFrame:
+        """Rows of every delivery up to ``upto`` after each one's own de-duplication."""
+        if name == "results":
+            return self.kept_results()
+        return processed_rows(FEEDS[name], self.raw.up_to(name, self.upto)).distinct()
+
     def snapshot(self, name: str, audit: bool = True) -> DataFrame:
         """The processed snapshot table: the rows of the latest delivery up to ``upto``."""
         rows = self.raw.up_to(name, self.upto)

@@ -18,7 +18,7 @@ from pitwall.operators.ranking import rank_by, top_k_with_ties
 from pitwall.plans import marts, reports, sql_common
 from pitwall.plans.catalog import partition_column_last
 from pitwall.plans.lake import Lake, previous_delivery
-from pitwall.plans.processed import FIRST_DELIVERY, LAST_DELIVERY, ProcessedLayer
+from pitwall.plans.processed import FIRST_DELIVERY, ProcessedLayer
 from pitwall.session import new_run_folder
 from pitwall.sources.readers import RawTables
 
@@ -82,9 +82,10 @@ def races_partition_last(spark, root) -> DataFrame:
     return partition_column_last(_layer(spark, root).snapshot("races", audit=False), "race_year")
 
 
-def results_of_delivery(spark, root, file_date: str = LAST_DELIVERY) -> DataFrame:
+def results_of_delivery(spark, root, file_date: str | None = None) -> DataFrame:
     """Equality filter: the results one delivery brought (pushed to the Parquet scan)."""
-    return RawTables(spark, root).feed("results").where(F.col("file_date") == F.lit(file_date))
+    raw = RawTables(spark, root)
+    return raw.delivery("results", file_date or raw.last_delivery())
 
 
 def scored_results_in_range(spark, root, first: int = 2011, last: int = 2020) -> DataFrame:
@@ -132,9 +133,10 @@ def leading_drivers_rows(spark, root) -> DataFrame:
                        "left_semi").select(*scored.columns)
 
 
-def seasons_touched_rows(spark, root, file_date: str = LAST_DELIVERY) -> DataFrame:
+def seasons_touched_rows(spark, root, file_date: str | None = None) -> DataFrame:
     """Every race_results row of the seasons the given delivery touched (semi join)."""
-    race_results = marts.race_results_report(spark, root)
+    file_date = file_date or RawTables(spark, root).last_delivery()
+    race_results = marts.race_results_report(spark, root, file_date)
     touched = race_results.where(F.col("file_date") == F.lit(file_date)).select("race_year").distinct()
     return race_results.join(touched, "race_year", "left_semi").select(*race_results.columns)
 
@@ -235,10 +237,11 @@ def standings_partition_overwrite(spark, root) -> DataFrame:
     """
     raw = RawTables(spark, root)
     lake = Lake(spark, new_run_folder(spark, "partition-overwrite"))
-    prev = previous_delivery(raw, LAST_DELIVERY)
+    last = raw.last_delivery()
+    prev = previous_delivery(raw, last)
     lake.write_state(ProcessedLayer(raw, prev), ["race_results", "driver_standings"])
-    rows = marts.race_results_table(ProcessedLayer(raw, LAST_DELIVERY))
-    touched = rows.where(F.col("file_date") == F.lit(LAST_DELIVERY)).select("race_year").distinct()
+    rows = marts.race_results_table(ProcessedLayer(raw, last))
+    touched = rows.where(F.col("file_date") == F.lit(last)).select("race_year").distinct()
     overwrite_partitions(marts.driver_standings(rows.join(touched, "race_year", "left_semi"))
                          .select(*lake.columns("driver_standings")), lake.path("driver_standings"), "race_year")
     return lake.read("driver_standings")

@@ -59,9 +59,18 @@ class RawTables:
         """The rows one delivery brought for a feed (filter pushed to the Parquet scan)."""
         return self.feed(name).where(F.col("file_date") == F.lit(file_date))
 
-    def up_to(self, name: str, file_date: str) -> DataFrame:
-        """Rows of every delivery up to and including ``file_date``."""
-        return self.feed(name).where(F.col("file_date") <= F.lit(file_date))
+    def up_to(self, name: str, file_date: str | None = None) -> DataFrame:
+        """Rows of every delivery up to and including ``file_date``; of all if it is None."""
+        rows = self.feed(name)
+        return rows if file_date is None else rows.where(F.col("file_date") <= F.lit(file_date))
+
+    def last_delivery(self, *feeds: str) -> str:
+        """The latest delivery date of the given feeds, by default of any."""
+        dates = None
+        for name in feeds or FEEDS:
+            latest = self.feed(name).agg(F.max("file_date").alias("file_date"))
+            dates = latest if dates is None else dates.unionByName(latest)
+        return dates.agg(F.max("file_date")).first()[0]
 
 
 def reader_for(spark: SparkSession, feed: Feed, header: bool | None = None):

@@ -7,7 +7,10 @@ not; races 10 and 11 are in 2020 and race 12 in 2021.
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from pitwall.operators.merge import UpsertKeyError
+from pitwall.plans import analytics, checks, loads, marts
 from pitwall.plans.lake import Lake
 from pitwall.session import new_run_folder
 from pitwall.sources.feeds import FEEDS
@@ -118,3 +121,81 @@ def test_loads_run_one_at_a_time(golden_lake):
         with pytest.raises(RuntimeError, match="one at a time"):
             lake.apply_delivery(lake.raw.delivery, D2)
     assert lake.apply_delivery(lake.raw.delivery, "2021-04-11")["results"] is False   # lock released
+
+
+# --- replays, moved races and skipped weeks, on the rows above with changes made up here ----------
+
+def altered(spark, name, change):
+    """The invented raw layer with the rows of some feeds changed."""
+    source = write_raw(spark, new_run_folder(spark, f"{name}-raw"))
+    target = new_run_folder(spark, f"{name}-altered")
+    for feed in FEEDS:
+        rows = spark.read.parquet(f"{source}/raw_{feed}.parquet")
+        (change[feed](rows) if feed in change else rows).write.parquet(f"{target}/raw_{feed}.parquet")
+    return target
+
+
+def nameless(rows):
+    """Driver 1, who scores in every race, without a forename."""
+    no_name = F.struct(F.lit(None).cast("string").alias("forename"), F.col("name.surname").alias("surname"))
+    return rows.withColumn("name", F.when(F.col("driverId") == 1, no_name).otherwise(F.col("name")))
+
+
+def test_replay_of_a_delivery_with_nameless_drivers_changes_nothing(spark):
+    raw = RawTables(spark, altered(spark, "nameless", {"drivers": nameless}))
+    lake = Lake(spark, new_run_folder(spark, "replayed"))
+    lake.apply_delivery(raw.delivery, D1)
+    lake.apply_delivery(raw.delivery, D2)
+    tables = ["race_results", "driver_standings", "constructor_standings", "calculated_race_results"]
+    state = lambda: {t: sorted(map(str, lake.read(t).drop("created_date", "updated_date").collect())) for t in tables}
+    before = state()
+    assert any("driver_name=None" in row for row in before["race_results"])
+    lake.apply_delivery(raw.delivery, D2)
+    assert state() == before
+
+
+def test_race_moved_to_another_season_updates_both(spark):
+    moved = {
+        "races": lambda rows: rows.withColumn("year", F.when(
+            (F.col("raceId") == 11) & (F.col("file_date") == D2), 2021).otherwise(F.col("year"))),
+        "results": lambda rows: rows.unionByName(rows.where("raceId = 11").withColumn("file_date", F.lit(D2)))}
+    root = altered(spark, "moved", moved)
+    raw, lake = RawTables(spark, root), Lake(spark, new_run_folder(spark, "moved"))
+    lake.apply_delivery(raw.delivery, D1)
+    lake.apply_delivery(raw.delivery, D2)
+    stored = {(r["race_year"], r["driver_name"]): r["total_points"] for r in lake.read("driver_standings").collect()}
+    closed = {(r["race_year"], r["driver_name"]): r["total_points"]
+              for r in marts.driver_standings_report(spark, root).collect()}
+    assert stored == closed and stored[2020, "First2 Last2"] == 18.0 and stored[2021, "First2 Last2"] == 30.5
+
+
+def test_start_time_filled_in_later_keeps_one_row_per_race_and_driver(spark):
+    late = {"results": lambda rows: rows.unionByName(
+        rows.where("resultId = 7").withColumn("file_date", F.lit(D2))),
+        "races": lambda rows: rows.withColumn("time", F.when(
+            F.col("raceId") == 11, F.when(F.col("file_date") == D1, "\\N").otherwise("14:00:00")).otherwise(F.col("time")))}
+    table = analytics.driver_standings_by_round_report(spark, altered(spark, "times", late)).collect()
+    found = {(r["race_id"], r["driver_name"]): r["points"] for r in table}
+    assert len(found) == len(table)
+    assert found[11, "First1 Last1"] == 34.0 and found[11, "First2 Last2"] == 30.5
+
+
+def test_conflicting_laps_of_an_earlier_delivery_fail(spark):
+    laps = [(10, 1, 1, 1, "1:30.000", 90000, D1), (10, 1, 1, 1, "1:31.000", 91000, D1), (12, 1, 1, 1, "1:30.000", 90000, D2)]
+    conflict = {"lap_times": lambda rows: rows.unionByName(spark.createDataFrame(laps, rows.schema))}
+    with pytest.raises(UpsertKeyError):
+        loads.ingest_lap_times(spark, altered(spark, "laps", conflict))
+
+
+def test_absent_delivery_changes_nothing(spark):
+    root = write_raw(spark, new_run_folder(spark, "absent-raw"))
+    assert loads.ingest_circuits(spark, root, "2021-04-04").count() == 1
+    assert loads.ingest_circuits(spark, root, "2021-03-01").count() == 0
+
+
+def test_late_results_after_a_week_without_delivery(spark):
+    third = "2021-04-11"                               # no delivery on 2021-04-04
+    skipped = {"results": lambda rows: rows.unionByName(rows.where("resultId = 9").withColumn("file_date", F.lit(third))),
+               "races": lambda rows: rows.unionByName(rows.where(F.col("file_date") == D2).withColumn("file_date", F.lit(third)))}
+    found = checks.late_results_report(spark, altered(spark, "skipped", skipped)).collect()
+    assert [(r["race_id"], r["file_date"], r["own_delivery"]) for r in found] == [(12, third, D2)]

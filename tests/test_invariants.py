@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pitwall.plans import marts
 from pitwall.plans.lake import ALL_TABLES, Lake, delivery_dates, rebuild
 from pitwall.plans.loads import apply_in_order
-from pitwall.plans.processed import LAST_DELIVERY, ProcessedLayer
+from pitwall.plans.processed import ProcessedLayer
 from pitwall.session import new_run_folder
 from pitwall.sources.readers import RawTables
 
@@ -19,14 +19,14 @@ def _rows(df):
 
 @pytest.fixture(scope="module")
 def loaded(spark, sf001):
-    lake = apply_in_order(spark, sf001, LAST_DELIVERY, Lake(spark, new_run_folder(spark, "in-order")))
+    lake = apply_in_order(spark, sf001, "2021-04-25", Lake(spark, new_run_folder(spark, "in-order")))
     return lake, RawTables(spark, sf001)
 
 
 @pytest.fixture(scope="module")
 def rebuilt(spark, loaded):
     _, raw = loaded
-    return rebuild(spark, raw, new_run_folder(spark, "rebuilt"), LAST_DELIVERY)
+    return rebuild(spark, raw, new_run_folder(spark, "rebuilt"), "2021-04-25")
 
 
 @pytest.mark.parametrize("table", [t for t in ALL_TABLES if t != "calculated_race_results"])
@@ -37,14 +37,14 @@ def test_in_order_equals_rebuild(loaded, rebuilt, table):
 
 def test_scored_results_equal_closed_form(loaded):
     lake, raw = loaded
-    closed = marts.calculated_race_results_table(ProcessedLayer(raw, LAST_DELIVERY))
+    closed = marts.calculated_race_results_table(ProcessedLayer(raw, "2021-04-25"))
     assert _rows(lake.read("calculated_race_results")) == _rows(closed)
 
 
 def test_reapplying_a_delivery_changes_nothing(loaded):
     lake, raw = loaded
     before = {t: _rows(lake.read(t)) for t in ALL_TABLES}
-    last = delivery_dates(raw, LAST_DELIVERY)[-1]
+    last = delivery_dates(raw, "2021-04-25")[-1]
     lake.apply_delivery(raw.delivery, last)
     assert {t: _rows(lake.read(t)) for t in ALL_TABLES} == before
 
