@@ -1,10 +1,10 @@
 """Byte-level BPE encoding and decoding in linear time.
 
 A sequence of tokens is what the merges make of a text exactly if each two neighbours stay
-apart when merged alone. So instead of merging, a word's tokens are searched for: all
-vocabulary entries in it come from one Aho-Corasick pass over its bytes (as Latin-1, a
-character a byte); the longest is tried first at each place, and a dead end steps back to a
-shorter one. Which neighbours fit is remembered, as are the words already encoded. Work is
+apart when merged alone. So instead of merging, a word's tokens are searched for: an
+Aho-Corasick automaton over its bytes (as Latin-1, a character a byte) gives the longest
+vocabulary entry at each place; where it doesn't fit, the next shorter one is tried, and a
+dead end steps back. Which neighbours fit is remembered, as are the words already encoded. Work is
 per row, without a shuffle.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from struct import pack
 
 import ahocorasick
 import numpy as np
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.vocabulary import SPLIT_PATTERN, parse_ranks, read_vocabulary
 
-_REMEMBERED_WORDS = 400_000        # memory, not results, depends on it
+_REMEMBERED_WORDS = 800_000        # memory, not results, depends on it
+
+_START = (1 << 31) - 1                  # stands before a word's first token
 
 
 class ByteBpe:
@@ -31,61 +34,67 @@ class ByteBpe:
         self.tokens = {i: token for token, i in self.ranks.items()}
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.words: dict[str, bytes] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
+        self.lengths = {i: len(token) for token, i in self.ranks.items()}
+        self.whole = {token.decode("latin-1"): i for token, i in self.ranks.items()}
+        self.reach = max(self.lengths.values())
+        #: The next shorter entry that a token begins with; -1 after a single byte.
+        self.shorter = {i: next((self.ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ranks), -1)
+                        for token, i in self.ranks.items()}
         self.entries = ahocorasick.Automaton()
         for token, i in self.ranks.items():
-            self.entries.add_word(token.decode("latin-1"), (len(token), i))
+            self.entries.add_word(token.decode("latin-1"), i)
         self.entries.make_automaton()
 
     def _merged(self, word: bytes) -> list[bytes]:
         """Plain merging, lowest rank first; for the few bytes of two tokens."""
+        none, rank = len(self.ranks), self.ranks.get
         parts = [word[i:i + 1] for i in range(len(word))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, len(self.ranks)), i)
-                           for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        costs = [rank(word[i:i + 2], none) for i in range(len(word) - 1)]
+        while costs and (least := min(costs)) < none:
+            i = costs.index(least)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del costs[i]
+            if i:
+                costs[i - 1] = rank(parts[i - 1] + parts[i], none)
+            if i < len(costs):
+                costs[i] = rank(parts[i] + parts[i + 1], none)
         return parts
 
     def fits(self, left: int, right: int) -> bool:
-        """Whether merging leaves the two tokens as neighbours."""
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= _REMEMBERED_WORDS:
-                self.pairs.clear()
-            a, b = self.tokens[left], self.tokens[right]
-            known = self.pairs[left, right] = self._merged(a + b) == [a, b]
-        return known
+        """Whether merging leaves the two tokens as neighbours; the answer is remembered."""
+        if len(self.pairs) >= _REMEMBERED_WORDS:
+            self.pairs.clear()
+        a, b = self.tokens.get(left, b""), self.tokens[right]
+        apart = self.pairs[left << 32 | right] = self._merged(a + b) == ([a, b] if a else [b])
+        return apart
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word, given as Latin-1."""
-        size = len(word)
-        at: list[list[tuple[int, int]]] = [[] for _ in range(size + 1)]
-        for last, (length, token) in self.entries.iter(word):
-            at[last + 1 - length].append((last + 1, token))    # so the longest comes last
-        if at[0][-1][0] == size:
-            return [at[0][-1][1]]
-        ids: list[int] = []
-        steps: list[tuple[int, int]] = []
+        if (whole := self.whole.get(word)) is not None:
+            return [whole]
+        size, reach, search = len(word), self.reach, self.entries.iter_long
+        lengths, shorter, known = self.lengths, self.shorter, self.pairs.get
+        ids = [_START]
         dead = bytearray(size + 1)
-        place, choice = 0, len(at[0]) - 1
+        place = 0
         while place < size:
-            options = at[place]
-            while choice >= 0:
-                end, token = options[choice]
-                if not dead[end] and (not ids or self.fits(ids[-1], token)):
-                    break
-                choice -= 1
-            if choice >= 0:
-                ids.append(token)
-                steps.append((place, choice))
-                place, choice = end, len(at[end]) - 1
-            else:                                              # nothing goes on from here
-                dead[place] = 1
-                ids.pop()
-                place, choice = steps.pop()
-        return ids
+            left = ids[-1]
+            token = next(search(word[place:place + reach]))[1]       # the longest that begins here
+            while True:
+                if token < 0:                                  # none fits: shorten the one before
+                    dead[place] = 1
+                    token = ids.pop()
+                    left = ids[-1]
+                    place -= lengths[token]
+                elif not dead[end := place + lengths[token]]:
+                    fits = known(left << 32 | token)
+                    if fits or fits is None and self.fits(left, token):
+                        break
+                token = shorter[token]
+            ids.append(token)
+            place = end
+        return ids[1:]
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
@@ -93,7 +102,8 @@ class ByteBpe:
         for word in self.split(text):
             ids = words.get(word)
             if ids is None:
-                ids = np.array(self.encode_word(word.encode().decode("latin-1")), "<u4").tobytes()
+                found = self.encode_word(word.encode().decode("latin-1"))
+                ids = pack(f"<{len(found)}I", *found)
                 if len(word) <= 64:
                     if len(words) >= _REMEMBERED_WORDS:
                         words.clear()
