@@ -26,8 +26,13 @@ TOXIC_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without letters or in no learned language; fills in a missing ``lang``."""
+    """Drops texts without letters or in no learned language; fills in a missing ``lang``.
+
+    All documents stay where none tells its language, as there is nothing to judge them by.
+    """
     model = fit_languages(docs.where(~held_out()))
+    if not model.families:
+        return docs
     found = identify_language(docs, model, out_col="_language")
     kept = found.where((F.col("_language.lang") != UNKNOWN) & (F.col("_language.score") >= FOREIGN_SCORE))
     return kept.withColumn("lang", F.coalesce("lang", "_language.lang")).select(*docs.columns)

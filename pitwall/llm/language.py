@@ -70,6 +70,8 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> tuple[list[str], list[float]]:
         """The language and a score of 0 to 1: how clear the least clear decision was."""
+        if not self.families:
+            return [UNKNOWN] * len(texts), [0.0] * len(texts)
         languages, scores = [], []
         for text, row in zip(texts, self.margins(texts)):
             if not any(map(str.isalpha, text.as_py() or "")):
@@ -127,12 +129,13 @@ def fit_languages(docs: DataFrame, per_language: int = 500, cost: float = 10.0,
     """Learn from documents with a language and a text.
 
     About ``per_language`` documents of each language are used, chosen by id; from each the
-    driver gets its n-gram frequencies, whose number is bounded however long the text is.
+    driver gets its n-gram frequencies, whose number is bounded however long the text is. With
+    nothing to learn from, the model has no families and finds every text ``und``.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     counts = {r[lang_col]: r["count"] for r in known.groupBy(lang_col).count().collect()}   # a row per language
     if not counts:
-        raise ValueError("no document has both a language and a text to learn from")
+        return LanguageModel([], [], np.zeros((_NONE + 1, 0), np.float32), np.zeros(0))
     shares = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))))
     profile = F.arrow_udf("struct<ids:array<int>,shares:array<float>>")(_profiles)
     sample = known.where(sampled(F.col(id_col), shares[F.col(lang_col)])).select(

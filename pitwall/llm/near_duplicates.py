@@ -147,10 +147,14 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, keys: int = 16, ke
             .agg(F.min("class_id").alias("class_id")).withColumn("kept", F.col("id") == F.col("class_id")))
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with one document of each group; rows without an id stay."""
-    gone = near_duplicates(docs, id_col=id_col, **options).where(~F.col("kept")).select(F.col("id").alias(id_col))
-    return docs.join(gone, id_col, "left_anti").select(*docs.columns)
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` with one document of each group.
+
+    Of rows that repeat both id and text one stays; rows without an id all stay.
+    """
+    gone = near_duplicates(docs, id_col=id_col, text_col=text_col, **options).where(~F.col("kept")).select(F.col("id").alias(id_col))
+    kept = docs.where(F.col(id_col).isNotNull()).join(gone, id_col, "left_anti").select(*docs.columns)
+    return kept.dropDuplicates([id_col, text_col]).unionByName(docs.where(F.col(id_col).isNull()))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,6 @@
 import random
 
 import pyarrow as pa
-import pytest
 from pyspark.sql import functions as F
 
 from pitwall.llm import language, language_model, toxicity
@@ -26,9 +25,10 @@ def test_language_of_odd_texts(spark, sf01):
     assert [r["lang"] for r in rows] == ["und", "und", "und", "en", "de"] and all(0 <= r["score"] <= 1 for r in rows)
 
 
-def test_languages_need_something_to_learn_from(spark):
-    with pytest.raises(ValueError):
-        language.fit_languages(spark.createDataFrame([], "doc_id int, text string, lang string"))
+def test_without_languages_to_learn_every_text_is_unknown(spark):
+    docs = spark.createDataFrame([(1, "some text", None)], "doc_id int, text string, lang string")
+    found = language.identify_language(docs, language.fit_languages(docs)).first()["language"]
+    assert tuple(found) == ("und", 0.0)
 
 
 def test_toxicity_of_held_out_documents(spark, data_dir):
