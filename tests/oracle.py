@@ -49,10 +49,17 @@ def rows(df: pd.DataFrame, ignore=()) -> list[tuple]:
     return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
+def smallest_with_rows(data_dir: str, sql: str) -> str:
+    """The smallest of the test tables on which the reference query returns rows."""
+    folders = [os.path.join(data_dir, name) for name in ("sf0.001", "odd", "sf0.01", "sf0.1")]
+    return next(f for f in folders if duck(f, f"SELECT 1 FROM ({sql}) LIMIT 1").size)
+
+
 def assert_same(spark_df, root: str, sql: str, ignore=UNFIXED, ordered_by: str | None = None):
     """Same columns, same multiset of rows (unfixed audit columns ignored)."""
     got = spark_df.toPandas()
     want = duck(root, sql)
+    assert len(want), "nothing to compare with"
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     g, w = rows(got, ignore), rows(want, ignore)
     assert len(g) == len(w), f"{len(g)} rows, expected {len(w)}"

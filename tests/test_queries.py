@@ -1,9 +1,15 @@
 """Every report with a reference SQL statement returns the same rows as DuckDB does."""
 
+import glob
+import os
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from pitwall.plans import analytics, catalog, checks, loads, marts, reports, steps
-from oracle import assert_same
+from oracle import assert_same, smallest_with_rows
 
 
 def _analytics_cases():
@@ -61,15 +67,40 @@ CASES = [
     ("scored_results_after_load", loads.scored_results_after_load, marts.CALCULATED_RACE_RESULTS_SQL),
 ]
 
+#: The test tables hold no result twice; that report has rows of its own below.
+SHARED_CASES = [case for case in CASES if case[0] != "duplicate_result_keys"]
+
 ORDERED = {"dominant_drivers": "avg_points", "dominant_teams": "avg_points", "race_classification": "points",
-           "lap_rows_per_race": "race_id", "duplicate_result_keys": "row_count",
+           "lap_rows_per_race": "race_id",
            "results_per_race": "race_id"}
 
 
-@pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, query, sql):
-    df = query(spark, sf001)
-    assert_same(df, sf001, sql, ordered_by=ORDERED.get(name))
+@pytest.fixture(scope="module")
+def repeated_results(data_dir, tmp_path_factory):
+    """The smallest tables, where 20 results are delivered again under new ids (made up for the test)."""
+    root = tmp_path_factory.mktemp("repeated")
+    for path in glob.glob(f"{data_dir}/sf0.001/raw_*.parquet"):
+        table = pq.read_table(path)
+        if path.endswith("raw_results.parquet"):
+            last = pc.max(table["file_date"])
+            again = table.filter(pc.less(table["file_date"], last)).slice(0, 20).to_pylist()
+            again = [row | {"resultId": row["resultId"] + 10**9, "file_date": last.as_py()} for row in again]
+            again = pa.Table.from_pylist(again, table.schema)
+            table = pa.concat_tables([table, again])
+        pq.write_table(table, root / os.path.basename(path))
+    return str(root)
+
+
+def test_repeated_results_are_reported(spark, repeated_results):
+    assert_same(analytics.duplicate_result_keys_report(spark, repeated_results), repeated_results,
+                analytics.DUPLICATE_RESULT_KEYS_SQL, ordered_by="row_count")
+
+
+@pytest.mark.parametrize("name,query,sql", SHARED_CASES, ids=[c[0] for c in SHARED_CASES])
+def test_matches_reference_sql(spark, data_dir, name, query, sql):
+    root = smallest_with_rows(data_dir, sql)
+    df = query(spark, root)
+    assert_same(df, root, sql, ordered_by=ORDERED.get(name))
     plan = df._jdf.queryExecution().executedPlan().toString()
     for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert node not in plan, node
@@ -84,9 +115,13 @@ def test_matches_reference_sql_on_odd_rows(spark, data_dir, name, query, sql):
     assert_same(query(spark, odd), odd, sql)
 
 
-def test_ordered_outputs(spark, sf001):
-    trend = reports.dominant_drivers_trend(spark, sf001).toPandas()
-    keys = list(zip(trend.race_year, -trend.avg_points))
-    assert keys == sorted(keys)
+def test_ordered_outputs(spark, sf001, sf01):
+    for report in (reports.dominant_drivers_trend, reports.dominant_teams_trend):
+        trend = report(spark, sf01).toPandas()
+        keys = list(zip(trend.race_year, -trend.avg_points))
+        assert len(keys) > 1 and keys == sorted(keys)
+    standings = steps.race_results_sorted(spark, sf001).toPandas()
+    keys = list(zip(standings.race_year, -standings.points))
+    assert len(keys) > 1 and keys == sorted(keys)
     preview = analytics.results_preview_report(spark, sf001).toPandas()
     assert list(zip(preview.result_id, preview.race_id)) == sorted(zip(preview.result_id, preview.race_id))
