@@ -3,13 +3,14 @@
 A document is its shingles of five words, each labelled with how often it has occurred
 before. A sketch takes, under each of several hash functions, the few smallest labelled
 shingles and keeps them in text order, so texts agree where they are alike in wording and
-in order. Documents that agree are candidates; each is compared with the first document of
-its bucket, not with all, and once more in buckets of two agreements, where documents that
-merely share a passage part. A candidate is confirmed by aligning both texts' shingles in a
-band as wide as the similarity allows. Links then spread over connected components.
-
-Hot groups: equal texts are sketched but compared once for all; buckets are gathered as
-minima; comparisons with one popular document are dealt into groups of bounded size.
+in order. Documents that agree share a bucket, and all documents of a bucket are compared with
+each other: a copy may be like one other document only, whichever that is. Two texts that share
+enough shingles are aligned in a band as wide as the similarity allows. Links then spread over
+connected components.
+
+Hot groups: equal texts are sketched but compared once for all; buckets with the same documents
+count as one; a large bucket is dealt into chunks that are compared two at a time, and returns
+one link per document, never its pairs.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.components import connected_components
 from pitwall.llm.grams import mixed, text_bytes, words
+from pitwall.llm.vectors import chunk
 from pitwall.operators.reuse import materialize
 
 _BLOCK = 1 << 15
@@ -97,8 +99,32 @@ def _shingles(text: pa.Scalar | str | None) -> np.ndarray:
     return labelled_shingles(words(data)[1][0])
 
 
+def _first_linked(shingles: list[np.ndarray], side: np.ndarray, least: float) -> np.ndarray:
+    """For each text the first one that links lead to; with two sides, only texts of different sides are compared.
+
+    Texts that earlier links have joined are not aligned again.
+    """
+    label, whole = np.arange(len(shingles)), (side == side[0]).all()
+    sizes = np.array([len(s) for s in shingles])
+    starts = np.cumsum(sizes) - sizes
+    numbers = np.unique(np.concatenate(shingles), return_inverse=True)[1]
+    own = np.zeros(len(numbers), bool)
+    for a in range(len(shingles) - 1):
+        if not label.any():
+            break
+        others = starts[a + 1]
+        own[numbers[starts[a]:others]] = True
+        shared = np.add.reduceat(own[numbers[others:]], starts[a + 1:] - others, dtype=np.int64)
+        own[numbers[starts[a]:others]] = False
+        enough = shared >= least / (1 + least) * (sizes[a] + sizes[a + 1:])
+        for b in np.flatnonzero(enough & (whole | (side[a + 1:] != side[a]))) + a + 1:
+            if label[a] != label[b] and aligned_similarity(shingles[a], shingles[b], least) >= least:
+                label[label == max(label[a], label[b])] = min(label[a], label[b])
+    return label
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, keys: int = 16, keep: int = 3,
-                    group_rows: int = 128, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                    chunk_rows: int = 1024, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The group of every document: id, class_id (the smallest id in it) and kept (it is that one).
 
     Null texts, and texts without a word, are only like texts equal to them if not empty.
@@ -119,27 +145,28 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, keys: int = 16, ke
     sketched = materialize(docs.select("id", equal.alias("digest"), sketch("text").alias("keys")))
     firsts = sketched.groupBy("digest").agg(F.min(F.struct("id", "keys")).alias("first")).select("digest", "first.*")
 
-    key = F.col("keys")
-    following = F.concat(F.slice(key, 2, keys), F.slice(key, 1, 1))
-    both = F.zip_with(key, following, lambda a, b: F.xxhash64(a, b))
-    placed = materialize(firsts.select("id", F.explode(F.concat(key, both)).alias("key")))
-    buckets = placed.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last")
-    pairs = materialize(placed.join(buckets, "key").where("id <> pivot").select("id", "pivot").distinct())
-
-    groups = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / group_rows).cast("int").alias("groups"))
-    members = pairs.join(groups, "pivot").select(
-        "id", "pivot", F.pmod(F.xxhash64("id"), "groups").cast("int").alias("part"))
-    pivots = groups.select(F.col("pivot").alias("id"), "pivot", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("part"))
-
-    def confirm(rows: pd.DataFrame) -> pd.DataFrame:
-        own = rows["id"] == rows["pivot"]
-        first = _shingles(rows.loc[own, "text"].iat[0])
-        alike = [aligned_similarity(first, _shingles(text), similarity) >= similarity for text in rows.loc[~own, "text"]]
-        return rows.loc[~own, ["id", "pivot"]][alike]
-
-    links = (members.unionByName(pivots).join(docs, "id").groupBy("pivot", "part")
-             .applyInPandas(confirm, "id long, pivot long"))
-    grouped = connected_components(materialize(links.select(F.col("id").alias("a"), F.col("pivot").alias("b"))))
+    placed = materialize(firsts.select("id", F.explode("keys").alias("key")))
+    buckets = (placed.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("members"))
+               .where("size > 1").groupBy("size", "members").agg(F.min("key").alias("key")))
+    chunks = F.ceil(F.col("size") / chunk_rows).cast("int")
+    dealt = materialize(
+        placed.join(buckets, "key")
+        .withColumn("chunk", chunk(F.col("id"), chunks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
+        .select("id", "key", "chunk", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j")))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("id", ignore_index=True)
+        shingles = [_shingles(text) for text in rows["text"]]
+        usable = [i for i, s in enumerate(shingles) if len(s)]
+        ids, side = rows["id"].to_numpy()[usable], rows["chunk"].to_numpy()[usable]
+        if len(ids) < 2 or rows["i"].iat[0] != rows["j"].iat[0] and (side == side[0]).all():
+            return pd.DataFrame({"a": ids[:0], "b": ids[:0]})
+        first = ids[_first_linked([shingles[i] for i in usable], side, similarity)]
+        return pd.DataFrame({"a": ids, "b": first})[ids != first]
+
+    links = dealt.join(docs, "id").groupBy("key", "i", "j").applyInPandas(compare, "a long, b long")
+    grouped = connected_components(materialize(links))
     classes = firsts.select("digest", F.col("id").alias("first")).join(
         grouped.withColumnRenamed("id", "first"), "first", "left").select(
         "digest", F.coalesce("component", "first").alias("class_id"))

@@ -35,6 +35,21 @@ def test_near_copies_form_groups(spark):
     assert near_duplicates.drop_near_duplicates(docs).count() == len(set(groups.values()))
 
 
+def test_copies_unlike_each_other_are_linked_by_their_original(spark):
+    pick = random.Random(5)
+    original = [f"w{pick.randrange(10**6)}" for _ in range(200)]
+    rows = []
+    for copy in range(100):
+        text = list(original)
+        for place in pick.sample(range(200), 4):
+            text[place] = f"edited{copy}"
+        rows.append((copy, " ".join(text)))
+    docs = spark.createDataFrame([*rows, (100, " ".join(original))], "doc_id long, text string")
+    for chunk_rows in (1024, 20):
+        found = near_duplicates.near_duplicates(docs, chunk_rows=chunk_rows).collect()
+        assert len(found) == 101 and {r["class_id"] for r in found} == {0}
+
+
 def test_alignment_heeds_order():
     a = near_duplicates.labelled_shingles(np.arange(1, 101, dtype=np.uint64))
     turned = near_duplicates.labelled_shingles(np.roll(np.arange(1, 101, dtype=np.uint64), 50))
