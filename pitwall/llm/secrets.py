@@ -23,7 +23,7 @@ from pitwall.llm.automaton import Automaton, mirrored, parse
 
 @dataclass(frozen=True)
 class SecretRule:
-    """A match is ``lead``, as long as it goes and in either case, then ``value``.
+    """A match is ``lead``, as long as it goes and in either case, then ``value``, then ``tail`` if it follows.
 
     A match whose value has fewer than ``least`` bytes is passed over, yet no other match
     of the rule begins inside it.
@@ -33,6 +33,7 @@ class SecretRule:
     value: str
     least: int
     lead: str = ""
+    tail: str = ""
 
 
 #: Words that introduce a credential, cloud access keys, long hexadecimal strings.
@@ -43,12 +44,18 @@ BASE_RULES = (
     # A run of fewer than 24 digits can't hold a match, so the length may stand in the pattern.
     SecretRule("hex", r"[0-9a-f]{24,}", 24),
 )
+# A private key goes on to its END line, whatever stands between, but for other such lines. Without
+# one it goes on over long runs of base64 and a last short one; line ends may be written as \n.
+_KEY_TAIL = (r"([\x00-,.-\xff]|-[\x00-,.-\xff]|--[\x00-,.-\xff]|---[\x00-,.-\xff]|----[\x00-,.-\xff])*"
+             r"-----END [A-Z ]*PRIVATE KEY-----"
+             r"|([\x09\x0a\x0d\x20]|\\[nr])*((Proc-Type|DEK-Info):[\x20-\x5b\x5d-\x7e]*([\x0a\x0d]|\\[nr])+)*"
+             r"([A-Za-z0-9+/=]{20,}([\x09\x0a\x0d\x20]|\\[nr])*)*[A-Za-z0-9+/=]{20,}(([\x0a\x0d]|\\[nr])+[A-Za-z0-9+/=]+)?")
 #: Token formats that services publish.
 SERVICE_RULES = (
     SecretRule("github", r"gh[oprsu]_[A-Za-z0-9]+", 40),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 20),
     SecretRule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 30),
-    SecretRule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 27),
+    SecretRule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 27, tail=_KEY_TAIL),
 )
 ALL_RULES = BASE_RULES + SERVICE_RULES
 
@@ -62,6 +69,7 @@ class _Scanner:
         self.rules = rules
         self.begins = Automaton([mirrored(("cat", list(t))) for t in trees], anywhere=True)
         self.parts = [(Automaton([lead], False), Automaton([value], False)) for lead, value in trees]
+        self.tails = [Automaton([parse(r.tail)], False) if r.tail else None for r in rules]
 
     def matches(self, data: bytes) -> list[tuple[int, int, int]]:
         """(start, rule number, end) in bytes, leftmost first; matches of one rule don't overlap."""
@@ -74,8 +82,11 @@ class _Scanner:
                 if start < ends[i] or (middle := lead.longest(data, start)) < 0:
                     continue
                 if (end := value.longest(data, middle)) > 0:
+                    long_enough = end - middle >= self.rules[i].least
+                    if self.tails[i]:
+                        end = max(end, self.tails[i].longest(data, end))
                     ends[i] = end
-                    if end - middle >= self.rules[i].least:
+                    if long_enough:
                         found.append((start, i, end))
         return found
 

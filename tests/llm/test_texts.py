@@ -46,6 +46,22 @@ def test_secrets_of_services_are_added_and_blanked(spark):
     assert [r[0] for r in secrets.redact_secrets(docs).collect()] == ["use <github> now", None, "nothing"]
 
 
+def test_private_keys_are_blanked_whole(spark):
+    pick = random.Random(1)                # the keys are made up
+    lines = ["".join(pick.choices("ABCDEFabcdef0123456789+/", k=64)) for _ in range(5)] + ["Zm9v+Q=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    locked = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n"
+    texts = {"\n".join(["é", begin, *lines, end, "after"]): "é\n<pem>\nafter",
+             "\\n".join([begin, *lines, end]) + '" after': '<pem>" after',
+             "\n".join([begin, locked + lines[0], *lines[1:], end, "after"]): "<pem>\nafter",
+             "\n".join([begin, *lines]) + "\n\n- after": "<pem>\n\n- after",
+             "\n".join([begin, locked + lines[0], *lines[1:]]): "<pem>",
+             "\n".join([begin, *lines, begin, *lines, end]): "<pem>\n<pem>",
+             f"a line {begin} opens a key": "a line <pem> opens a key"}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r[0] for r in secrets.redact_secrets(docs).collect()] == list(texts.values())
+
+
 @pytest.fixture(scope="module")
 def tokenizer_dir():
     return os.environ["TOKENIZER_DIR"]
