@@ -5,7 +5,7 @@ together: per path, the mean length of text outside links and the mean number of
 punctuation marks are taken, smoothed over neighbouring paths, and multiplied. Paths well below the best are
 not prose. The deepest element that holds most of the prose is the article, and all its blocks are
 its text, but for parts that their tag or name marks as something else (menus, adverts,
-comments, forms). Work is per page, without a shuffle.
+comments, forms). A name doesn't count on an element that holds most of the page's text. Work is per page, without a shuffle.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "
            "td": ("td", "th"), "th": ("td", "th"), "option": ("option",), "body": ("head",)}
 #: Tags, and words in class, id or role, of parts that are not the article.
 _OTHER_TAGS = frozenset("head nav footer aside form button select dialog menu".split())
+#: Tags that hold the article whatever their names say.
+_WHOLE_TAGS = frozenset("html body main article".split())
 _OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "contentinfo cookie cookies consent copyright disqus footer login masthead menu modal nav navbar navigation "
@@ -43,23 +45,29 @@ _OTHER_NAMES = frozenset(
     "sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
 
 
-def _is_other(tag: str, rest: str, inside_article: bool) -> bool:
-    if tag in _OTHER_TAGS or tag == "header" and not inside_article:
-        return True
+def _named_other(tag: str, rest: str) -> bool:
+    if tag in _WHOLE_TAGS:
+        return False
     names = " ".join(m.group(1) for m in _NAMES.finditer(rest)) if "=" in rest else ""
     return any(word in _OTHER_NAMES for word in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
 
 
-def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """Path, text and characters within links of each block that may belong to the article."""
+def page_blocks(page: str, most: float = 0.7) -> list[tuple[tuple[str, ...], str, int]]:
+    """Path, text and characters within links of each block that may belong to the article.
+
+    An element named as another part of the page is one only if it holds less than the share
+    ``most`` of the text outside links.
+    """
     blocks, pieces, linked = [], [], 0
-    stack: list[tuple[str, bool]] = []                 # tag; whether it is in another part of the page
+    # Tag; whether it is in another part of the page by its tag; the elements around it that are by name.
+    stack: list[tuple[str, bool, tuple[int, ...]]] = []
+    named = 0
     in_link = False
 
     def end_block() -> None:
         nonlocal pieces, linked
         if pieces and (text := " ".join("".join(pieces).split())):
-            blocks.append((tuple(tag for tag, _ in stack), text, linked))
+            blocks.append((tuple(tag for tag, *_ in stack), text, linked, stack[-1][2] if stack else ()))
         pieces, linked = [], 0
 
     def add(text: str) -> None:
@@ -79,19 +87,26 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             pieces.append(" ")
         elif tag:
             end_block()
-            tags = [t for t, _ in stack]
+            tags = [t for t, *_ in stack]
             if found["close"]:
                 if tag in tags:
                     del stack[len(tags) - 1 - tags[::-1].index(tag):]
             else:
                 while stack and (stack[-1][0] == "p" or stack[-1][0] in _CLOSES.get(tag, ())):
                     stack.pop()
-                other = bool(stack) and stack[-1][1]
-                article = any(t in ("article", "main") for t, _ in stack)
-                stack.append((tag, other or _is_other(tag, found["rest"], article)))
+                _, other, names = stack[-1] if stack else ("", False, ())
+                other = other or tag in _OTHER_TAGS or tag == "header" and not {"article", "main"} & {t for t, *_ in stack}
+                if not other and _named_other(tag, found["rest"]):
+                    named += 1
+                    names = (*names, named)
+                stack.append((tag, other, names))
     add(page[at:])
     end_block()
-    return blocks
+    held = np.zeros(named + 1)                         # text in each named element; first, in all
+    for _, text, links, names in blocks:
+        held[[0, *names]] += max(len(text) - links, 0)
+    other = held < most * held[0]
+    return [(path, text, links) for path, text, links, names in blocks if not other[list(names)].any()]
 
 
 def main_text(page: str, least: float = 0.1, most: float = 0.7) -> str:

@@ -126,6 +126,13 @@ def test_page_text_is_the_article_only(spark):
         "", "", "just text <", "cut"]
 
 
+def test_named_wrappers_of_the_article_stay():
+    text = "<p>First of all, a sentence.</p><div class='sidebar'><p>Aside.</p></div><p>Then, another one; the last.</p>"
+    for page in (f"<body class='post has-sidebar'>{text}</body>", f"<article class='comments-open'>{text}</article>",
+                 f"<body><div class='content-sidebar-wrap'><div>{text}</div></div><div class='menu'>Home</div></body>"):
+        assert pages.main_text(page) == "First of all, a sentence.\nThen, another one; the last."
+
+
 def test_long_page_loses_no_block(spark):
     page = "<body><nav>Menu</nav><article>" + "".join(f"<p>Line {i}, told.</p>" for i in range(5000)) + "</article>"
     text = pages.extract_text(spark.createDataFrame([(page,)], "html string")).select(F.length("text"), "text").first()
