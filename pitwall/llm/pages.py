@@ -3,7 +3,7 @@
 A page is cut into blocks of text. Blocks with the same path of tags from the root belong
 together: per path, the mean length of text outside links and the mean number of
 punctuation marks are taken, smoothed over neighbouring paths, and multiplied. Paths well below the best are
-not prose. The deepest element that holds most of the prose is the article, and all its blocks are
+not prose. The deepest element that holds all prose is the article, and all its blocks are
 its text, but for parts that their tag or name marks as something else (menus, adverts,
 comments, forms). A name doesn't count on an element that holds most of the page's text. Work is per page, without a shuffle.
 """
@@ -109,11 +109,11 @@ def page_blocks(page: str, most: float = 0.7) -> list[tuple[tuple[str, ...], str
     return [(path, text, links) for path, text, links, names in blocks if not other[list(names)].any()]
 
 
-def main_text(page: str, least: float = 0.1, most: float = 0.7) -> str:
+def main_text(page: str, least: float = 0.1) -> str:
     """The article's blocks, joined by line ends; empty if there is none.
 
-    Paths whose ratio is under ``least`` of the best aren't prose; the article holds at least
-    the share ``most`` of it.
+    Paths whose ratio is under ``least`` of the best aren't prose; the article is the deepest
+    element that holds all of it.
     """
     blocks = page_blocks(page)
     if not blocks:
@@ -124,19 +124,16 @@ def main_text(page: str, least: float = 0.1, most: float = 0.7) -> str:
     number, length, marks = np.array(list(totals.values())).T
     smooth = lambda x: np.convolve(np.pad(x, 1, mode="edge"), [0.2, 0.6, 0.2], mode="valid")
     ratio = smooth(length / number) * smooth(1 + marks / number)
-    prose = {path: n for path, n, keep in zip(totals, length, ratio >= least * ratio.max()) if keep}
+    prose = {path for path, keep in zip(totals, ratio >= least * ratio.max()) if keep}
     root: tuple[str, ...] = ()
     while True:
-        below: dict[tuple[str, ...], float] = defaultdict(float)
-        for path, n in prose.items():
-            if len(path) > len(root) + 1 and path[:len(root)] == root:
-                below[path[:len(root) + 1]] += n
-        best = max(below, key=below.__getitem__, default=None)
-        if best is None or below[best] < most * sum(prose.values()) or root[-1:] in (("article",), ("main",)):
+        below = {path[:len(root) + 1] for path in prose}
+        if len(below) > 1 or min(map(len, prose)) < len(root) + 2 or root[-1:] in (("article",), ("main",)):
             break
-        root = best
+        (root,) = below
+    beside = {path[:len(root) + 1] for path in prose}
     whole = bool({"article", "main"} & set(root)) or root[-1:] not in ((), ("html",), ("body",))
-    return "\n".join(text for path, text, _ in blocks if path[:len(root)] == root and (whole or path in prose))
+    return "\n".join(text for path, text, _ in blocks if path[:len(root)] == root and (whole or path[:len(root) + 1] in beside))
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", out_col: str = "text") -> DataFrame:

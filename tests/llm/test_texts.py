@@ -133,6 +133,14 @@ def test_named_wrappers_of_the_article_stay():
         assert pages.main_text(page) == "First of all, a sentence.\nThen, another one; the last."
 
 
+def test_list_that_outweighs_its_paragraphs_is_not_the_article():
+    for outer, inner in (("ul", "li"), ("blockquote", "p"), ("div", "p")):
+        long = "".join(f"<{inner}>Item {i}, with a long explanation; it goes on, and on.</{inner}>" for i in range(20))
+        page = f"<body><div><h1>Title</h1><p>An intro, in short.</p><{outer}>{long}</{outer}><p>The end, at last.</p></div></body>"
+        lines = pages.main_text(page).split("\n")
+        assert len(lines) == 23 and lines[:2] == ["Title", "An intro, in short."] and lines[-1] == "The end, at last."
+
+
 def test_long_page_loses_no_block(spark):
     page = "<body><nav>Menu</nav><article>" + "".join(f"<p>Line {i}, told.</p>" for i in range(5000)) + "</article>"
     text = pages.extract_text(spark.createDataFrame([(page,)], "html string")).select(F.length("text"), "text").first()
