@@ -10,6 +10,7 @@ before them. No group grows with the data any faster, however common a length is
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from functools import lru_cache
@@ -27,8 +28,9 @@ from pitwall.operators.reuse import materialize
 
 @lru_cache(maxsize=2)
 def _tokenizer(vocabulary: bytes) -> tiktoken.Encoding:
+    added = json.loads(vocabulary)["added_tokens"] if vocabulary.startswith(b"{") else []
     return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(vocabulary),
-                             special_tokens={})
+                             special_tokens={token["content"]: token["id"] for token in added})
 
 
 def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2,
@@ -38,6 +40,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id
     Then the first piece is the short one. Columns: ``id_col``, piece (from 0), start (ids of
     the document before it), length, ids_crc32 (of unsigned little-endian 32-bit ids) and,
     with ``keep_ids``, those ids as binary. Null and empty texts consist of ``end_id``.
+    Tokens that the vocabulary adds, such as an end-of-text mark, have their own id within texts too.
     """
     content = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
     fields = [("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
@@ -47,9 +50,9 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id
 
     @F.arrow_udf(f"array<struct<{ddl}>>")
     def cut(texts: pa.Array) -> pa.Array:
-        encode, out = _tokenizer(content.value).encode_ordinary, []
+        tokenizer, out = _tokenizer(content.value), []
         for text in texts:
-            ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
+            ids = np.array([*tokenizer.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
             bounds = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
             out.append([(i, a, b - a, zlib.crc32(part := ids[a:b].tobytes()), part)[:len(fields)]
                         for i, (a, b) in enumerate(zip(bounds, bounds[1:]))])

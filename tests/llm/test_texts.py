@@ -82,6 +82,7 @@ def test_packing_fills_sequences_without_gaps_and_loses_nothing(spark, tokenizer
     path = f"{tokenizer_dir}/byte_bpe_50k.json"
     tokenizer = Tokenizer.from_file(path)
     texts = ["same text again"] * 400 + [f"word {'and more ' * n}" for n in range(300)] + [None, ""]
+    texts += ["one<|endoftext|> two <|endoftext|><|endoftext|>\n", "<|endoftext|>" * 300, "<|endoftext"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     rows = packing.pack_pieces(packing.cut_documents(docs, path, capacity=256), capacity=256).toPandas()
     for _, sequence in rows.sort_values("offset").groupby("sequence_id"):
