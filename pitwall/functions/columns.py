@@ -67,7 +67,7 @@ def position_score(position: Column | str, cutoff: int = 10) -> Column:
     return (F.lit(cutoff + 1) - _col(position)).cast("int")
 
 
-def audit_columns(df: DataFrame, data_source: str, file_date: str,
+def audit_columns(df: DataFrame, data_source: str, file_date: str | Column,
                   loaded_at: Column | None = None) -> DataFrame:
     """Stamp rows with their source, delivery date and load time."""
     return df.withColumns({

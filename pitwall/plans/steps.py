@@ -18,7 +18,7 @@ from pitwall.operators.ranking import rank_by, top_k_with_ties
 from pitwall.plans import marts, reports, sql_common
 from pitwall.plans.catalog import partition_column_last
 from pitwall.plans.lake import Lake, previous_delivery
-from pitwall.plans.processed import FIRST_DELIVERY, ProcessedLayer
+from pitwall.plans.processed import ProcessedLayer
 from pitwall.session import new_run_folder
 from pitwall.sources.readers import RawTables
 
@@ -72,9 +72,9 @@ def constructors_without_url(spark, root) -> DataFrame:
 
 
 def circuits_with_audit(spark, root, data_source: str = "") -> DataFrame:
-    """Stamp the circuits of the first delivery with source, delivery date and load time."""
-    rows = RawTables(spark, root).delivery("circuits", FIRST_DELIVERY).drop("file_date")
-    return audit_columns(rows, data_source, FIRST_DELIVERY)
+    """Stamp the circuits of every delivery with source, their delivery date and load time."""
+    rows = RawTables(spark, root).feed("circuits").withColumnRenamed("file_date", "delivered")
+    return audit_columns(rows, data_source, F.col("delivered")).drop("delivered")
 
 
 def races_partition_last(spark, root) -> DataFrame:
@@ -373,7 +373,7 @@ READ_STORED_TABLES_SQL = ("WITH " + sql_common.RESULTS_CTE
 CIRCUITS_WITH_AUDIT_SQL = """
 SELECT circuitId, circuitRef, name, location, country, lat, lng, alt, url, '' AS data_source, file_date,
        CAST(NULL AS TIMESTAMP) AS ingestion_date
-FROM raw_circuits WHERE file_date = '2021-03-21'"""
+FROM raw_circuits"""
 
 LEADING_DRIVERS_ROWS_SQL = "WITH " + reports.DRIVERS_RANKED_CTE + """
 SELECT * FROM calculated_race_results

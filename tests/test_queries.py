@@ -115,6 +115,11 @@ def test_matches_reference_sql_on_odd_rows(spark, data_dir, name, query, sql):
     assert_same(query(spark, odd), odd, sql)
 
 
+def test_circuits_of_every_delivery_are_stamped(spark, sf001):
+    dates = lambda df: sorted(r["file_date"] for r in df.select("file_date").collect())
+    assert dates(steps.circuits_with_audit(spark, sf001)) == dates(spark.read.parquet(f"{sf001}/raw_circuits.parquet"))
+
+
 def test_ordered_outputs(spark, sf001, sf01):
     for report in (reports.dominant_drivers_trend, reports.dominant_teams_trend):
         trend = report(spark, sf01).toPandas()
