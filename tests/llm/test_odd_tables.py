@@ -3,8 +3,8 @@
 import pytest
 
 import corpus_pipeline
-from pitwall.llm import (bpe, language, language_model, near_duplicates, nearest, packing, pages, secrets,
-                         similar_vectors, toxicity)
+from pitwall.llm import (bpe, language, language_model, lexical, near_duplicates, nearest, packing, pages, secrets,
+                         shards, similar_vectors, toxicity, whitening)
 
 #: Each job, with the table it reads and that table's key.
 JOBS = [
@@ -13,13 +13,15 @@ JOBS = [
     (nearest.nearest_embeddings, "embeddings", None), (language.document_languages, "documents", "doc_id"),
     (language_model.document_fit, "documents", "doc_id"), (similar_vectors.linked_embeddings, "embeddings", "vec_id"),
     (pages.page_texts, "pages", "page_id"), (bpe.bpe_round_trip, "documents", "doc_id"),
+    (whitening.whitened_embeddings, "embeddings", None), (shards.sharded_documents, "documents", "doc_id"),
+    (lexical.benchmark_matches, "documents", None),
 ]
 
 
 @pytest.fixture(scope="module")
 def empty_tables(spark, data_dir, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("empty"))
-    for table in ("documents", "embeddings", "pages", "labels"):
+    for table in ("documents", "embeddings", "pages", "labels", "benchmark"):
         spark.read.parquet(f"{data_dir}/odd/{table}.parquet").limit(0).write.parquet(f"{root}/{table}.parquet")
     return root
 
