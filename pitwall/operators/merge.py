@@ -17,7 +17,7 @@ isolation while the final step replaces partitions.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +49,11 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def create_marker(spark: SparkSession, path: str) -> bool:
     """Create an empty file atomically; False if it already exists."""
     jvm = spark.sparkContext._jvm
@@ -75,12 +80,14 @@ def check_keys(source: DataFrame, keys: Sequence[str], what: str = "upsert sourc
 def merge_into(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str],
                merge_fn: Callable[[DataFrame, DataFrame], DataFrame], staging: str,
                partition_col: str | None = None, schema: StructType | None = None,
-               first_load: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
+               first_load: Callable[[DataFrame], DataFrame] | None = None,
+               read: Callable[[], DataFrame] | None = None) -> DataFrame | None:
     """Merge ``source`` into the table at ``path`` with ``merge_fn(target_part, source)``.
 
     Only the partitions holding source rows are read and rewritten. ``first_load``
-    shapes the source when the table does not exist yet (it is created). Returns the
-    partition values written, one per row (None when unpartitioned).
+    shapes the source when the table does not exist yet (it is created). ``read`` gives the
+    stored table, where plain reading is not enough. Returns the partition values written, one
+    per row (None when unpartitioned).
     """
     cols = schema.fieldNames() if schema is not None else source.columns
     touched = source.select(partition_col).distinct() if partition_col else None
@@ -88,7 +95,7 @@ def merge_into(spark: SparkSession, path: str, source: DataFrame, keys: Sequence
         first = first_load(source) if first_load else source
         _write(first.select(*cols), path, partition_col, "errorifexists")
         return touched
-    target = read_table(spark, path, schema)
+    target = read() if read else read_table(spark, path, schema)
     if partition_col:
         target = target.join(touched, partition_col, "left_semi")       # Spark prunes the partitions
     merged = merge_fn(target, source).select(*cols)
@@ -161,10 +168,18 @@ def upsert(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str
     merge_into(spark, path, source, keys, replace_matching(keys), staging, partition_col, schema)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace only the partitions present in ``df``; create the table on first use."""
+def overwrite_partitions(df: DataFrame, path: str, partition_col: str, emptied: Iterable = ()) -> None:
+    """Replace only the partitions present in ``df``; create the table on first use.
+
+    Dynamic overwrite leaves partitions that ``df`` has no rows of as they are; those listed in
+    ``emptied`` are overwritten by a file without rows.
+    """
     (_gathered(df, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
+    for value in emptied:
+        folder = f"{path}/{partition_col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+        if path_exists(df.sparkSession, folder):
+            df.sparkSession.createDataFrame([], df.drop(partition_col).schema).write.mode("overwrite").parquet(folder)
 
 
 def replace_table(df: DataFrame, path: str, partition_col: str | None = None) -> None:

@@ -8,12 +8,15 @@ the entry points pick fresh names so that repeated runs never collide.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from pitwall.plans import marts
+from pitwall.plans.lake import ALL_TABLES, Lake
+from pitwall.plans.loads import lake_after
 from pitwall.plans.processed import FIRST_DELIVERY, ProcessedLayer
 from pitwall.session import new_run_folder
 from pitwall.sources.readers import RawTables
@@ -101,6 +104,37 @@ def register_view(df: DataFrame, name: str, shared: bool = False) -> None:
         df.createOrReplaceTempView(name)
 
 
+def register_lake(lake: Lake, databases: dict[str, str] | None = None) -> dict[str, str]:
+    """Name all twelve tables of a lake for SQL, one database per layer; returns table -> name.
+
+    Names are views with declared columns and types over the tables' folders, so they show every later
+    delivery without being registered again. Tables that no delivery has filled yet are views without
+    rows: register the lake again once they are. ``databases`` maps layers to database names.
+    """
+    spark, names = lake.spark, {}
+    databases = databases or {PROCESSED_DB: PROCESSED_DB, PRESENTATION_DB: PRESENTATION_DB}
+    for database in databases.values():
+        ensure_database(spark, database)
+    for table in ALL_TABLES:
+        names[table] = f"{databases[lake.layer(table)]}.{table}"
+        stored = lake.exists(table)
+        columns = [f"CAST({f'`{field.name}`' if stored else 'NULL'} AS {field.dataType.simpleString()}) AS `{field.name}`"
+                   for field in lake.declared(table)]
+        rows = f"FROM parquet.`{lake.path(table)}`" if stored else "WHERE false"
+        spark.sql(f"CREATE OR REPLACE VIEW {names[table]} AS SELECT {', '.join(columns)} {rows}")
+    return names
+
+
+def column_report(spark: SparkSession, layer: str, table: str, name: str) -> DataFrame:
+    """A row per column of the named table: its type, the table's rows and those where it is filled."""
+    rows = spark.table(name)
+    counts = rows.agg(F.count(F.lit(1)).alias("row_count"), *[F.count(F.col(c)).alias(f"filled_{c}") for c in rows.columns])
+    columns = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(kind.upper()).alias("data_type"),
+                                 F.col(f"filled_{c}").alias("filled_rows")) for c, kind in rows.dtypes])
+    return counts.select("row_count", F.inline(columns)).select(
+        F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "column_name", "data_type", "row_count", "filled_rows")
+
+
 # ---------------------------------------------------------------------------------------
 # Entry points over a folder of raw feed tables
 # ---------------------------------------------------------------------------------------
@@ -166,6 +200,23 @@ def global_view_report(spark, root, view: str = "race_results") -> DataFrame:
         FROM global_temp.{view} GROUP BY race_year""")
 
 
+def lake_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every column of the loaded lake's tables, read by name: type, rows and filled rows.
+
+    The names are given before the last delivery comes in and keep working after it. The databases are
+    new ones for each lake, so that lakes do not take each other's names.
+    """
+    last = RawTables(spark, root).last_delivery()
+    lake, raw = lake_after(spark, root, last, ALL_TABLES, "lake-catalog")
+    databases = {layer: _fresh(layer) for layer in (PROCESSED_DB, PRESENTATION_DB)}
+    known = [t for t in ALL_TABLES if lake.exists(t)]
+    names = register_lake(lake, databases)
+    lake.apply_delivery(raw.delivery, last)
+    if len(known) < len(ALL_TABLES):
+        register_lake(lake, databases)
+    return reduce(DataFrame.unionByName, [column_report(spark, lake.layer(t), t, names[t]) for t in ALL_TABLES])
+
+
 SEASON_RESULTS_TABLE_SQL = "WITH " + marts.sql_common.RACE_RESULTS_CTE + """
 SELECT * FROM race_results WHERE race_year = 2020"""
 

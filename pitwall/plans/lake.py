@@ -16,16 +16,23 @@ bounded as races accumulate (a folder per race would mean millions of tiny folde
 A delivery is applied by :meth:`Lake.apply_delivery`: the eight feed ingestions (each
 independent of the others), then race_results, then both standings and the scored
 results. :func:`rebuild` states the same end state in one pass over all deliveries.
+
+A load may stop anywhere. Each step finds its work in stored tables and can be repeated, and a
+marker ``_loads/<file_date>/<table>`` says that a table has taken in a delivery, so that
+:meth:`Lake.resume` finishes what is left. Rows of race_results keep the season of the row they
+replaced (column ``replaced``, which readers don't see): standings of that season change too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from pitwall.operators.dedupe import first_per_key
 from pitwall.operators.merge import (
@@ -33,6 +40,7 @@ from pitwall.operators.merge import (
     create_marker,
     merge_into,
     overwrite_partitions,
+    path_exists,
     read_table,
     remove_own_folder,
     replace_matching,
@@ -48,12 +56,22 @@ from pitwall.sources.feeds import FEEDS, Feed
 from pitwall.sources.readers import RawTables
 
 RACE_BUCKET = "race_bucket"
+REPLACED = "replaced"
+STANDINGS = ["driver_standings", "constructor_standings"]
 MART_TABLES = ["race_results", "driver_standings", "constructor_standings", "calculated_race_results"]
 ALL_TABLES = [*FEEDS, *MART_TABLES]
 
+SEASON = StructType([StructField("race_year", IntegerType())])
+
 DeliverySource = Callable[[str, str], DataFrame]   # (feed name, file_date) -> typed raw rows
 
 
+def in_seasons(seasons: Collection[int | None]) -> Column:
+    """True for rows of the given seasons, NULL included if it is among them."""
+    known = F.col("race_year").isin([y for y in seasons if y is not None])
+    return known | F.col("race_year").isNull() if None in seasons else known
+
+
 class Lake:
     def __init__(self, spark: SparkSession, root: str, race_bucket_width: int = 1000,
                  data_source: str = "", clock: Column | None = None):
@@ -62,13 +80,14 @@ class Lake:
         self.width = race_bucket_width
         self.data_source = data_source
         self.clock = clock if clock is not None else F.current_timestamp()
-        self.left_seasons: list[int | None] = []      # seasons of the race results last replaced
         self.written: dict[str, DataFrame] = {}    # race buckets each table's last upsert wrote
 
     # -- storage -----------------------------------------------------------------------
+    def layer(self, table: str) -> str:
+        return "processed" if table in FEEDS else "presentation"
+
     def path(self, table: str) -> str:
-        layer = "processed" if table in FEEDS else "presentation"
-        return f"{self.root}/{layer}/{table}"
+        return f"{self.root}/{self.layer(table)}/{table}"
 
     def staging(self, table: str) -> str:
         return new_run_folder(self.spark, f"staging-{table}")
@@ -79,26 +98,27 @@ class Lake:
     def partition_col(self, table: str) -> str | None:
         if table == "races":
             return "race_year"
-        if table in ("driver_standings", "constructor_standings"):
+        if table in STANDINGS:
             return "race_year"
         if table in ("circuits", "constructors", "drivers"):
             return None
         return RACE_BUCKET
 
     def columns(self, table: str) -> list[str]:
-        if table in FEEDS:
-            return [*PROCESSED_COLUMNS[table], *AUDIT]
-        return {
-            "race_results": marts.RACE_RESULTS_COLUMNS,
-            "calculated_race_results": marts.CALCULATED_COLUMNS,
-            "driver_standings": ["race_year", "driver_name", "driver_nationality", "total_points",
-                                 "wins", "rank"],
-            "constructor_standings": ["race_year", "team", "total_points", "wins", "rank"],
-        }[table]
+        return [*PROCESSED_COLUMNS[table], *AUDIT] if table in FEEDS else marts.MART_COLUMNS[table]
+
+    def declared(self, table: str) -> StructType:
+        """The table's columns and types, whether it is stored yet or not."""
+        return self.empty(table).schema if table in FEEDS else StructType.fromDDL(marts.MART_SCHEMAS[table])
 
     def read(self, table: str) -> DataFrame:
-        """A stored table with its declared columns (layout columns dropped)."""
-        return read_table(self.spark, self.path(table)).select(*self.columns(table))
+        """A table with its declared columns (layout columns dropped); no rows if none was ever stored."""
+        try:
+            return read_table(self.spark, self.path(table)).select(*self.columns(table))
+        except AnalysisException:
+            if self.exists(table):
+                raise
+            return self.spark.createDataFrame([], self.declared(table))
 
     def empty(self, table: str) -> DataFrame:
         """No rows of a feed's table, with its columns and types."""
@@ -109,11 +129,35 @@ class Lake:
     def with_bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn(RACE_BUCKET, F.floor(F.col("race_id") / F.lit(self.width)).cast("long"))
 
+    def stored_race_results(self) -> DataFrame:
+        """race_results with its layout columns; tables written without ``replaced`` have it as NULL."""
+        stored = read_table(self.spark, self.path("race_results"))
+        if REPLACED not in stored.columns:
+            stored = read_table(self.spark, self.path("race_results"),
+                                StructType([*stored.schema.fields, StructField(REPLACED, SEASON)]))
+        return stored
+
+    # -- which deliveries a table has taken in --------------------------------------------
+    def _marker(self, table: str, file_date: str) -> str:
+        return f"{self.root}/_loads/{file_date}/{table}"
+
+    def mark_loaded(self, table: str, file_date: str) -> None:
+        create_marker(self.spark, self._marker(table, file_date))
+
+    def lacking(self, file_date: str) -> list[str]:
+        """The tables, in loading order, that have not taken in the delivery."""
+        return [t for t in ALL_TABLES if not path_exists(self.spark, self._marker(t, file_date))]
+
     # -- ingestion ---------------------------------------------------------------------
     def ingest(self, feed: Feed, delivered: DataFrame, file_date: str) -> bool:
         """Load one delivered feed; False when the delivery holds no rows (nothing done)."""
-        if delivered.isEmpty():
-            return False
+        loaded = not delivered.isEmpty()
+        if loaded:
+            self._write_feed(feed, delivered, file_date)
+        self.mark_loaded(feed.name, file_date)
+        return loaded
+
+    def _write_feed(self, feed: Feed, delivered: DataFrame, file_date: str) -> None:
         rows = feed.to_processed(delivered)
         path = self.path(feed.name)
         if feed.kind == "snapshot":
@@ -121,7 +165,7 @@ class Lake:
                 rows = rows.dropDuplicates()                  # repeated rows in a delivery
             out = with_audit(rows.withColumn("file_date", F.lit(file_date)), self.data_source, self.clock)
             replace_table(out.select(*self.columns(feed.name)), path, self.partition_col(feed.name))
-            return True
+            return
         if feed.name == "results":
             rows = first_per_key(rows, ["race_id", "driver_id"], [F.col("result_id").asc()])
         else:
@@ -132,7 +176,6 @@ class Lake:
         check_keys(out, feed.keys, f"{feed.name} delivery {file_date}")
         self.written[feed.name] = merge_into(self.spark, path, out, feed.keys, replace_matching(feed.keys),
                                              self.staging(feed.name), RACE_BUCKET)
-        return True
 
     def delivered_rows(self, table: str, file_date: str) -> DataFrame:
         """Rows a delivery wrote into a fact table, reading only the buckets it touched."""
@@ -159,8 +202,12 @@ class Lake:
             remove_own_folder(self.spark, marker)
 
     # -- marts for one delivery -------------------------------------------------------------
-    def build_race_results(self, file_date: str) -> None:
-        """Upsert the delivery's results, denormalised, keyed by (race_id, driver_name)."""
+    def build_race_results(self, file_date: str) -> int:
+        """Upsert the delivery's results, denormalised, keyed by (race_id, driver_name).
+
+        Returns the number of rows written.
+        """
+        self.written.pop("race_results", None)
         results = self.delivered_rows("results", file_date)
         rows = marts.race_result_rows(results, self.read("races"), self.read("circuits"),
                                       self.read("drivers"), self.read("constructors"))
@@ -169,46 +216,62 @@ class Lake:
                                               .select(*marts.RACE_RESULTS_COLUMNS)))
         keys = ["race_id", "driver_name"]
         replace = replace_matching(keys)
+        same_delivery = F.col("file_date") == F.lit(file_date)
 
         def merge(target: DataFrame, source: DataFrame) -> DataFrame:
+            # A row that this very delivery wrote before, in a load that stopped, keeps its note
+            # of the season it replaced.
+            before = target.where(F.col("driver_name").isNotNull()).select(
+                *keys, F.when(same_delivery, F.col(REPLACED)).otherwise(F.struct("race_year")).alias(REPLACED))
             # A NULL driver name equals no stored one: such rows are added, and those of an
             # earlier run of the same delivery make room for them.
-            again = F.col("driver_name").isNull() & (F.col("file_date") == F.lit(file_date))
-            return replace(target.where(~again), source)
+            again = F.col("driver_name").isNull() & same_delivery
+            return replace(target.where(~again), source.drop(REPLACED).join(before, keys, "left"))
 
-        if self.exists("race_results"):
-            stored = read_table(self.spark, self.path("race_results")).join(
-                source.select(RACE_BUCKET).distinct(), RACE_BUCKET, "left_semi")
-            left = stored.join(source.select(*keys), keys, "left_semi").select("race_year").distinct()
-            self.left_seasons = [r[0] for r in left.collect()]               # a row per season
-        self.written["race_results"] = merge_into(
-            self.spark, self.path("race_results"), source, keys, merge, self.staging("race_results"), RACE_BUCKET)
+        written = source.count()
+        if written:
+            self.written["race_results"] = merge_into(
+                self.spark, self.path("race_results"), source.withColumn(REPLACED, F.lit(None).cast(SEASON)), keys, merge,
+                self.staging("race_results"), RACE_BUCKET, read=self.stored_race_results)
+        return written
 
-    def build_standings(self, file_date: str) -> None:
-        """Recompute both standings for the seasons the delivery touched, replacing them.
+    def touched_seasons(self, file_date: str) -> dict[int | None, bool]:
+        """Seasons that gained rows of race_results from the delivery (True), or only lost some
+        that it moved to another season (False).
 
-        A season is touched if it gained rows, or lost some because a race moved to another.
+        One value per season: a bounded list, pushed to the Parquet scans as a filter.
         """
-        stored = read_table(self.spark, self.path("race_results"))
-        written = stored.where(F.col("file_date") == F.lit(file_date))
+        if not self.exists("race_results"):
+            return {}
+        written = self.stored_race_results().where(F.col("file_date") == F.lit(file_date))
         if "race_results" in self.written:
             written = written.join(self.written["race_results"], RACE_BUCKET, "left_semi")
-        # One value per season: a bounded list, pushed to the Parquet scan as a filter.
-        touched = {r[0] for r in written.select("race_year").distinct().collect()} | set(self.left_seasons)
-        in_touched = F.col("race_year").isin([y for y in touched if y is not None])
-        if None in touched:
-            in_touched = in_touched | F.col("race_year").isNull()
-        seasons = stored.where(in_touched).select(*self.columns("race_results"))
-        def write(table: str, build) -> None:
-            overwrite_partitions(build(seasons).select(*self.columns(table)), self.path(table), "race_year")
-
-        # the two standings read the same seasons and write different tables: run together
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            list(pool.map(lambda job: write(*job), [("driver_standings", marts.driver_standings),
-                                                    ("constructor_standings", marts.constructor_standings)]))
-
-    def build_calculated_results(self, file_date: str, cutoff: int = 10) -> None:
-        """Selective upsert of the delivery's top-ten finishes into the scored table."""
+        gained, lost = F.struct("race_year", F.lit(True).alias("gained")), F.struct(
+            F.col(f"{REPLACED}.race_year"), F.lit(False).alias("gained"))
+        seasons = written.select(F.inline(F.when(F.col(REPLACED).isNull(), F.array(gained))
+                                          .otherwise(F.array(gained, lost))))
+        return dict(map(tuple, seasons.groupBy("race_year").agg(F.max("gained")).collect()))
+
+    def build_standings(self, table: str, file_date: str, touched: dict[int | None, bool] | None = None) -> None:
+        """Recompute standings for the seasons the delivery touched, replacing them.
+
+        A season left without results has no standings.
+        """
+        touched = self.touched_seasons(file_date) if touched is None else touched
+        if not touched:
+            return
+        results = self.read("race_results").where(in_seasons(touched))
+        left = {season for season, gained in touched.items() if not gained}
+        if left:
+            left -= {r[0] for r in results.where(in_seasons(left)).select("race_year").distinct().collect()}
+        build = marts.driver_standings if table == "driver_standings" else marts.constructor_standings
+        overwrite_partitions(build(results).select(*self.columns(table)), self.path(table), "race_year", emptied=left)
+
+    def build_calculated_results(self, file_date: str, cutoff: int = 10) -> int:
+        """Selective upsert of the delivery's top-ten finishes into the scored table.
+
+        Returns the number of rows added or updated.
+        """
         results = self.delivered_rows("results", file_date)
         rows = marts.scored_rows(results, self.read("races"), self.read("drivers"),
                                  self.read("constructors"), cutoff).drop("file_date")
@@ -216,10 +279,48 @@ class Lake:
             "created_date": self.clock, "updated_date": F.lit(None).cast("timestamp")})
             .select(*marts.CALCULATED_COLUMNS)))
         keys = ["driver_id", "race_id"]
-        check_keys(source, keys, f"scored results {file_date}")
-        merge_into(self.spark, self.path("calculated_race_results"), source, keys,
-                   update_selected(keys, ["position", "points", "calculated_points"], self.clock),
-                   self.staging("calculated_race_results"), RACE_BUCKET)
+        written = check_keys(source, keys, f"scored results {file_date}")
+        if written:
+            merge_into(self.spark, self.path("calculated_race_results"), source, keys,
+                       update_selected(keys, ["position", "points", "calculated_points"], self.clock),
+                       self.staging("calculated_race_results"), RACE_BUCKET)
+        return written
+
+    def build_mart(self, table: str, file_date: str, touched: dict[int | None, bool] | None = None) -> int:
+        """Refresh one mart from the delivery. Returns the rows written, 0 for standings.
+
+        Standings read race_results, so they come after it; ``touched`` gives the seasons where they are
+        known. Without all four dimension tables no result finds its match and nothing is done.
+        """
+        written = 0
+        if all(self.exists(t) for t in ("results", "races", "circuits", "drivers", "constructors")):
+            if table == "race_results":
+                written = self.build_race_results(file_date)
+            elif table == "calculated_race_results":
+                written = self.build_calculated_results(file_date)
+            else:
+                self.build_standings(table, file_date, touched)
+        self.mark_loaded(table, file_date)
+        return written
+
+    def refresh_mart(self, table: str, file_date: str) -> tuple[int, int, int, int]:
+        """Refresh one mart from the delivery; its rows before, replaced, written and after.
+
+        For standings every row of a touched season counts, as replaced and as written.
+        """
+        touched = self.touched_seasons(file_date) if table in STANDINGS else None
+
+        def rows(part: Column | None = None) -> int:
+            if not self.exists(table):
+                return 0
+            return (self.read(table) if part is None else self.read(table).where(part)).count()
+
+        before = rows()
+        written = self.build_mart(table, file_date, touched)
+        if touched:
+            written = rows(in_seasons(touched))
+        after = rows()
+        return before, before + written - after, written, after
 
     # -- whole deliveries -------------------------------------------------------------------
     def apply_delivery(self, source: DeliverySource, file_date: str) -> dict[str, bool]:
@@ -231,30 +332,54 @@ class Lake:
         with self.exclusive():
             return self._apply(source, file_date)
 
-    def _apply(self, source: DeliverySource, file_date: str) -> dict[str, bool]:
-        loaded = self.ingest_all(source, file_date)
-        if loaded["results"] and all(self.exists(t) for t in ("races", "circuits", "drivers",
-                                                                "constructors")):
-            self.build_race_results(file_date)
-            # standings wait for race_results; the scored results read only the processed
-            # layer, so both run as concurrent jobs
-            with ThreadPoolExecutor(max_workers=2) as pool:
-                jobs = [pool.submit(self.build_standings, file_date),
-                        pool.submit(self.build_calculated_results, file_date)]
-                for job in jobs:
-                    job.result()
+    def _apply(self, source: DeliverySource, file_date: str, tables: list[str] | None = None) -> dict[str, bool]:
+        """Load the delivery into ``tables``, by default all: feeds first, then the marts."""
+        tables = ALL_TABLES if tables is None else tables
+        loaded = self.ingest_all(source, file_date, [t for t in tables if t in FEEDS])
+        if "race_results" in tables:
+            self.build_mart("race_results", file_date)
+        # Standings wait for race_results. The scored results read only the processed layer,
+        # and all three write different tables, so they run as concurrent jobs.
+        rest = [t for t in tables if t in MART_TABLES and t != "race_results"]
+        touched = self.touched_seasons(file_date) if set(rest) & set(STANDINGS) else None
+        with ThreadPoolExecutor(max_workers=len(MART_TABLES)) as pool:
+            list(pool.map(lambda t: self.build_mart(t, file_date, touched), rest))
         return loaded
 
-    def ingest_all(self, source: DeliverySource, file_date: str) -> dict[str, bool]:
-        """The eight feed ingestions of a delivery, run as concurrent Spark jobs.
+    def load_table(self, table: str, source: DeliverySource, file_date: str) -> None:
+        """Bring a single table up to the delivery. Marts read the tables before them in loading order."""
+        if table in FEEDS:
+            self.ingest(FEEDS[table], source(table, file_date), file_date)
+        else:
+            self.build_mart(table, file_date)
+
+    def resume(self, source: DeliverySource, file_dates: list[str]) -> dict[str, list[str]]:
+        """Finish a load that stopped part-way, and load the deliveries after it.
+
+        ``file_dates`` are all deliveries. They are loaded in date order, so those before a complete one
+        are complete too; of the others only what their markers lack is loaded. Returns the
+        tables loaded per delivery.
+        """
+        done: dict[str, list[str]] = {}
+        with self.exclusive():
+            for file_date in sorted(file_dates, reverse=True):
+                if not (lacking := self.lacking(file_date)):
+                    break
+                done[file_date] = lacking
+            done = dict(sorted(done.items()))
+            for file_date, tables in done.items():
+                self._apply(source, file_date, tables)
+        return done
+
+    def ingest_all(self, source: DeliverySource, file_date: str, feeds: list[str] | None = None) -> dict[str, bool]:
+        """The feed ingestions of a delivery, by default all eight, run as concurrent Spark jobs.
 
         The feeds do not depend on each other, so small feeds do not wait for large ones
         and the cluster is kept busy; each ingestion writes only its own table.
         """
+        names = list(FEEDS) if feeds is None else feeds
         with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
-            futures = {name: pool.submit(self.ingest, feed, source(name, file_date), file_date)
-                       for name, feed in FEEDS.items()}
-            return {name: f.result() for name, f in futures.items()}
+            return dict(zip(names, pool.map(lambda n: self.ingest(FEEDS[n], source(n, file_date), file_date), names)))
 
     def row_counts(self, tables: list[str]) -> DataFrame:
         """One row per table with its current row count (counted by Spark, not the driver)."""
@@ -285,12 +410,16 @@ class Lake:
             part = self.partition_col(t)
             if part == RACE_BUCKET:
                 df = self.with_bucket(df)
+            if t == "race_results":
+                df = df.withColumn(REPLACED, F.lit(None).cast(SEASON))
             replace_table(df, self.path(t), part)
+            if layer.upto:
+                self.mark_loaded(t, layer.upto)
 
         # Tables are independent of each other except the standings, which read the
         # stored race_results; each group is written as concurrent Spark jobs.
-        first = [t for t in tables if t not in ("driver_standings", "constructor_standings")]
-        then = [t for t in tables if t in ("driver_standings", "constructor_standings")]
+        first = [t for t in tables if t not in STANDINGS]
+        then = [t for t in tables if t in STANDINGS]
         if then and "race_results" not in tables:
             raise ValueError("standings are written from race_results: include it")
         for group in (first, then):
@@ -332,4 +461,5 @@ def rebuild(spark: SparkSession, raw: RawTables, lake_root: str, upto: str) -> L
         out_of_top, ["driver_id", "race_id"], "left_anti")
     replace_table(lake.with_bucket(scored.select(*lake.columns("calculated_race_results"))),
                   lake.path("calculated_race_results"), RACE_BUCKET)
+    lake.mark_loaded("calculated_race_results", upto)
     return lake

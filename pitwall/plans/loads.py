@@ -9,14 +9,16 @@ every delivery one by one instead; both end in the same tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.plans import sql_common
-from pitwall.plans.lake import ALL_TABLES, Lake, delivery_dates, previous_delivery, rebuild
+from pitwall.plans.lake import ALL_TABLES, MART_TABLES, Lake, delivery_dates, previous_delivery, rebuild
 from pitwall.plans.processed import FIRST_DELIVERY, ProcessedLayer
 from pitwall.session import new_run_folder
-from pitwall.sources.feeds import FEEDS
+from pitwall.sources.feeds import FEEDS, SNAPSHOT_FEEDS
 from pitwall.sources.readers import RawTables
 
 
@@ -119,6 +121,48 @@ def rebuild_from_batches(spark: SparkSession, root: str, file_date: str | None =
     return lake.read("results")
 
 
+def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the results deliveries one by one to a new lake; per delivery and mart, the rows
+    before, replaced, written and after its refresh.
+
+    Only the feeds that the marts need are ingested. The report has a row per delivery and mart.
+    """
+    raw, lake = RawTables(spark, root), new_lake(spark, "refresh-marts")
+    feeds = [f.name for f in SNAPSHOT_FEEDS] + ["results"]
+    rows = []
+    for file_date in delivery_dates(raw, feeds=["results"]):
+        with lake.exclusive():
+            lake.ingest_all(raw.delivery, file_date, feeds)
+            rows += [(file_date, mart, *lake.refresh_mart(mart, file_date)) for mart in MART_TABLES]
+    return spark.createDataFrame(rows, "file_date string, mart string, rows_before long, rows_replaced long, "
+                                       "rows_written long, rows_after long")
+
+
+def resume_stopped_load(spark: SparkSession, root: str, file_date: str = "2021-04-11",
+                        stopped_after: str = "race_results") -> DataFrame:
+    """Rehearse a recovery: a load of ``file_date`` stops once ``stopped_after`` is written, and a
+    new job, which knows only what is stored, completes it and loads the later deliveries.
+
+    Per table: whether the stop kept the delivery from it, its rows at the end and the sum of its points.
+    """
+    lake, raw = lake_after(spark, root, file_date, ALL_TABLES, "stopped-load")
+    for table in ALL_TABLES[:ALL_TABLES.index(stopped_after) + 1]:
+        lake.load_table(table, raw.delivery, file_date)
+
+    restarted = Lake(spark, lake.root)
+    dates = delivery_dates(raw)
+    lacked = restarted.lacking(file_date) if file_date in dates else []
+    restarted.resume(raw.delivery, dates)
+    counts = []
+    for table in ALL_TABLES:
+        rows = restarted.read(table)
+        points = next((c for c in ("points", "total_points") if c in rows.columns), None)
+        total = F.sum(F.col(points).cast("double")) if points else F.lit(None).cast("double")
+        counts.append(rows.agg(F.count(F.lit(1)).alias("row_count"), total.alias("points")).select(
+            F.lit(table).alias("table_name"), F.lit(table in lacked).alias("lacked_delivery"), "row_count", "points"))
+    return reduce(DataFrame.unionByName, counts)
+
+
 # The processed results table after the last delivery, stated in SQL (DuckDB).
 PROCESSED_RESULTS_SQL = "WITH " + sql_common.RESULTS_CTE + """
 SELECT result_id, race_id, driver_id, constructor_id, number, grid, position, position_text, position_order,

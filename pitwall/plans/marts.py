@@ -20,11 +20,21 @@ from pitwall.plans import sql_common
 from pitwall.plans.processed import ProcessedLayer
 from pitwall.sources.readers import RawTables
 
-RACE_RESULTS_COLUMNS = ["race_id", "race_year", "race_name", "race_date", "circuit_location",
-                        "driver_name", "driver_number", "driver_nationality", "team", "grid",
-                        "fastest_lap", "race_time", "points", "position", "file_date", "created_date"]
-CALCULATED_COLUMNS = ["race_year", "team_name", "driver_id", "driver_name", "race_id", "position",
-                      "points", "calculated_points", "created_date", "updated_date"]
+#: Declared columns of the marts. A load casts what it writes to these types.
+MART_SCHEMAS = {
+    "race_results": "race_id bigint, race_year int, race_name string, race_date timestamp, circuit_location string, "
+                    "driver_name string, driver_number int, driver_nationality string, team string, grid int, "
+                    "fastest_lap int, race_time string, points float, position int, file_date string, "
+                    "created_date timestamp",
+    "driver_standings": "race_year int, driver_name string, driver_nationality string, total_points double, "
+                        "wins bigint, rank int",
+    "constructor_standings": "race_year int, team string, total_points double, wins bigint, rank int",
+    "calculated_race_results": "race_year int, team_name string, driver_id bigint, driver_name string, race_id bigint, "
+                               "position int, points int, calculated_points int, created_date timestamp, "
+                               "updated_date timestamp",
+}
+MART_COLUMNS = {name: [field.split()[0] for field in ddl.split(", ")] for name, ddl in MART_SCHEMAS.items()}
+RACE_RESULTS_COLUMNS, CALCULATED_COLUMNS = MART_COLUMNS["race_results"], MART_COLUMNS["calculated_race_results"]
 
 
 # ---------------------------------------------------------------------------------------
