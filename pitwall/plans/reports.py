@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.operators.effects import crossed_effects
 from pitwall.operators.ranking import rank_by
 from pitwall.operators.reuse import materialize
 from pitwall.plans import sql_common
@@ -73,6 +74,23 @@ def dominance_trend(scored: DataFrame, ranking: DataFrame, entity: str, rank_nam
             .orderBy(F.col("race_year").asc(), F.col("avg_points").desc()))
 
 
+def car_adjusted_ratings(scored: DataFrame, penalty: float = 10.0) -> DataFrame:
+    """Drivers by the score expected of them in an average car.
+
+    A score is split into the driver's share and that of the car, which is a team in one season.
+    Both are held back by ``penalty`` imagined average results, so that few results say little.
+    """
+    rows = materialize(scored.select("driver_id", "driver_name", "race_id", "calculated_points",
+                                     F.to_json(F.struct("race_year", "team_name")).alias("car")))
+    mean, effects = crossed_effects(rows, F.col("driver_id"), F.col("car"), F.col("calculated_points").cast("double"),
+                                    penalty, tolerance=5e-5)
+    drivers = rows.groupBy("driver_id").agg(F.max_by("driver_name", "race_id").alias("driver_name"),
+                                            F.count("*").alias("races"), F.avg("calculated_points").alias("mean_score"))
+    shares = effects.where("side = 'left'").select(F.col("level").cast("long").alias("driver_id"), "effect")
+    return drivers.join(shares, "driver_id").select("driver_id", "driver_name", "races", "mean_score",
+                                                    (F.col("effect") + mean).alias("adjusted_score"))
+
+
 # ---------------------------------------------------------------------------------------
 # Entry points over a folder of raw feed tables
 # ---------------------------------------------------------------------------------------
@@ -85,6 +103,10 @@ def calculated_race_results_report(spark, root: str) -> DataFrame:
     return _scored(spark, root)
 
 
+def car_adjusted_driver_ratings(spark, root: str) -> DataFrame:
+    return car_adjusted_ratings(_scored(spark, root))
+
+
 def dominant_drivers(spark, root: str) -> DataFrame:
     return dominance(_scored(spark, root), "driver_name", DEFAULT_YEARS, 50)
 

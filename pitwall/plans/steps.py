@@ -85,7 +85,7 @@ def races_partition_last(spark, root) -> DataFrame:
 def results_of_delivery(spark, root, file_date: str | None = None) -> DataFrame:
     """Equality filter: the results one delivery brought (pushed to the Parquet scan)."""
     raw = RawTables(spark, root)
-    return raw.delivery("results", file_date or raw.last_delivery())
+    return raw.delivery("results", file_date or raw.last_delivery("results"))
 
 
 def scored_results_in_range(spark, root, first: int = 2011, last: int = 2020) -> DataFrame:
@@ -135,7 +135,7 @@ def leading_drivers_rows(spark, root) -> DataFrame:
 
 def seasons_touched_rows(spark, root, file_date: str | None = None) -> DataFrame:
     """Every race_results row of the seasons the given delivery touched (semi join)."""
-    file_date = file_date or RawTables(spark, root).last_delivery()
+    file_date = file_date or RawTables(spark, root).last_delivery("results")
     race_results = marts.race_results_report(spark, root, file_date)
     touched = race_results.where(F.col("file_date") == F.lit(file_date)).select("race_year").distinct()
     return race_results.join(touched, "race_year", "left_semi").select(*race_results.columns)

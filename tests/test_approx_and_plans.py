@@ -4,7 +4,9 @@ import math
 
 import pytest
 
-from pitwall.plans import analytics, marts, reports
+from pitwall.plans import analytics, marts, pace, reports
+from pitwall.plans.processed import ProcessedLayer
+from pitwall.sources.readers import RawTables
 
 
 def test_lap_time_percentiles_within_rank_error(spark, sf01):
@@ -48,13 +50,18 @@ def test_no_python_in_plans(spark, sf001, query):
 
 
 def test_scans_are_pruned_and_filtered(spark, sf001):
-    df = analytics.lap_time_summary_report(spark, sf001)
-    plan = _plan(df)
+    laps = ProcessedLayer(RawTables(spark, sf001), "2021-04-25").fact("lap_times", audit=False)
+    plan = _plan(analytics.lap_time_summary(laps))
     scan = [line for line in plan.splitlines() if "raw_lap_times" in line][0]
     assert "PushedFilters: [IsNotNull(file_date), LessThanOrEqual(file_date,2021-04-25)]" in scan
     assert "time:" not in scan.split("ReadSchema:")[1]            # the text lap time is never read
 
 
+def test_facts_meet_after_they_have_shrunk(spark, sf001):
+    plan = _plan(pace.driver_race_facts_report(spark, sf001))
+    assert "Union" in plan and "FullOuter" not in plan
+
+
 def test_fact_dedupe_shuffles_once(spark, sf001):
     plan = _plan(analytics._layer(spark, sf001).results(audit=False))
     assert plan.count("Exchange hashpartitioning") == 1

@@ -8,22 +8,15 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from pitwall.plans import analytics, catalog, checks, loads, marts, reports, steps
+from pitwall.plans import analytics, catalog, checks, history, loads, marts, pace, reports, steps
 from oracle import assert_same, smallest_with_rows
 
 
-def _analytics_cases():
-    for name in dir(analytics):
+def _report_cases(module):
+    for name in dir(module):
         if name.endswith("_SQL") and not name.startswith("_"):
             base = name[: -len("_SQL")].lower()
-            yield base, getattr(analytics, f"{base}_report"), getattr(analytics, name)
-
-
-def _check_cases():
-    for name in dir(checks):
-        if name.endswith("_SQL") and not name.startswith("_"):
-            base = name[: -len("_SQL")].lower()
-            yield base, getattr(checks, f"{base}_report"), getattr(checks, name)
+            yield base, getattr(module, f"{base}_report"), getattr(module, name)
 
 
 def _step_cases():
@@ -61,8 +54,10 @@ CASES = [
     ("table_from_query", catalog.season_results_table, catalog.SEASON_RESULTS_TABLE_SQL),
     ("reload_season_partitions", catalog.reload_season_partitions, catalog.RELOAD_SEASON_PARTITIONS_SQL),
     ("global_view_report", catalog.global_view_report, catalog.GLOBAL_VIEW_REPORT_SQL),
-    *_analytics_cases(),
-    *_check_cases(),
+    ("driver_standings_history", history.driver_standings_history, history.DRIVER_STANDINGS_HISTORY_SQL),
+    *_report_cases(analytics),
+    *_report_cases(checks),
+    *_report_cases(pace),
     *_step_cases(),
     ("scored_results_after_load", loads.scored_results_after_load, marts.CALCULATED_RACE_RESULTS_SQL),
 ]
@@ -108,7 +103,9 @@ def test_matches_reference_sql(spark, data_dir, name, query, sql):
 
 @pytest.mark.parametrize("name,query,sql", [c for c in CASES if c[0] in
                                             ("race_results", "driver_standings", "stint_lengths",
-                                             "orphan_results", "gap_to_leader_by_lap")],
+                                             "orphan_results", "gap_to_leader_by_lap", "driver_standings_history",
+                                             "circuit_lap_records", "lap_time_outliers", "driver_race_facts",
+                                             "overtakes")],
                          ids=lambda c: c if isinstance(c, str) else "")
 def test_matches_reference_sql_on_odd_rows(spark, data_dir, name, query, sql):
     odd = f"{data_dir}/odd"
