@@ -80,22 +80,20 @@ def check_keys(source: DataFrame, keys: Sequence[str], what: str = "upsert sourc
 def merge_into(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str],
                merge_fn: Callable[[DataFrame, DataFrame], DataFrame], staging: str,
                partition_col: str | None = None, schema: StructType | None = None,
-               first_load: Callable[[DataFrame], DataFrame] | None = None,
-               read: Callable[[], DataFrame] | None = None) -> DataFrame | None:
+               first_load: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
     """Merge ``source`` into the table at ``path`` with ``merge_fn(target_part, source)``.
 
     Only the partitions holding source rows are read and rewritten. ``first_load``
-    shapes the source when the table does not exist yet (it is created). ``read`` gives the
-    stored table, where plain reading is not enough. Returns the partition values written, one
-    per row (None when unpartitioned).
+    shapes the source when the table does not exist yet (it is created). Returns the
+    partition values written, one per row (None when unpartitioned).
     """
     cols = schema.fieldNames() if schema is not None else source.columns
     touched = source.select(partition_col).distinct() if partition_col else None
     if not table_exists(spark, path):
         first = first_load(source) if first_load else source
-        _write(first.select(*cols), path, partition_col, "errorifexists")
+        _write(first.select(*cols), path, partition_col, "append")      # a table without rows may have a folder
         return touched
-    target = read() if read else read_table(spark, path, schema)
+    target = read_table(spark, path, schema)
     if partition_col:
         target = target.join(touched, partition_col, "left_semi")       # Spark prunes the partitions
     merged = merge_fn(target, source).select(*cols)

@@ -29,10 +29,9 @@ from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from pitwall.operators.dedupe import first_per_key
 from pitwall.operators.merge import (
@@ -45,7 +44,6 @@ from pitwall.operators.merge import (
     remove_own_folder,
     replace_matching,
     replace_table,
-    table_exists,
     update_selected,
 )
 from pitwall.operators.reuse import materialize
@@ -80,6 +78,7 @@ class Lake:
         self.width = race_bucket_width
         self.data_source = data_source
         self.clock = clock if clock is not None else F.current_timestamp()
+        self._declared: dict[str, StructType] = {}
         self.written: dict[str, DataFrame] = {}    # race buckets each table's last upsert wrote
 
     # -- storage -----------------------------------------------------------------------
@@ -93,7 +92,7 @@ class Lake:
         return new_run_folder(self.spark, f"staging-{table}")
 
     def exists(self, table: str) -> bool:
-        return table_exists(self.spark, self.path(table))
+        return path_exists(self.spark, self.path(table))
 
     def partition_col(self, table: str) -> str | None:
         if table == "races":
@@ -109,16 +108,33 @@ class Lake:
 
     def declared(self, table: str) -> StructType:
         """The table's columns and types, whether it is stored yet or not."""
-        return self.empty(table).schema if table in FEEDS else StructType.fromDDL(marts.MART_SCHEMAS[table])
+        if table not in self._declared:
+            self._declared[table] = self.empty(table).schema if table in FEEDS else StructType.fromDDL(
+                marts.MART_SCHEMAS[table])
+        return self._declared[table]
+
+    def stored_schema(self, table: str) -> StructType:
+        """The declared columns and those that only serve the table's layout and its loads."""
+        fields = list(self.declared(table).fields)
+        if table == "race_results":
+            fields.append(StructField(REPLACED, SEASON))
+        if self.partition_col(table) == RACE_BUCKET:
+            fields.append(StructField(RACE_BUCKET, LongType()))
+        return StructType(fields)
+
+    def stored(self, table: str) -> DataFrame:
+        """A table with its layout columns; no rows if none was ever stored.
+
+        Reading with the declared types spares a look into the files, and gives columns that older
+        files lack as NULL.
+        """
+        schema = self.stored_schema(table)
+        return (read_table(self.spark, self.path(table), schema) if self.exists(table)
+                else self.spark.createDataFrame([], schema))
 
     def read(self, table: str) -> DataFrame:
-        """A table with its declared columns (layout columns dropped); no rows if none was ever stored."""
-        try:
-            return read_table(self.spark, self.path(table)).select(*self.columns(table))
-        except AnalysisException:
-            if self.exists(table):
-                raise
-            return self.spark.createDataFrame([], self.declared(table))
+        """A table with its declared columns (layout columns dropped)."""
+        return self.stored(table).select(*self.columns(table))
 
     def empty(self, table: str) -> DataFrame:
         """No rows of a feed's table, with its columns and types."""
@@ -129,14 +145,6 @@ class Lake:
     def with_bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn(RACE_BUCKET, F.floor(F.col("race_id") / F.lit(self.width)).cast("long"))
 
-    def stored_race_results(self) -> DataFrame:
-        """race_results with its layout columns; tables written without ``replaced`` have it as NULL."""
-        stored = read_table(self.spark, self.path("race_results"))
-        if REPLACED not in stored.columns:
-            stored = read_table(self.spark, self.path("race_results"),
-                                StructType([*stored.schema.fields, StructField(REPLACED, SEASON)]))
-        return stored
-
     # -- which deliveries a table has taken in --------------------------------------------
     def _marker(self, table: str, file_date: str) -> str:
         return f"{self.root}/_loads/{file_date}/{table}"
@@ -175,11 +183,11 @@ class Lake:
         out = materialize(self.with_bucket(out.select(*self.columns(feed.name))))
         check_keys(out, feed.keys, f"{feed.name} delivery {file_date}")
         self.written[feed.name] = merge_into(self.spark, path, out, feed.keys, replace_matching(feed.keys),
-                                             self.staging(feed.name), RACE_BUCKET)
+                                             self.staging(feed.name), RACE_BUCKET, self.stored_schema(feed.name))
 
     def delivered_rows(self, table: str, file_date: str) -> DataFrame:
         """Rows a delivery wrote into a fact table, reading only the buckets it touched."""
-        rows = read_table(self.spark, self.path(table)).where(F.col("file_date") == F.lit(file_date))
+        rows = self.stored(table).where(F.col("file_date") == F.lit(file_date))
         if table in self.written:
             rows = rows.join(self.written[table], RACE_BUCKET, "left_semi")       # prunes partitions
         return rows.select(*self.columns(table))
@@ -232,7 +240,7 @@ class Lake:
         if written:
             self.written["race_results"] = merge_into(
                 self.spark, self.path("race_results"), source.withColumn(REPLACED, F.lit(None).cast(SEASON)), keys, merge,
-                self.staging("race_results"), RACE_BUCKET, read=self.stored_race_results)
+                self.staging("race_results"), RACE_BUCKET, self.stored_schema("race_results"))
         return written
 
     def touched_seasons(self, file_date: str) -> dict[int | None, bool]:
@@ -243,7 +251,7 @@ class Lake:
         """
         if not self.exists("race_results"):
             return {}
-        written = self.stored_race_results().where(F.col("file_date") == F.lit(file_date))
+        written = self.stored("race_results").where(F.col("file_date") == F.lit(file_date))
         if "race_results" in self.written:
             written = written.join(self.written["race_results"], RACE_BUCKET, "left_semi")
         gained, lost = F.struct("race_year", F.lit(True).alias("gained")), F.struct(
@@ -283,7 +291,7 @@ class Lake:
         if written:
             merge_into(self.spark, self.path("calculated_race_results"), source, keys,
                        update_selected(keys, ["position", "points", "calculated_points"], self.clock),
-                       self.staging("calculated_race_results"), RACE_BUCKET)
+                       self.staging("calculated_race_results"), RACE_BUCKET, self.stored_schema("calculated_race_results"))
         return written
 
     def build_mart(self, table: str, file_date: str, touched: dict[int | None, bool] | None = None) -> int:
@@ -308,18 +316,15 @@ class Lake:
 
         For standings every row of a touched season counts, as replaced and as written.
         """
-        touched = self.touched_seasons(file_date) if table in STANDINGS else None
-
-        def rows(part: Column | None = None) -> int:
-            if not self.exists(table):
-                return 0
-            return (self.read(table) if part is None else self.read(table).where(part)).count()
-
-        before = rows()
-        written = self.build_mart(table, file_date, touched)
-        if touched:
-            written = rows(in_seasons(touched))
-        after = rows()
+        touched = self.touched_seasons(file_date) if table in STANDINGS else {}
+
+        def rows() -> tuple[int, int]:
+            return tuple(self.read(table).agg(F.count("*"), F.count_if(in_seasons(touched)) if touched else F.lit(0)).first())
+
+        before, _ = rows()
+        written = self.build_mart(table, file_date, touched or None)
+        after, in_touched = rows()
+        written = written or in_touched
         return before, before + written - after, written, after
 
     # -- whole deliveries -------------------------------------------------------------------

@@ -9,6 +9,7 @@ every delivery one by one instead; both end in the same tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,9 +132,11 @@ def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
     feeds = [f.name for f in SNAPSHOT_FEEDS] + ["results"]
     rows = []
     for file_date in delivery_dates(raw, feeds=["results"]):
-        with lake.exclusive():
+        with lake.exclusive(), ThreadPoolExecutor(max_workers=len(MART_TABLES)) as pool:
             lake.ingest_all(raw.delivery, file_date, feeds)
-            rows += [(file_date, mart, *lake.refresh_mart(mart, file_date)) for mart in MART_TABLES]
+            first, *rest = MART_TABLES                     # standings wait for race_results
+            counts = [lake.refresh_mart(first, file_date), *pool.map(lambda m: lake.refresh_mart(m, file_date), rest)]
+            rows += [(file_date, mart, *counted) for mart, counted in zip(MART_TABLES, counts)]
     return spark.createDataFrame(rows, "file_date string, mart string, rows_before long, rows_replaced long, "
                                        "rows_written long, rows_after long")
 
