@@ -43,11 +43,18 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def words(data: np.ndarray, stems: tuple[int, ...] = ()) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Where each word of ``data`` begins, its 64-bit hash, and that of its first n bytes for n in ``stems``."""
+def words(data: np.ndarray, starts: np.ndarray, stems: tuple[int, ...] = ()) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Where each word of ``data`` begins, its 64-bit hash, and that of its first n bytes for n in ``stems``.
+
+    ``starts`` says where texts begin: no word goes on from one text to the next.
+    """
     inside = _IN_WORD[data]
-    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-    begin, end = edges[::2], edges[1::2]
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= ~inside[:-1]
+    last[:-1] &= ~inside[1:]
+    cuts = starts[(starts > 0) & (starts < len(data))]
+    first[cuts], last[cuts - 1] = inside[cuts], inside[cuts - 1]
+    begin, end = np.flatnonzero(first), np.flatnonzero(last) + 1
     if not len(begin):
         return begin, [np.zeros(0, np.uint64)] * (1 + len(stems))
     places = np.flatnonzero(inside)

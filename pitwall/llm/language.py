@@ -4,6 +4,9 @@ Features are the relative frequencies of byte pairs and triples. One linear supp
 machine per family tells it from the others; within a family every two languages have a
 machine of their own, and the language that wins most of its duels is predicted. Prediction
 is one weighted sum over a text, without a shuffle.
+
+Machines only choose between the languages they learned. Whether a text is in any of them is
+told by the share of its n-grams that documents of the predicted language hold.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ FAMILIES = {
     "turkic": ("az", "kk", "tr", "uz"),
 }
 UNKNOWN = "und"
+#: How much less of a text's triples its language may hold than of that language's usual documents.
+LEEWAY = 0.3
 
 _BUCKETS = 1 << 16
 _NONE = 2 * _BUCKETS                                   # weight 0: an n-gram that would leave its text
@@ -49,12 +54,15 @@ def _gram_ids(data: np.ndarray, at: int, end: int, starts: np.ndarray) -> np.nda
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Columns of ``weights``: one per family, then one per duel."""
+    """Columns of ``weights``: one per family, one per duel, then one per language in the order of
+    ``families``, which marks the n-grams that the language holds. ``least``: the share of a text's
+    n-grams that each language must hold."""
 
     families: list[list[str]]
     duels: list[tuple[str, str]]
     weights: np.ndarray
     biases: np.ndarray
+    least: dict[str, float]
 
     def margins(self, texts: pa.Array) -> np.ndarray:
         data, starts = text_bytes(texts)
@@ -68,15 +76,18 @@ class LanguageModel:
             sums[own] += np.add.reduceat(worth, np.maximum(starts[own], at) - at, axis=0)
         return sums * _SCALE / np.maximum(np.diff(starts), 1)[:, None] + self.biases
 
-    def predict(self, texts: pa.Array) -> tuple[list[str], list[float]]:
-        """The language and a score of 0 to 1: how clear the least clear decision was."""
+    def predict(self, texts: pa.Array) -> tuple[list[str], list[float], list[bool]]:
+        """The language; a score of 0 to 1, how clear the least clear decision was; whether the text
+        is in that language at all. A short text may hold more unknown n-grams than a long one."""
         if not self.families:
-            return [UNKNOWN] * len(texts), [0.0] * len(texts)
-        languages, scores = [], []
+            return [UNKNOWN] * len(texts), [0.0] * len(texts), [False] * len(texts)
+        languages, scores, known = [], [], []
+        order = {lang: i - len(self.least) for i, lang in enumerate(self.least)}
         for text, row in zip(texts, self.margins(texts)):
             if not any(map(str.isalpha, text.as_py() or "")):
                 languages.append(UNKNOWN)
                 scores.append(0.0)
+                known.append(False)
                 continue
             best = int(row[:len(self.families)].argmax())
             family, margin = self.families[best], float(row[best])
@@ -91,7 +102,8 @@ class LanguageModel:
             margin = min(margin, close.get(language, np.inf)) if len(self.families) > 1 else close.get(language, 9.0)
             languages.append(language)
             scores.append(float(1 / (1 + np.exp(-np.clip(2 * margin, -30, 30)))))
-        return languages, scores
+            known.append(bool(row[order[language]] / _SCALE + len(text.as_py()) ** -0.5 >= self.least[language]))
+        return languages, scores, known
 
 
 def _svm(rows: list[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, cost: float, passes: int) -> tuple[np.ndarray, float]:
@@ -135,7 +147,7 @@ def fit_languages(docs: DataFrame, per_language: int = 500, cost: float = 10.0,
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     counts = {r[lang_col]: r["count"] for r in known.groupBy(lang_col).count().collect()}   # a row per language
     if not counts:
-        return LanguageModel([], [], np.zeros((_NONE + 1, 0), np.float32), np.zeros(0))
+        return LanguageModel([], [], np.zeros((_NONE + 1, 0), np.float32), np.zeros(0), {})
     shares = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))))
     profile = F.arrow_udf("struct<ids:array<int>,shares:array<float>>")(_profiles)
     sample = known.where(sampled(F.col(id_col), shares[F.col(lang_col)])).select(
@@ -153,20 +165,41 @@ def fit_languages(docs: DataFrame, per_language: int = 500, cost: float = 10.0,
     for a, b in duels:
         own = np.flatnonzero((langs == a) | (langs == b))
         machines.append(_svm([rows[i] for i in own], np.where(langs[own] == a, 1, -1), cost, passes))
+    least = {}
+    for language in (lang for family in families for lang in family):
+        held, limit = _vocabulary(rows, langs == language)
+        machines.append((held, 0.0))
+        least[language] = limit
     return LanguageModel(families, duels, np.stack([w for w, _ in machines], axis=1).astype(np.float32),
-                         np.array([b for _, b in machines]))
+                         np.array([b for _, b in machines]), least)
+
+
+def _vocabulary(rows: list[tuple[np.ndarray, np.ndarray]], own: np.ndarray) -> tuple[np.ndarray, float]:
+    """Marks the triples that documents of a language hold, and gives the share that a text must have of them.
+
+    A triple counts from its second document on, as a document would know its own ones. The limit lies
+    as far below the language's own documents as chance and foreign words in them may lead.
+    """
+    seen = np.zeros(_NONE + 1)
+    for i in np.flatnonzero(own):
+        seen[rows[i][0]] += 1
+    held = (seen >= min(2, own.sum())).astype(float)
+    held[:_BUCKETS] = 0                                    # pairs are known to too many languages
+    shares = np.array([held[rows[i][0]] @ rows[i][1] / _SCALE for i in np.flatnonzero(own)])
+    return held, float(np.median(shares)) - LEEWAY if len(shares) else 0.0
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text",
                       out_col: str = "language") -> DataFrame:
-    """``docs`` with ``out_col``: struct of lang (``und``, score 0, if the text has no letter) and score."""
+    """``docs`` with ``out_col``: struct of lang (``und``, score 0, if the text has no letter), score, and
+    known: whether the text is in that language, and not in one that was never learned."""
     shared = docs.sparkSession.sparkContext.broadcast(model)       # some MB, whatever the input's size
 
-    @F.arrow_udf("struct<lang:string,score:double>")
+    @F.arrow_udf("struct<lang:string,score:double,known:boolean>")
     def identify(texts: pa.Array) -> pa.Array:
-        languages, scores = shared.value.predict(texts)
-        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
-                                          ["lang", "score"])
+        languages, scores, known = shared.value.predict(texts)
+        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64()),
+                                           pa.array(known, pa.bool_())], ["lang", "score", "known"])
 
     return docs.withColumn(out_col, identify(F.col(text_col)))
 

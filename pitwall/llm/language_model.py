@@ -33,7 +33,7 @@ def _word_buckets(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
     data, starts = text_bytes(texts)
     for first, end in slices(starts):
         part = data[starts[first]:starts[end]]
-        begin, (hashes,) = words(part)
+        begin, (hashes,) = words(part, starts[first:end + 1] - starts[first])
         stops = np.append(begin[1:], len(part)) - 1
         # The byte before the next word is a space or mark; endings are read before the last such byte.
         last = part[np.maximum(stops - 1, 0)].astype(np.int64) * 31 + part[np.maximum(stops - 2, 0)] if len(begin) else stops

@@ -5,8 +5,9 @@ before. A sketch takes, under each of several hash functions, the few smallest l
 shingles and keeps them in text order, so texts agree where they are alike in wording and
 in order. Documents that agree share a bucket, and all documents of a bucket are compared with
 each other: a copy may be like one other document only, whichever that is. Two texts that share
-enough shingles are aligned in a band as wide as the similarity allows. Links then spread over
-connected components.
+enough pairs of words are aligned, pair by pair, in a band as wide as the similarity allows: a word
+changed costs two pairs, but five shingles, which would part short texts over a single word. Links
+then spread over connected components.
 
 Hot groups: equal texts are sketched but compared once for all; buckets with the same documents
 count as one; a large bucket is dealt into chunks that are compared two at a time, and returns
@@ -28,6 +29,8 @@ from pitwall.llm.grams import mixed, text_bytes, words
 from pitwall.llm.vectors import chunk
 from pitwall.operators.reuse import materialize
 
+#: Words in a run: for the sketches that find candidates, and for the alignment that verifies them.
+SKETCHED, ALIGNED = 5, 2
 _BLOCK = 1 << 15
 
 
@@ -94,9 +97,8 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return length / (total - length)
 
 
-def _shingles(text: pa.Scalar | str | None) -> np.ndarray:
-    data, _ = text_bytes(pa.array([text], pa.string()))
-    return labelled_shingles(words(data)[1][0])
+def _shingles(text: pa.Scalar | str | None, size: int) -> np.ndarray:
+    return labelled_shingles(words(*text_bytes(pa.array([text], pa.string())))[1][0], size)
 
 
 def _first_linked(shingles: list[np.ndarray], side: np.ndarray, least: float) -> np.ndarray:
@@ -124,9 +126,12 @@ def _first_linked(shingles: list[np.ndarray], side: np.ndarray, least: float) ->
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, keys: int = 16, keep: int = 3,
-                    chunk_rows: int = 1024, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                    chunk_rows: int = 1024, chunk_bytes: int = 16 << 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The group of every document: id, class_id (the smallest id in it) and kept (it is that one).
 
+    ``similarity`` is the share of word pairs that two texts have in common, in order. A bucket's texts are
+    compared in chunks of about ``chunk_rows`` texts or ``chunk_bytes``, whichever are fewer.
+
     Null texts, and texts without a word, are only like texts equal to them if not empty.
     Rows without an id don't appear; an id that occurs again appears once.
     """
@@ -137,18 +142,19 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, keys: int = 16, ke
     def sketch(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts:
-            shingles = _shingles(text.as_py())
+            shingles = _shingles(text.as_py(), SKETCHED)
             out.append(order_sketch(shingles, factors, keep).view(np.int64) if len(shingles) else [])
         return pa.array(out, pa.list_(pa.int64()))
 
     equal = F.when(F.length("text") > 0, F.sha2("text", 256)).otherwise(F.concat(F.lit("id "), F.col("id").cast("string")))
-    sketched = materialize(docs.select("id", equal.alias("digest"), sketch("text").alias("keys")))
-    firsts = sketched.groupBy("digest").agg(F.min(F.struct("id", "keys")).alias("first")).select("digest", "first.*")
-
-    placed = materialize(firsts.select("id", F.explode("keys").alias("key")))
-    buckets = (placed.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("members"))
-               .where("size > 1").groupBy("size", "members").agg(F.min("key").alias("key")))
-    chunks = F.ceil(F.col("size") / chunk_rows).cast("int")
+    sketched = materialize(docs.select("id", equal.alias("digest"), F.octet_length("text").alias("bytes"), sketch("text").alias("keys")))
+    firsts = sketched.groupBy("digest").agg(F.min(F.struct("id", "bytes", "keys")).alias("first")).select("digest", "first.*")
+
+    placed = materialize(firsts.select("id", "bytes", F.explode("keys").alias("key")))
+    buckets = (placed.groupBy("key").agg(F.count("*").alias("size"), F.sum("bytes").alias("total"),
+                                         F.bit_xor(F.xxhash64("id")).alias("members"))
+               .where("size > 1").groupBy("size", "total", "members").agg(F.min("key").alias("key")))
+    chunks = F.ceil(F.greatest(F.col("size") / chunk_rows, F.col("total") / chunk_bytes)).cast("int")
     dealt = materialize(
         placed.join(buckets, "key")
         .withColumn("chunk", chunk(F.col("id"), chunks))
@@ -157,7 +163,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, keys: int = 16, ke
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id", ignore_index=True)
-        shingles = [_shingles(text) for text in rows["text"]]
+        shingles = [_shingles(text, ALIGNED) for text in rows["text"]]
         usable = [i for i, s in enumerate(shingles) if len(s)]
         ids, side = rows["id"].to_numpy()[usable], rows["chunk"].to_numpy()[usable]
         if len(ids) < 2 or rows["i"].iat[0] != rows["j"].iat[0] and (side == side[0]).all():

@@ -18,12 +18,13 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from tokenizers import Tokenizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.bins import Plan, plan_bins
+from pitwall.llm.tables import written
 from pitwall.llm.vocabulary import SPLIT_PATTERN, parse_ranks, read_vocabulary
-from pitwall.operators.reuse import materialize
 
 
 @lru_cache(maxsize=2)
@@ -33,6 +34,20 @@ def _tokenizer(vocabulary: bytes) -> tiktoken.Encoding:
                              special_tokens={token["content"]: token["id"] for token in added})
 
 
+@lru_cache(maxsize=2)
+def _patient_tokenizer(vocabulary: bytes) -> Tokenizer:
+    return Tokenizer.from_buffer(vocabulary)
+
+
+def text_ids(text: str, vocabulary: bytes) -> list[int]:
+    """The ids of a text. The faster library gives up on very long runs of white space, where the
+    other one, which takes JSON vocabularies, gives the same ids."""
+    try:
+        return _tokenizer(vocabulary).encode(text, allowed_special="all")
+    except ValueError:
+        return _patient_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids
+
+
 def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2,
                   id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = False) -> DataFrame:
     """The pieces of every document: its ids and ``end_id``, cut only where longer than ``capacity``.
@@ -50,9 +65,9 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id
 
     @F.arrow_udf(f"array<struct<{ddl}>>")
     def cut(texts: pa.Array) -> pa.Array:
-        tokenizer, out = _tokenizer(content.value), []
+        out = []
         for text in texts:
-            ids = np.array([*tokenizer.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
+            ids = np.array([*text_ids(text.as_py() or "", content.value), end_id], "<u4")
             bounds = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
             out.append([(i, a, b - a, zlib.crc32(part := ids[a:b].tobytes()), part)[:len(fields)]
                         for i, (a, b) in enumerate(zip(bounds, bounds[1:]))])
@@ -87,10 +102,10 @@ class _Places:
 def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """``pieces`` with sequence_id and offset: where each lies, without gaps from offset 0.
 
-    ``pieces`` has a column length of 1 to ``capacity``. It is written to the checkpoint folder
+    ``pieces`` has a column length of 1 to ``capacity``. It is written to the shared folder
     first, as it is read twice.
     """
-    pieces = materialize(pieces)
+    pieces = written(pieces, "pieces")
     counts = np.zeros(capacity + 1, dtype=np.int64)
     for row in pieces.groupBy("length").count().collect():     # at most `capacity` rows
         counts[row["length"]] = row["count"]

@@ -44,12 +44,12 @@ BASE_RULES = (
     # A run of fewer than 24 digits can't hold a match, so the length may stand in the pattern.
     SecretRule("hex", r"[0-9a-f]{24,}", 24),
 )
-# A private key goes on to its END line, whatever stands between, but for other such lines. Without
-# one it goes on over long runs of base64 and a last short one; line ends may be written as \n.
-_KEY_TAIL = (r"([\x00-,.-\xff]|-[\x00-,.-\xff]|--[\x00-,.-\xff]|---[\x00-,.-\xff]|----[\x00-,.-\xff])*"
-             r"-----END [A-Z ]*PRIVATE KEY-----"
-             r"|([\x09\x0a\x0d\x20]|\\[nr])*((Proc-Type|DEK-Info):[\x20-\x5b\x5d-\x7e]*([\x0a\x0d]|\\[nr])+)*"
-             r"([A-Za-z0-9+/=]{20,}([\x09\x0a\x0d\x20]|\\[nr])*)*[A-Za-z0-9+/=]{20,}(([\x0a\x0d]|\\[nr])+[A-Za-z0-9+/=]+)?")
+# A private key goes on over long runs of base64 and a last short one, then over its END line. Headers may
+# come first, and line ends may be written as \n. Without an END line the last run stands on a line of its own.
+_GAP = r"([\x09\x0a\x0d\x20]|\\[nr])*"
+_KEY_START = _GAP + r"((Proc-Type|DEK-Info):[\x20-\x5b\x5d-\x7e]*([\x0a\x0d]|\\[nr])+)*" + _GAP
+_KEY_TAIL = (_KEY_START + f"([A-Za-z0-9+/=]{{20,}}{_GAP})*([A-Za-z0-9+/=]+{_GAP})?-----END [A-Z ]*PRIVATE KEY-----|"
+             + _KEY_START + f"([A-Za-z0-9+/=]{{20,}}{_GAP})*[A-Za-z0-9+/=]{{20,}}" + r"(([\x0a\x0d]|\\[nr])+[A-Za-z0-9+/=]+)?")
 #: Token formats that services publish.
 SERVICE_RULES = (
     SecretRule("github", r"gh[oprsu]_[A-Za-z0-9]+", 40),

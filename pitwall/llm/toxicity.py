@@ -24,9 +24,9 @@ _BUCKETS = 1 << 18
 _ENDS = np.isin(np.arange(256), list(b".!?\n"))
 
 
-def _evidence(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _evidence(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of each word and of its beginnings, (4, words), and where each word begins."""
-    begin, hashes = words(data, _STEMS)
+    begin, hashes = words(data, starts, _STEMS)
     return (np.stack(hashes) & np.uint64(_BUCKETS - 1)).astype(np.int64), begin
 
 
@@ -49,7 +49,7 @@ class ToxicityModel:
     def _harmless(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Log-probability that each sentence is harmless; its text; where it begins."""
         numbers, owner, cuts = _sentences(data, starts)
-        buckets, begin = _evidence(data)
+        buckets, begin = _evidence(data, starts)
         worth = self.weights[buckets].sum(axis=0)
         sums = np.bincount(numbers[begin], worth, minlength=len(cuts)) if len(begin) else np.zeros(len(cuts))
         return np.where(sums > 0, -np.logaddexp(0, sums + self.bias), 0.0), owner, cuts
@@ -105,13 +105,14 @@ def _fit(rows: list[dict], labels: np.ndarray, picked: np.ndarray, steps: int, d
     return ToxicityModel(table, float(bias), float(1 / (1 + np.exp(-leak))))
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = 20_000, strength: float = 6.5, steps: int = 200,
+def fit_toxicity(labelled: DataFrame, sample: int = 20_000, strength: float = 3.0, steps: int = 200,
                  decay: float = 0.02, id_col: str = "doc_id", text_col: str = "text",
                  label_col: str = "toxic") -> ToxicityModel:
     """Learn from documents labelled 0 or 1; others are left out.
 
     About ``sample`` documents are used, chosen by id; equal texts count once. Evidence is
-    what occurs in more toxic documents than chance allows, by ``strength`` standard deviations.
+    what occurs in more toxic documents than chance allows. The limit, in standard deviations, is the
+    root of ``strength`` times the logarithm of the number of documents: few labels can't show much more.
     The driver gets counts per bucket (a bounded number) and, from each document, where
     evidence occurs.
     """
@@ -124,18 +125,19 @@ def fit_toxicity(labelled: DataFrame, sample: int = 20_000, strength: float = 6.
         total = np.zeros((2, _BUCKETS), dtype=np.int64)
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"]):
-                data, _ = text_bytes(pa.array([text.as_py()], pa.string()))
-                total[int(label.as_py()), np.unique(_evidence(data)[0])] += 1
+                found, _ = _evidence(*text_bytes(pa.array([text.as_py()], pa.string())))
+                total[int(label.as_py()), np.unique(found)] += 1
         buckets = np.flatnonzero(total.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(total[0, buckets]), pa.array(total[1, buckets])],
                                          ["bucket", "clean", "toxic"])
 
     docs = {r["label"]: r["count"] for r in chosen.groupBy("label").count().collect()}
     base = max(docs.get(1, 0), 0.5) / max(sum(docs.values()), 1)
+    limit = np.sqrt(strength * np.log(max(sum(docs.values()), 2)))
     seen = F.col("clean") + F.col("toxic")
     picked = chosen.mapInArrow(count, "bucket long, clean long, toxic long").groupBy("bucket").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where(
-        (F.col("toxic") - seen * base) / F.sqrt(seen * base * (1 - min(base, 0.99))) >= strength).select("bucket").toArrow()
+        (F.col("toxic") - seen * base) / F.sqrt(seen * base * (1 - min(base, 0.99))) >= float(limit)).select("bucket").toArrow()
     picked = np.sort(np.array(picked["bucket"].to_pylist(), dtype=np.int64))
 
     @F.arrow_udf("struct<sentences:array<int>,features:array<int>>")
@@ -145,7 +147,7 @@ def fit_toxicity(labelled: DataFrame, sample: int = 20_000, strength: float = 6.
         out = []
         for text in texts:
             data, starts = text_bytes(pa.array([text.as_py()], pa.string()))
-            buckets, begin = _evidence(data)
+            buckets, begin = _evidence(data, starts)
             _, place = np.nonzero((found := number[buckets]) >= 0)
             out.append({"sentences": _sentences(data, starts)[0][begin[place]] if len(place) else [],
                         "features": found[found >= 0]})

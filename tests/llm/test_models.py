@@ -1,7 +1,9 @@
 """Models against held-out documents, and on rows made up here."""
 
 import random
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def test_language_of_odd_texts(spark, sf01):
 def test_without_languages_to_learn_every_text_is_unknown(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id int, text string, lang string")
     found = language.identify_language(docs, language.fit_languages(docs)).first()["language"]
-    assert tuple(found) == ("und", 0.0)
+    assert tuple(found) == ("und", 0.0, False)
 
 
 def test_toxicity_of_held_out_documents(spark, data_dir):
@@ -39,6 +41,29 @@ def test_toxicity_of_held_out_documents(spark, data_dir):
     assert (rows["predicted"][rows["toxic"] == 0] == 1).mean() < 0.02
 
 
+def test_texts_score_the_same_alone_and_in_a_batch(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    model = toxicity.fit_toxicity(toxicity.labelled_documents(docs, labels))
+    texts = [r["text"] for r in docs.join(labels.where("toxic = 1"), "doc_id").select("text").limit(30).collect()]
+    texts = [t.rstrip(" .!?\n") for t in texts] + ["idiot says so", "see it", "the end", "", "!!", None, "and on"]
+    for score in (model.scores, lambda t: language_model_of(docs).score(t)[0]):
+        assert np.allclose(score(pa.array(texts)), [score(pa.array([t], pa.string()))[0] for t in texts])
+
+
+@lru_cache
+def language_model_of(docs):
+    return language_model.fit_language_model(docs)
+
+
+def test_few_labels_are_enough_to_find_some_toxic_documents(spark, sf001):
+    labels = spark.read.parquet(f"{sf001}/labels.parquet")
+    rows = toxicity.document_toxicity(spark, sf001).join(labels, "doc_id").select("predicted", "toxic").toPandas()
+    assert (rows["predicted"][rows["toxic"] == 1] == 1).mean() > 0.4
+    assert (rows["predicted"][rows["toxic"] == 0] == 1).mean() < 0.03
+
+
 def test_toxic_sentences_are_located(spark):
     pick = random.Random(0)
     common = [f"w{i}" for i in range(200)]

@@ -50,6 +50,24 @@ def test_copies_unlike_each_other_are_linked_by_their_original(spark):
         assert len(found) == 101 and {r["class_id"] for r in found} == {0}
 
 
+def test_copies_with_scattered_changes_are_found(spark):
+    pick = random.Random(11)
+    rows, pairs = [], 0
+    for length, changed in ((30, 1), (40, 1), (60, 1), (400, 8), (400, 16)):
+        for _ in range(40):
+            text = [f"w{pick.randrange(10**6)}" for _ in range(length)]
+            copy = list(text)
+            for place in pick.sample(range(length), changed):
+                copy[place] = "edited"
+            rows += [" ".join(text), " ".join(copy)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r["id"]: r["class_id"] for r in near_duplicates.near_duplicates(docs).collect()}
+    for kind in range(5):
+        caught = sum(found[i] == found[i + 1] for i in range(kind * 80, kind * 80 + 80, 2))
+        assert caught >= 36, (kind, caught)
+    assert all(found[i] >= i - i % 2 for i in found)             # different texts stay apart
+
+
 def test_alignment_heeds_order():
     a = near_duplicates.labelled_shingles(np.arange(1, 101, dtype=np.uint64))
     turned = near_duplicates.labelled_shingles(np.roll(np.arange(1, 101, dtype=np.uint64), 50))

@@ -57,7 +57,8 @@ def test_private_keys_are_blanked_whole(spark):
              "\n".join([begin, *lines]) + "\n\n- after": "<pem>\n\n- after",
              "\n".join([begin, locked + lines[0], *lines[1:]]): "<pem>",
              "\n".join([begin, *lines, begin, *lines, end]): "<pem>\n<pem>",
-             f"a line {begin} opens a key": "a line <pem> opens a key"}
+             f"a line {begin} opens a key": "a line <pem> opens a key",
+             f"{begin} opens it. Three chapters follow, on keys. {end} ends it": f"<pem> opens it. Three chapters follow, on keys. {end} ends it"}
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     assert [r[0] for r in secrets.redact_secrets(docs).collect()] == list(texts.values())
 
@@ -98,6 +99,12 @@ def test_packing_fills_sequences_without_gaps_and_loses_nothing(spark, tokenizer
     assert rows["sequence_id"].nunique() <= 1.03 * least + 1
 
 
+def test_very_long_white_space_is_encoded(tokenizer_dir):
+    vocabulary = read_vocabulary(f"{tokenizer_dir}/byte_bpe_50k.json")
+    text = "a" + " " * 1_500_000 + "b"
+    assert packing.text_ids(text, vocabulary) == Tokenizer.from_buffer(vocabulary).encode(text, add_special_tokens=False).ids
+
+
 def test_bins_hold_exactly_the_pieces():
     counts = np.random.default_rng(1).integers(0, 1000, 129)
     counts[0] = 0
