@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, one stage after the other.
 
 Each stage takes the documents that the one before it kept and returns them with the same
-columns; the last returns the pieces of the documents and their places in sequences. The
+columns; the last returns the pieces of the documents, their token ids and places in sequences:
+the pieces of a sequence, in order of their offsets, are its ids. The
 result of every stage is a Parquet table in the folder that ``spark.checkpoint.dir`` names,
 so a later stage never repeats the work of an earlier one.
 """
@@ -13,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.language import UNKNOWN, fit_languages, identify_language
+from pitwall.llm.language import fit_languages, identify_language
 from pitwall.llm.near_duplicates import drop_near_duplicates
 from pitwall.llm.packing import cut_documents, pack_pieces
 from pitwall.llm.secrets import redact_secrets
@@ -21,10 +22,16 @@ from pitwall.llm.splits import held_out
 from pitwall.llm.toxicity import fit_toxicity, labelled_documents, score_toxicity
 from pitwall.session import new_run_folder
 
-FOREIGN_SCORE = 0.25            # under it, every learned language speaks against itself
 TOXIC_SCORE = 0.3
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't have."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts without letters or in no learned language; fills in a missing ``lang``.
 
@@ -33,15 +40,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = fit_languages(docs.where(~held_out()))
     if not model.families:
         return docs
-    found = identify_language(docs, model, out_col="_language")
-    kept = found.where((F.col("_language.lang") != UNKNOWN) & (F.col("_language.score") >= FOREIGN_SCORE))
-    return kept.withColumn("lang", F.coalesce("lang", "_language.lang")).select(*docs.columns)
+    name = _unused(docs, "found")
+    kept = identify_language(docs, model, out_col=name).where(f"{name}.known")
+    return kept.withColumn("lang", F.coalesce("lang", f"{name}.lang")).select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that score as toxic, by a model of the labelled ones."""
     model = fit_toxicity(labelled_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    return score_toxicity(docs, model, out_col="_toxicity").where(F.col("_toxicity") < TOXIC_SCORE).select(*docs.columns)
+    name = _unused(docs, "toxicity")
+    return score_toxicity(docs, model, out_col=name).where(F.col(name) < TOXIC_SCORE).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +63,10 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of all documents with their places in sequences of 1024 ids."""
-    return pack_pieces(cut_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    """Pieces of all documents, with their ids (unsigned little-endian 32-bit numbers) and their places in
+    sequences of 1024 ids. Where a text spells out the end-of-text token, it gets that token's id."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_pieces(cut_documents(docs, vocabulary, keep_ids=True))
 
 
 STAGES = [
