@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -149,6 +150,22 @@ def test_list_that_outweighs_its_paragraphs_is_not_the_article():
         assert len(lines) == 23 and lines[:2] == ["Title", "An intro, in short."] and lines[-1] == "The end, at last."
 
 
+def test_broken_attributes_and_named_sections_lose_no_text():
+    for tag in ('p title="5" tall"', "p data-x=it's", "p data-x=a\"b class='x'"):
+        assert pages.main_text(f"<article><{tag}>One, here.</p><p>Two, there.</p><p id='x'>Three.</p></article>") == "One, here.\nTwo, there.\nThree."
+    page = """<article><p>Start, of it.</p><section class="share-results"><p>Shares, that is.</p></section>
+    <p id="search-methods">Searched, well.</p><section id="related-work"><p>Others, too.</p></section>
+    <div class="comments-area"><p>I say, no.</p></div><div class="share-buttons">Send</div></article>"""
+    assert pages.main_text(page) == "Start, of it.\nShares, that is.\nSearched, well.\nOthers, too."
+
+
+def test_deep_and_broken_pages_take_time_in_proportion():
+    began = time.monotonic()
+    for part in ("<div>", "<div>a, b.", "<div class=ad>a.", '<p title="x>a', "<p a=", "<", "</div>", "<ul><li>"):
+        pages.main_text(part * 100_000)
+    assert time.monotonic() - began < 60
+
+
 def test_long_page_loses_no_block(spark):
     page = "<body><nav>Menu</nav><article>" + "".join(f"<p>Line {i}, told.</p>" for i in range(5000)) + "</article>"
     text = pages.extract_text(spark.createDataFrame([(page,)], "html string")).select(F.length("text"), "text").first()
