@@ -1,6 +1,7 @@
 """Models against held-out documents, and on rows made up here."""
 
 import random
+from dataclasses import replace
 from functools import lru_cache
 
 import numpy as np
@@ -48,7 +49,7 @@ def test_texts_score_the_same_alone_and_in_a_batch(spark, data_dir):
     model = toxicity.fit_toxicity(toxicity.labelled_documents(docs, labels))
     texts = [r["text"] for r in docs.join(labels.where("toxic = 1"), "doc_id").select("text").limit(30).collect()]
     texts = [t.rstrip(" .!?\n") for t in texts] + ["idiot says so", "see it", "the end", "", "!!", None, "and on"]
-    for score in (model.scores, lambda t: language_model_of(docs).score(t)[0]):
+    for score in (model.scores, lambda t: language_model.score_texts(t, language_model_of(docs).shared())[1]):
         assert np.allclose(score(pa.array(texts)), [score(pa.array([t], pa.string()))[0] for t in texts])
 
 
@@ -83,10 +84,37 @@ def test_toxic_sentences_are_located(spark):
 
 def test_language_model_prefers_texts_to_their_shuffled_words(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
-    model = language_model.fit_language_model(docs.where("doc_id % 5 <> 0"))
+    shared = language_model.fit_language_model(docs.where("doc_id % 5 <> 0")).shared()
     texts = [r["text"] for r in docs.where("doc_id % 50 = 0 and length(text) > 1000").select("text").collect()]
     pick = random.Random(0)
-    counts, own = model.score(pa.array(texts))
-    _, mixed = model.score(pa.array([" ".join(pick.sample(t.split(), len(t.split()))) for t in texts]))
-    assert own.sum() > mixed.sum() and (own > mixed).mean() > 0.6
-    assert [x.tolist() for x in model.score(pa.array([None, "", "?!"]))] == [[0, 0, 0], [0.0, 0.0, 0.0]]
+    _, own, _ = language_model.score_texts(pa.array(texts), shared)
+    _, mixed, _ = language_model.score_texts(pa.array([" ".join(pick.sample(t.split(), len(t.split()))) for t in texts]), shared)
+    assert own.sum() > mixed.sum() and (own > mixed).mean() > 0.8
+
+
+def test_exchanged_words_score_apart_and_rare_words_count(spark, sf01, monkeypatch):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text")
+    fits = lambda model, table: [r["fit"]["log_probability"] for r in language_model.score_documents(table, model).orderBy("doc_id").collect()]
+    texts = ["the of and with that", "the with and of that", None, "", "?!", "the neverseenbefore"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    whole = fits(language_model.fit_language_model(docs), table)
+    assert whole[0] != whole[1] and whole[2:5] == [0, 0, 0] and whole[5] < whole[0] / 5 * 1.5
+    # Most words looked up by a join instead: what words are worth without neighbours stays the same.
+    monkeypatch.setattr(language_model, "COMMON", 50)
+    model = language_model.fit_language_model(docs)
+    counted = {r["word"]: r["n"] for r in model.counts.collect()}
+    assert model.total == sum(counted.values()) and len(model.common) == 50
+    flat = replace(model, network=np.zeros_like(model.network))
+    sample = docs.where("doc_id < 20").orderBy("doc_id")
+    for row, got in zip(sample.collect(), fits(flat, sample)):
+        hashes = np.concatenate([h for _, _, h, _ in language_model._words(pa.array([row["text"]], pa.string()))] or [[]])
+        assert np.isclose(got, sum(np.log(counted[int(h)] / model.total) for h in hashes))
+
+
+def test_partitions_hardly_change_scores(spark, sf01, monkeypatch):
+    monkeypatch.setattr(language_model, "WORDS_PER_COPY", 100_000)
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text")
+    score = lambda table: language_model.score_texts(
+        pa.array([r["text"] for r in docs.orderBy("doc_id").collect()], pa.string()), language_model.fit_language_model(table).shared())[1]
+    few, many = score(docs.repartition(2, "doc_id")), score(docs.repartition(6, "doc_id"))
+    assert np.allclose(few, many, rtol=1e-4)
