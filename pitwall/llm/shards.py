@@ -59,7 +59,8 @@ def write_shards(docs: DataFrame, folder: str, shards: int = 40, seed: int = 0,
         return out.append_column(SHARD, pa.array(shard)).append_column(SLOT, pa.array(slot))
 
     schema = StructType([*docs.schema.fields, StructField(SHARD, LongType()), StructField(SLOT, LongType())])
-    (keyed.groupBy("bucket").applyInArrow(shuffle, schema).sortWithinPartitions(SHARD, SLOT)
+    # As many partitions as buckets: a task's work doesn't grow with the corpus.
+    (keyed.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(shuffle, schema).sortWithinPartitions(SHARD, SLOT)
      .write.partitionBy(SHARD).parquet(folder))
     return docs.sparkSession.read.schema(schema).parquet(folder)
 
