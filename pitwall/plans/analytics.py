@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import lap_ms
 from pitwall.operators.dedupe import duplicate_keys
+from pitwall.operators.paths import shortest_paths
 from pitwall.operators.ranking import rank_by, top_k_with_ties
 from pitwall.operators.reuse import materialize
 from pitwall.operators.running import cumulative_sums
@@ -92,6 +93,24 @@ def teammate_head_to_head(results: DataFrame) -> DataFrame:
         F.count_if(F.col("b.position_order") < F.col("a.position_order")).alias("b_ahead"))
 
 
+def teammate_chains(results: DataFrame, driver_id: int | None = None) -> DataFrame:
+    """How many teammate links part every driver from the given one, and the next driver on the way there.
+
+    By default the chains lead to the driver with the most races, the lowest id among equals. Drivers
+    that no chain reaches have no distance.
+    """
+    if driver_id is None:
+        races = results.where("driver_id is not null").groupBy("driver_id").agg(F.count_distinct("race_id").alias("races"))
+        longest = races.orderBy(F.desc("races"), "driver_id").first()
+        driver_id = longest.driver_id if longest else None
+    drivers = results.select("driver_id").where("driver_id is not null").distinct()
+    link = lambda a, b: F.struct(F.col(a).alias("a"), F.col(b).alias("b"))
+    pairs = teammate_head_to_head(results).select(
+        F.inline(F.array(link("driver_a", "driver_b"), link("driver_b", "driver_a"))))
+    found = shortest_paths(pairs, driver_id).withColumnRenamed("id", "driver_id")
+    return drivers.join(found, "driver_id", "left").withColumnRenamed("previous", "previous_driver_id")
+
+
 def race_winner_margin(results: DataFrame) -> DataFrame:
     """Winner, runner-up and winning margin per race (lowest result id per position)."""
     per_race = results.groupBy("race_id").agg(
@@ -429,6 +448,10 @@ def teammate_head_to_head_report(spark, root):
     return teammate_head_to_head(_layer(spark, root).results(audit=False))
 
 
+def teammate_chains_report(spark, root):
+    return teammate_chains(_layer(spark, root).results(audit=False))
+
+
 def circuit_winners_report(spark, root):
     layer = _layer(spark, root)
     return circuit_winners(layer.results(audit=False), _race_dates(layer),

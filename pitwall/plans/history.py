@@ -60,6 +60,18 @@ def standings_history(versions: DataFrame) -> DataFrame:
         *ENTRANT, F.col("at").alias("valid_from"), "valid_to", "total_points", "wins", "rank")
 
 
+def standings_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Entrants whose points, wins or rank differ between two states of the standings; NULL where one is absent."""
+    values = {"points": "total_points", "wins": "wins", "rank": "rank"}
+    sides = before.withColumn("side", F.lit("before")).unionByName(after.withColumn("side", F.lit("after")))
+    both = sides.groupBy(*ENTRANT).agg(*[F.max(F.when(F.col("side") == side, F.col(column))).alias(f"{name}_{side}")
+                                         for name, column in values.items() for side in ("before", "after")])
+    same = (F.coalesce(F.abs(F.col("points_before") - F.col("points_after")) < 0.001,
+                       F.col("points_before").isNull() & F.col("points_after").isNull())
+            & F.col("wins_before").eqNullSafe(F.col("wins_after")) & F.col("rank_before").eqNullSafe(F.col("rank_after")))
+    return both.where(~same)
+
+
 def driver_standings_history(spark, root: str) -> DataFrame:
     """Standings of every season as each delivery left them: for any delivery d, the rows with
     valid_from <= d and no valid_to up to d are the standings after d."""

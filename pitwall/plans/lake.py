@@ -51,7 +51,7 @@ from pitwall.plans import marts
 from pitwall.plans.processed import AUDIT, PROCESSED_COLUMNS, ProcessedLayer, processed_rows, with_audit
 from pitwall.session import new_run_folder
 from pitwall.sources.feeds import FEEDS, Feed
-from pitwall.sources.readers import RawTables
+from pitwall.sources.readers import RawTables, RemainingDeliveries
 
 RACE_BUCKET = "race_bucket"
 REPLACED = "replaced"
@@ -396,28 +396,29 @@ class Lake:
         return out
 
     # -- seeding from a closed form -----------------------------------------------------------
+    def state_rows(self, layer: ProcessedLayer, table: str) -> DataFrame:
+        """A table as it stands after ``layer.upto``, with its layout columns. Standings read the stored race_results."""
+        if table in FEEDS:
+            df = layer.fact(table) if FEEDS[table].kind == "fact" else layer.snapshot(table)
+        elif table == "race_results":
+            df = marts.race_results_table(layer, self.clock)
+        elif table == "driver_standings":
+            df = marts.driver_standings(self.read("race_results"))
+        elif table == "constructor_standings":
+            df = marts.constructor_standings(self.read("race_results"))
+        else:
+            df = marts.calculated_race_results_table(layer, self.clock)
+        df = df.select(*self.columns(table))
+        if self.partition_col(table) == RACE_BUCKET:
+            df = self.with_bucket(df)
+        return df.withColumn(REPLACED, F.lit(None).cast(SEASON)) if table == "race_results" else df
+
     def write_state(self, layer: ProcessedLayer, tables: list[str]) -> None:
         """Write the given tables as they stand after ``layer.upto`` (a rebuild)."""
         def write(t: str) -> None:
-            if t in FEEDS:
-                if FEEDS[t].kind == "fact":
-                    check_keys(layer.delivered_facts(t), [*FEEDS[t].keys, "file_date"], f"{t} deliveries")
-                df = layer.fact(t) if FEEDS[t].kind == "fact" else layer.snapshot(t)
-            elif t == "race_results":
-                df = marts.race_results_table(layer, self.clock)
-            elif t == "driver_standings":
-                df = marts.driver_standings(self.read("race_results"))
-            elif t == "constructor_standings":
-                df = marts.constructor_standings(self.read("race_results"))
-            else:
-                df = marts.calculated_race_results_table(layer, self.clock)
-            df = df.select(*self.columns(t))
-            part = self.partition_col(t)
-            if part == RACE_BUCKET:
-                df = self.with_bucket(df)
-            if t == "race_results":
-                df = df.withColumn(REPLACED, F.lit(None).cast(SEASON))
-            replace_table(df, self.path(t), part)
+            if t in FEEDS and FEEDS[t].kind == "fact":
+                check_keys(layer.delivered_facts(t), [*FEEDS[t].keys, "file_date"], f"{t} deliveries")
+            replace_table(self.state_rows(layer, t), self.path(t), self.partition_col(t))
             if layer.upto:
                 self.mark_loaded(t, layer.upto)
 
@@ -431,6 +432,40 @@ class Lake:
             with ThreadPoolExecutor(max_workers=max(1, len(group))) as pool:
                 list(pool.map(write, group))
 
+    # -- taking a delivery back ---------------------------------------------------------------
+    def withdraw(self, raw: RawTables, file_date: str, upto: str | None = None) -> None:
+        """Take a delivery out again: all tables become what the other deliveries, up to ``upto``, make of them.
+
+        Snapshots are replaced. Of facts and upserted marts only the races that the delivery brought
+        rows of are computed anew, and only the seasons these races were ever in get new standings. All
+        of this follows from the raw layer, so a stopped withdrawal can be repeated. The delivery's
+        markers stay: :meth:`resume` does not bring it back.
+        """
+        remaining = RemainingDeliveries(raw, file_date)
+        layer = ProcessedLayer(remaining, upto, self.data_source, self.clock)
+        with self.exclusive(), ThreadPoolExecutor(max_workers=len(ALL_TABLES)) as pool:
+            list(pool.map(lambda t: self._restore(t, remaining, layer), [t for t in ALL_TABLES if t not in STANDINGS]))
+            calendars = raw.up_to("races", upto).join(remaining.touched_races("results"), "raceId", "left_semi")
+            seasons = {r[0]: False for r in calendars.select("year").distinct().collect()}
+            list(pool.map(lambda t: self.build_standings(t, file_date, seasons), STANDINGS))
+
+    def _restore(self, table: str, remaining: RemainingDeliveries, layer: ProcessedLayer) -> None:
+        if self.partition_col(table) != RACE_BUCKET:
+            replace_table(self.state_rows(layer, table), self.path(table), self.partition_col(table))
+            return
+        races = remaining.touched_races(table if table in FEEDS else "results")
+        races = materialize(self.with_bucket(races.withColumnRenamed("raceId", "race_id")))
+        buckets = {r[0] for r in races.select(RACE_BUCKET).distinct().collect()}
+        if not buckets:
+            return
+        others = self.stored(table).where(F.col(RACE_BUCKET).isin(buckets)).join(races, "race_id", "left_anti")
+        staging = self.staging(table)
+        replace_table(others.unionByName(self.state_rows(layer, table)), staging, RACE_BUCKET)
+        staged = read_table(self.spark, staging, self.stored_schema(table))
+        filled = {r[0] for r in staged.select(RACE_BUCKET).distinct().collect()}
+        overwrite_partitions(staged, self.path(table), RACE_BUCKET, emptied=buckets - filled)
+        remove_own_folder(self.spark, staging)
+
 
 def delivery_dates(raw: RawTables, upto: str | None = None, feeds: list[str] | None = None) -> list[str]:
     """Delivery dates up to ``upto``: one per weekly delivery, a handful of values.

@@ -15,7 +15,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.operators.reuse import materialize
 from pitwall.plans import sql_common
+from pitwall.plans.history import standings_changes
 from pitwall.plans.lake import ALL_TABLES, MART_TABLES, Lake, delivery_dates, previous_delivery, rebuild
 from pitwall.plans.processed import FIRST_DELIVERY, ProcessedLayer
 from pitwall.session import new_run_folder
@@ -166,6 +168,38 @@ def resume_stopped_load(spark: SparkSession, root: str, file_date: str = "2021-0
     return reduce(DataFrame.unionByName, counts)
 
 
+def withdraw_delivery(spark: SparkSession, root: str, file_date: str = "2021-04-11") -> DataFrame:
+    """Load every delivery, take a faulty one back out of all twelve tables, and show what that
+    changes in the drivers' standings."""
+    last = RawTables(spark, root).last_delivery()
+    lake, raw = lake_after(spark, root, last, ALL_TABLES, "withdrawn")
+    lake.apply_delivery(raw.delivery, last)
+    before = materialize(lake.read("driver_standings"))
+    lake.withdraw(raw, file_date)
+    return standings_changes(before, lake.read("driver_standings"))
+
+
+WITHDRAW_DELIVERY_SQL = "WITH " + sql_common.RACE_RESULTS_CTE + """,
+states AS (SELECT true AS complete, * FROM rr_rows UNION ALL
+           SELECT false, * FROM rr_rows WHERE file_date <> '2021-04-11'),
+stored AS (
+  SELECT * FROM states
+  QUALIFY driver_name IS NULL
+       OR row_number() OVER (PARTITION BY complete, race_id, driver_name ORDER BY file_date DESC, driver_id) = 1),
+standings AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY complete, race_year ORDER BY points DESC, wins DESC) AS INTEGER) AS rank
+  FROM (SELECT complete, race_year, driver_name, driver_nationality, CAST(sum(points) AS DOUBLE) AS points,
+               CAST(count(*) FILTER (WHERE position = 1) AS BIGINT) AS wins
+        FROM stored GROUP BY ALL))
+SELECT coalesce(b.race_year, a.race_year) AS race_year, coalesce(b.driver_name, a.driver_name) AS driver_name,
+       coalesce(b.driver_nationality, a.driver_nationality) AS driver_nationality,
+       b.points AS points_before, a.points AS points_after, b.wins AS wins_before, a.wins AS wins_after,
+       b.rank AS rank_before, a.rank AS rank_after
+FROM (FROM standings WHERE complete) b FULL JOIN (FROM standings WHERE NOT complete) a
+  ON b.race_year IS NOT DISTINCT FROM a.race_year AND b.driver_name IS NOT DISTINCT FROM a.driver_name
+ AND b.driver_nationality IS NOT DISTINCT FROM a.driver_nationality
+WHERE (b.points, b.wins, b.rank) IS DISTINCT FROM (a.points, a.wins, a.rank)"""
+
 # The processed results table after the last delivery, stated in SQL (DuckDB).
 PROCESSED_RESULTS_SQL = "WITH " + sql_common.RESULTS_CTE + """
 SELECT result_id, race_id, driver_id, constructor_id, number, grid, position, position_text, position_order,

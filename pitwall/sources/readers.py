@@ -73,6 +73,21 @@ class RawTables:
         return dates.agg(F.max("file_date")).first()[0]
 
 
+class RemainingDeliveries(RawTables):
+    """The raw layer as if one delivery had never come; of the facts, only the races that it brought rows of."""
+
+    def __init__(self, raw: RawTables, withdrawn: str):
+        super().__init__(raw.spark, raw.root)
+        self.raw, self.withdrawn = raw, withdrawn
+
+    def touched_races(self, name: str) -> DataFrame:
+        return self.raw.delivery(name, self.withdrawn).select("raceId").distinct()
+
+    def feed(self, name: str) -> DataFrame:
+        rows = self.raw.feed(name).where(F.col("file_date") != F.lit(self.withdrawn))
+        return rows.join(self.touched_races(name), "raceId", "left_semi") if FEEDS[name].kind == "fact" else rows
+
+
 def reader_for(spark: SparkSession, feed: Feed, header: bool | None = None):
     reader = spark.read.schema(feed_struct(feed))
     opts = dict(feed.options)

@@ -119,3 +119,18 @@ def test_declared_types_are_stored(spark, moved_races, rebuilt):
         stored = {f.name: f.dataType for f in rebuilt.read(table).schema}
         assert stored == {f.name: f.dataType for f in rebuilt.declared(table)}, table
     assert set(marts.MART_SCHEMAS) == set(MART_TABLES)
+
+
+@pytest.mark.parametrize("withdrawn", [FIRST, SECOND, THIRD, "2021-04-01"])
+def test_withdrawn_delivery_leaves_no_trace(spark, moved_races, tmp_path, withdrawn):
+    """All tables equal those of a lake that never saw the delivery."""
+    raw = RawTables(spark, moved_races)
+    lake = loads.apply_in_order(spark, moved_races, THIRD, Lake(spark, new_run_folder(spark, "withdrawn")))
+    lake.withdraw(raw, withdrawn)
+    lake.withdraw(raw, withdrawn)                           # as after a stop
+    never = Lake(spark, new_run_folder(spark, "never"))
+    for date in (FIRST, SECOND, THIRD):
+        if date != withdrawn:
+            never.apply_delivery(raw.delivery, date)
+    for table in ALL_TABLES:
+        assert _rows(lake.read(table)) == _rows(never.read(table)), table

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from pitwall.plans import analytics, catalog, checks, history, loads, marts, pace, reports, steps
+from pitwall.plans import analytics, catalog, championship, checks, history, loads, marts, pace, reports, steps
 from oracle import assert_same, smallest_with_rows
 
 
@@ -55,6 +55,8 @@ CASES = [
     ("reload_season_partitions", catalog.reload_season_partitions, catalog.RELOAD_SEASON_PARTITIONS_SQL),
     ("global_view_report", catalog.global_view_report, catalog.GLOBAL_VIEW_REPORT_SQL),
     ("driver_standings_history", history.driver_standings_history, history.DRIVER_STANDINGS_HISTORY_SQL),
+    ("withdraw_delivery", loads.withdraw_delivery, loads.WITHDRAW_DELIVERY_SQL),
+    *_report_cases(championship),
     *_report_cases(analytics),
     *_report_cases(checks),
     *_report_cases(pace),
@@ -105,7 +107,8 @@ def test_matches_reference_sql(spark, data_dir, name, query, sql):
                                             ("race_results", "driver_standings", "stint_lengths",
                                              "orphan_results", "gap_to_leader_by_lap", "driver_standings_history",
                                              "circuit_lap_records", "lap_time_outliers", "driver_race_facts",
-                                             "overtakes")],
+                                             "overtakes", "champions_by_points_scale", "missing_race_data",
+                                             "withdraw_delivery")],
                          ids=lambda c: c if isinstance(c, str) else "")
 def test_matches_reference_sql_on_odd_rows(spark, data_dir, name, query, sql):
     odd = f"{data_dir}/odd"
