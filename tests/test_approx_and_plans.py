@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from pitwall.plans import analytics, marts, pace, reports
+from pitwall.plans import analytics, checks, marts, pace, reports
 from pitwall.plans.processed import ProcessedLayer
 from pitwall.sources.readers import RawTables
 
@@ -66,3 +66,8 @@ def test_fact_dedupe_shuffles_once(spark, sf001):
     plan = _plan(analytics._layer(spark, sf001).results(audit=False))
     assert plan.count("Exchange hashpartitioning") == 1
 
+
+
+def test_calendar_is_not_broadcast(spark, sf001):
+    plan = _plan(checks.missing_race_data_report(spark, sf001))
+    assert "BroadcastHashJoin [race_id" not in plan and "SortMergeJoin [race_id" in plan
