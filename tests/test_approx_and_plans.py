@@ -4,6 +4,8 @@ import math
 
 import pytest
 
+from pitwall.operators import ranking, running
+from pitwall.operators.reuse import materialize
 from pitwall.plans import analytics, checks, marts, pace, reports
 from pitwall.plans.processed import ProcessedLayer
 from pitwall.sources.readers import RawTables
@@ -71,3 +73,23 @@ def test_fact_dedupe_shuffles_once(spark, sf001):
 def test_calendar_is_not_broadcast(spark, sf001):
     plan = _plan(checks.missing_race_data_report(spark, sf001))
     assert "BroadcastHashJoin [race_id" not in plan and "SortMergeJoin [race_id" in plan
+
+
+def test_standings_by_round_store_no_row_per_race_and_entrant(spark, monkeypatch):
+    # Each driver of this made-up season starts in one race only, and stays in the table until its end.
+    results = spark.range(300).selectExpr(
+        "id race_id", "2020 race_year", "timestamp_seconds(id * 86400) race_date", "'2021-03-21' file_date",
+        "concat('driver ', id) driver_name", "cast(id % 7 as float) points", "if(id % 7 = 6, 1, 2) position")
+    stored = []
+
+    def counted(df):
+        stored.append(df.count())
+        return materialize(df)
+    for module in (analytics, ranking, running):
+        monkeypatch.setattr(module, "materialize", counted)
+    found = {(r.race_id, r.driver_name): (r.points, r.wins, r["rank"])
+             for r in analytics.standings_by_round(results, "driver_name").collect()}
+    assert max(stored) == 300
+    scores = [(i % 7, int(i % 7 == 6)) for i in range(300)]
+    assert found == {(race, f"driver {i}"): (*scores[i], 1 + sum(s > scores[i] for s in scores[:race + 1]))
+                     for race in range(300) for i in range(race + 1)}
