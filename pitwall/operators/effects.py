@@ -44,16 +44,14 @@ def crossed_effects(rows: DataFrame, left: Column, right: Column, value: Column,
         state = materialize(state.join(spread, "node").withColumn(
             "q", scale * F.col("p") + F.col("spread") - F.col("n") * (along / total)).drop("spread"))
         r, q = F.col("r"), F.col("q")
-        pq, r_q, q_q, rq, qq, n_r, n_q = state.agg(
-            F.sum(F.col("p") * q), F.sum(r * q), F.sum(q * q), F.sum(r * q / scale), F.sum(q * q / scale),
-            F.sum(F.col("n") * r / scale), F.sum(F.col("n") * q / scale)).first()
-        step = rz / pq
-        left_over = max(left_over - 2 * step * r_q + step ** 2 * q_q, 0.0)
-        rz, before = max(rz - 2 * step * rq + step ** 2 * qq, 0.0), rz
-        along = n_r - step * n_q + rz / before * along
+        step = rz / state.agg(F.sum(F.col("p") * q)).first()[0]
         r = r - step * q
+        # Summed over the new errors themselves: what old sums would leave is rounding, once the errors are small.
+        left_over, after, n_r = state.agg(F.sum(r ** 2), F.sum(r ** 2 / scale), F.sum(F.col("n") * r / scale)).first()
+        rz, turn = after, after / rz
+        along = n_r + turn * along
         state = state.select("node", "n", (F.col("x") + step * F.col("p")).alias("x"), r.alias("r"),
-                             (r / scale + rz / before * F.col("p")).alias("p"))
+                             (r / scale + turn * F.col("p")).alias("p"))
     else:
         raise ArithmeticError(f"effects did not settle within {most_steps} steps")
     state = materialize(state.select("node", "n", "x"))

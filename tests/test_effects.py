@@ -33,6 +33,18 @@ def test_effects_equal_a_direct_solution(spark):
     assert crossed_effects(rows.limit(0), F.col("a"), F.col("b"), F.col("y"), 10.0)[1].count() == 0
 
 
+def test_large_values_settle_as_well(spark):
+    # The errors end 13 digits below the values they began with.
+    pick = np.random.default_rng(1)
+    left, right = pick.integers(0, 20, 500).tolist(), pick.integers(0, 40, 500).tolist()
+    values = [float(v) for v in pick.integers(1, 11, 500) * 1_000_000]
+    rows = spark.createDataFrame([*zip(left, right, values)], "a int, b int, y double")
+    mean, effects = crossed_effects(rows, F.col("a"), F.col("b"), F.col("y"), 10.0)
+    want_mean, want = direct(left, right, values, 10)
+    assert mean == pytest.approx(want_mean, rel=1e-9)
+    assert {(r.side, int(r.level)): r.effect for r in effects.collect()} == pytest.approx(want, rel=1e-6, abs=1e-3)
+
+
 def test_ratings_equal_a_direct_solution(spark, sf001):
     scored = reports.calculated_race_results_report(spark, sf001).toPandas()
     cars = list(zip(scored.race_year, scored.team_name))
