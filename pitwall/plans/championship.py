@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from pitwall.plans.history import ENTRANT
 from pitwall.plans.processed import ProcessedLayer
 from pitwall.sources.readers import RawTables
 
+#: About so many entrants play the endings of a season together, which takes 16 bytes each per ending.
+ENTRANTS_TOGETHER = 200
+
 
 def champions_by_points_scale(race_results: DataFrame) -> DataFrame:
     """Who would have won each season under the points scale of every season.
@@ -41,8 +46,9 @@ def season_forecast(season: DataFrame, races_left: int, simulations: int = 20_00
     """Likely final points and chance of the title for each entrant of a season that is under way.
 
     ``season`` holds the season's rows of race_results. Each race left repeats one of those run, any of them
-    with equal chance. The mean is exact; the rest is counted over ``simulations`` endings, drawn by
-    hash, so the same tables give the same forecast.
+    with equal chance. The mean is exact; the rest is counted over ``simulations`` endings, drawn from
+    fixed seeds, so the same tables give the same forecast. Entrants are dealt into small groups. A group
+    plays every ending for its own entrants, and only the leader of each ending meets the other groups'.
     """
     entrant = ENTRANT[1:]
     points = F.coalesce(F.col("points").cast("double"), F.lit(0.0))
@@ -52,23 +58,64 @@ def season_forecast(season: DataFrame, races_left: int, simulations: int = 20_00
     races_run = run.select(F.size("races")).first()[0]
     now = earned.groupBy(*entrant).agg(F.sum("points").alias("points"), F.sum("wins").alias("wins"))
 
-    drawn = season.sparkSession.range(simulations * races_left).select(
-        F.expr(f"id div {max(races_left, 1)}").alias("ending"), F.expr(f"pmod(xxhash64(id), {max(races_run, 1)})").alias("nth"))
-    gains = (drawn.groupBy("ending", "nth").agg(F.count("*").alias("times"))
-             .join(run.select(F.posexplode("races").alias("nth", "race_id")), "nth").join(earned, "race_id")
-             .select("ending", *entrant, (F.col("points") * F.col("times")).alias("points"),
-                     (F.col("wins") * F.col("times")).alias("wins")))
-    held = now.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(simulations - 1).cast("long"))).alias("ending"), *entrant, "points", "wins")
-    final = held.unionByName(gains).groupBy("ending", *entrant).agg(F.sum("points").alias("total"), F.sum("wins").alias("wins"))
+    groups = now.count() // ENTRANTS_TOGETHER + 1
+    dealt = earned.join(run.select(F.posexplode("races").alias("nth", "race_id")), "race_id").select(
+        F.pmod(F.xxhash64(*entrant), F.lit(groups)).alias("part"), "nth", *entrant, "points", "wins")
+    played = materialize(dealt.repartition(groups, "part").groupBy("part").applyInPandas(
+        lambda field: _play_endings(field, races_run, races_left, simulations),
+        "part long, who int, driver_name string, driver_nationality string, low_points double, high_points double, "
+        "ending int, total double, wins long, leaders array<int>"))
     score = F.struct("total", "wins")
-    final = final.withColumn("first", score == F.max(score).over(Window.partitionBy("ending")))
-    spread = final.groupBy(*entrant).agg(F.percentile_approx("total", [0.05, 0.95], 10_000).alias("range"),
-                                         F.avg(F.col("first").cast("double")).alias("title_chance"))
-    spread = spread.select(*[F.col(c).alias(f"final_{c}") for c in entrant], "range", "title_chance")
+    leading = played.where("ending is not null").withColumn("best", F.max(score).over(Window.partitionBy("ending")))
+    titles = leading.where(score == F.col("best")).select("part", F.explode("leaders").alias("who")).groupBy("part", "who").count()
+    spread = played.where("ending is null").join(titles, ["part", "who"], "left").select(
+        *[F.col(c).alias(f"final_{c}") for c in entrant], "low_points", "high_points",
+        (F.coalesce("count", F.lit(0)) / simulations).alias("title_chance"))
     growth = 1 + races_left / max(races_run, 1)
     return now.join(spread, [F.col(c).eqNullSafe(F.col(f"final_{c}")) for c in entrant]).select(
         *entrant, F.col("points").alias("points_now"), (F.col("points") * growth).alias("expected_points"),
-        F.col("range")[0].alias("low_points"), F.col("range")[1].alias("high_points"), "title_chance")
+        "low_points", "high_points", "title_chance")
+
+
+def _play_endings(field: pd.DataFrame, races_run: int, races_left: int, simulations: int) -> pd.DataFrame:
+    """A row per entrant with the range of its final points, and one per ending with who leads the group then."""
+    field = field.sort_values("nth", kind="stable")
+    who = field.groupby(ENTRANT[1:], dropna=False).ngroup().to_numpy()
+    entrants = field.assign(who=who).drop_duplicates("who")[["part", "who", *ENTRANT[1:]]].sort_values("who")
+    total, wins = np.zeros((len(entrants), simulations)), np.zeros((len(entrants), simulations), np.int64)
+    nth, points, won = (field[c].to_numpy() for c in ("nth", "points", "wins"))
+    for rows, times in _times_repeated(nth, np.arange(len(nth)), 0, races_run, np.full(simulations, races_left)):
+        for row in rows:
+            total[who[row]] += points[row] * (1 + times)
+            if won[row]:
+                wins[who[row]] += won[row] * (1 + times)
+    low, high = np.quantile(total, [0.05, 0.95], axis=1, method="inverted_cdf")
+    best = total.max(axis=0)
+    most = np.where(total == best, wins, -1).max(axis=0)
+    first = (total == best) & (wins == most)
+    leaders = pd.DataFrame({"part": field["part"].iloc[0], "ending": np.arange(simulations), "total": best, "wins": most,
+                            "leaders": [np.flatnonzero(column) for column in first.T]})
+    return pd.concat([entrants.assign(low_points=low, high_points=high, leaders=[[]] * len(entrants)), leaders]).astype(
+        {"who": "Int32", "ending": "Int32", "wins": "Int64"})[
+        ["part", "who", *ENTRANT[1:], "low_points", "high_points", "ending", "total", "wins", "leaders"]]
+
+
+def _times_repeated(nth: np.ndarray, rows: np.ndarray, begin: int, end: int, times: np.ndarray):
+    """For each race in [begin, end) that has rows: these, and how often every ending repeats the race.
+
+    ``times`` says how often an ending repeats any race of the range. Each half of it gets a binomial share
+    of them, and so on down to single races. The range is the seed, so all groups see the same endings.
+    """
+    if not len(rows):
+        return
+    if end - begin == 1:
+        yield rows, times
+        return
+    middle = (begin + end) // 2
+    share = np.random.default_rng([begin, end]).binomial(times, (middle - begin) / (end - begin))
+    cut = np.searchsorted(nth[rows], middle)
+    yield from _times_repeated(nth, rows[:cut], begin, middle, share)
+    yield from _times_repeated(nth, rows[cut:], middle, end, times - share)
 
 
 def champions_by_points_scale_report(spark, root: str) -> DataFrame:

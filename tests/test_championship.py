@@ -6,7 +6,8 @@ from itertools import product
 import pytest
 
 from oracle import duck
-from pitwall.plans import analytics
+from pitwall.operators.reuse import materialize
+from pitwall.plans import analytics, championship
 from pitwall.plans.championship import season_forecast
 
 
@@ -48,6 +49,22 @@ def test_finished_and_empty_seasons(spark):
     assert season_forecast(_season(spark, []), 4).collect() == []
 
 
+def test_no_ending_is_shuffled_for_every_entrant(spark, monkeypatch):
+    # 300 drivers made up for the test, ten a race: only leaders and ranges may leave a group.
+    rows = [(i % 30, f"driver {i}", "X", float(i), i // 30 + 1) for i in range(300)]
+    stored = []
+
+    def counted(df):
+        out = materialize(df)
+        stored.append(out.count())
+        return out
+    monkeypatch.setattr(championship, "materialize", counted)
+    found = season_forecast(_season(spark, rows), 5, simulations=1000)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 300 and found.agg({"title_chance": "sum"}).first()[0] >= 1
+    assert "Range" not in plan and max(stored) <= 300 + 1000 * (300 // championship.ENTRANTS_TOGETHER + 1)
+
+
 def _nearest(pairs, drivers, start):
     mates = defaultdict(set)
     for a, b in pairs:
