@@ -28,14 +28,20 @@ def champions_by_points_scale(race_results: DataFrame) -> DataFrame:
     race_results = materialize(race_results.select(*ENTRANT, "position", "points"))
     scales = race_results.groupBy("race_year", "position", "points").count().groupBy(
         F.col("race_year").alias("scale_year"), "position").agg(F.max_by("points", F.struct("count", "points")).alias("each"))
-    # A scalar of one value per season, to give every entrant a row under each scale, earning or not.
-    seasons = race_results.agg(F.sort_array(F.collect_set("race_year"))).scalar()
-    counts = race_results.groupBy(*ENTRANT, "position").agg(F.count("*").alias("times"))
-    scored = counts.withColumn("scale_year", F.explode(seasons)).join(scales, ["scale_year", "position"], "left")
-    totals = scored.groupBy("race_year", "scale_year", *ENTRANT[1:]).agg(
-        F.sum(F.coalesce(F.col("each").cast("double"), F.lit(0.0)) * F.col("times")).alias("total_points"),
-        F.sum(F.when(F.col("position") == 1, F.col("times")).otherwise(0)).alias("wins"))
-    best = rank_by(totals, [("total_points", True), ("wins", True)], ["race_year", "scale_year"], "place").where("place = 1")
+    # A row per season, also for one without any position: its scale gives every entrant nothing.
+    scales = materialize(scales.where("scale_year is not null").groupBy("scale_year").agg(F.map_from_entries(F.collect_list(
+        F.when(F.col("position").isNotNull(), F.struct("position", F.col("each").cast("double"))))).alias("scale")))
+    entrants = materialize(race_results.groupBy(*ENTRANT, "position").agg(F.count("*").alias("times")).groupBy(*ENTRANT).agg(
+        F.collect_list(F.struct("position", "times")).alias("places"),
+        F.sum(F.when(F.col("position") == 1, F.col("times")).otherwise(0)).alias("wins")))
+    earned = F.aggregate("places", F.lit(0.0), lambda total, place: total + F.coalesce(
+        F.col("scale")[place.position], F.lit(0.0)) * place.times)
+    totals = entrants.crossJoin(F.broadcast(scales)).select(*ENTRANT, "scale_year", earned.alias("total_points"), "wins")
+    # Only the best score under each scale leaves a task, and every entrant is held against it where it is.
+    score = F.struct("total_points", "wins")
+    highest = totals.groupBy(F.col("race_year").alias("of_year"), F.col("scale_year").alias("under")).agg(F.max(score).alias("highest"))
+    best = totals.join(F.broadcast(highest), F.col("race_year").eqNullSafe(F.col("of_year")) & (F.col("scale_year") == F.col("under"))
+                       & (score == F.col("highest")))
     titles = marts.driver_standings(race_results).where("rank = 1").select(*[F.col(c).alias(f"title_{c}") for c in ENTRANT])
     same = [F.col(c).eqNullSafe(F.col(f"title_{c}")) for c in ENTRANT]
     return best.join(titles, same, "left").select("race_year", "scale_year", *ENTRANT[1:], "total_points", "wins",

@@ -6,6 +6,7 @@ from itertools import product
 import pytest
 
 from oracle import duck
+from pitwall.operators import ranking, running
 from pitwall.operators.reuse import materialize
 from pitwall.plans import analytics, championship
 from pitwall.plans.championship import season_forecast
@@ -65,6 +66,24 @@ def test_no_ending_is_shuffled_for_every_entrant(spark, monkeypatch):
     assert "Range" not in plan and max(stored) <= 300 + 1000 * (300 // championship.ENTRANTS_TOGETHER + 1)
 
 
+def test_scores_under_every_scale_are_not_stored(spark, monkeypatch):
+    # Made up for the test: 40 seasons of 30 drivers; each season's winner earns 10 points under all scales.
+    rows = spark.range(1200).selectExpr("cast(1950 + id div 30 as int) race_year", "concat('driver ', id % 30) driver_name",
+                                        "'X' driver_nationality", "cast(id % 30 + 1 as int) position",
+                                        "cast(if(id % 30 = 0, 10, 0) as float) points")
+    stored = []
+
+    def counted(df):
+        out = materialize(df)
+        stored.append(out.count())
+        return out
+    for module in (championship, ranking, running):
+        monkeypatch.setattr(module, "materialize", counted)
+    found = championship.champions_by_points_scale(rows).collect()
+    assert len(found) == 40 * 40 and max(stored) == 1200
+    assert {(r.driver_name, r.total_points, r.wins, r.was_champion) for r in found} == {("driver 0", 10.0, 1, True)}
+
+
 def _nearest(pairs, drivers, start):
     mates = defaultdict(set)
     for a, b in pairs:
