@@ -6,7 +6,7 @@ import pytest
 
 from pitwall.operators import ranking, running
 from pitwall.operators.reuse import materialize
-from pitwall.plans import analytics, checks, marts, pace, reports
+from pitwall.plans import analytics, checks, marts, pace, processed, reports
 from pitwall.plans.processed import ProcessedLayer
 from pitwall.sources.readers import RawTables
 
@@ -93,3 +93,11 @@ def test_standings_by_round_store_no_row_per_race_and_entrant(spark, monkeypatch
     scores = [(i % 7, int(i % 7 == 6)) for i in range(300)]
     assert found == {(race, f"driver {i}"): (*scores[i], 1 + sum(s > scores[i] for s in scores[:race + 1]))
                      for race in range(300) for i in range(race + 1)}
+
+
+@pytest.mark.parametrize("query", [pace.overtakes_report])
+def test_more_laps_get_more_partitions(spark, sf001, query, monkeypatch):
+    laps = RawTables(spark, sf001).feed("lap_times").count()
+    monkeypatch.setattr(processed, "ROWS_PER_TASK", laps // 50)
+    by_race = [line for line in _plan(query(spark, sf001)).splitlines() if "hashpartitioning(race" in line and "REPARTITION" in line]
+    assert by_race and f", {laps // (laps // 50)}), REPARTITION_BY_NUM" in by_race[0]
