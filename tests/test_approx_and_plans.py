@@ -95,7 +95,7 @@ def test_standings_by_round_store_no_row_per_race_and_entrant(spark, monkeypatch
                      for race in range(300) for i in range(race + 1)}
 
 
-@pytest.mark.parametrize("query", [pace.overtakes_report])
+@pytest.mark.parametrize("query", [pace.overtakes_report, analytics.gap_to_leader_by_lap_report])
 def test_more_laps_get_more_partitions(spark, sf001, query, monkeypatch):
     laps = RawTables(spark, sf001).feed("lap_times").count()
     monkeypatch.setattr(processed, "ROWS_PER_TASK", laps // 50)
