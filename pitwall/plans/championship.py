@@ -36,7 +36,8 @@ def champions_by_points_scale(race_results: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("position") == 1, F.col("times")).otherwise(0)).alias("wins")))
     earned = F.aggregate("places", F.lit(0.0), lambda total, place: total + F.coalesce(
         F.col("scale")[place.position], F.lit(0.0)) * place.times)
-    totals = entrants.crossJoin(F.broadcast(scales)).select(*ENTRANT, "scale_year", earned.alias("total_points"), "wins")
+    every_scale = scales.agg(F.collect_list(F.struct("scale_year", "scale"))).scalar()
+    totals = entrants.select("*", F.inline(every_scale)).select(*ENTRANT, "scale_year", earned.alias("total_points"), "wins")
     # Only the best score under each scale leaves a task, and every entrant is held against it where it is.
     score = F.struct("total_points", "wins")
     highest = totals.groupBy(F.col("race_year").alias("of_year"), F.col("scale_year").alias("under")).agg(F.max(score).alias("highest"))
