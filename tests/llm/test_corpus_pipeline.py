@@ -36,6 +36,12 @@ def test_unlearned_languages_go_and_short_clean_texts_stay(spark, sf01):
     assert kept.count() >= 0.995 * docs.count()
 
 
+def test_languages_are_identified_once_per_text(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    kept = corpus_pipeline.keep_known_languages(spark, spark.read.parquet(f"{root}/documents.parquet"), root)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_sequences_decode_to_their_texts(spark, sf01):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     docs = spark.read.parquet(f"{sf01}/documents.parquet").limit(200)
