@@ -2,7 +2,7 @@ import random
 import uuid
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import Observation, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.dedupe import duplicate_keys, first_per_key, latest_per_key
@@ -10,11 +10,15 @@ from pitwall.operators.merge import (
     UpsertKeyError,
     merge_into,
     overwrite_partitions,
+    replace_matching,
     update_selected,
     upsert,
 )
 from pitwall.operators.ranking import rank_by, top_k_with_ties
+from pitwall.plans.processed import by_race, latest_checked, processed_rows
 from pitwall.session import new_run_folder
+from pitwall.sources.feeds import FEEDS
+from pitwall.sources.readers import RawTables
 
 
 def test_rank_by_equals_window_rank(spark):
@@ -91,6 +95,22 @@ def test_selective_update_stamps_created_and_updated(spark):
     assert str(got[3].created_date).startswith("2021-03-28") and got[3].updated_date is None
 
 
+def test_merge_copies_rows_of_other_races(spark):
+    path, schema = new_run_folder(spark, "near"), "race_id long, k int, v string, race_bucket long"
+    first = [(1, 1, "a", 0), (1, 2, "b", 0), (2, 1, "c", 0), (1001, 1, "d", 1)]
+    for rows in (first, [(1, 2, "new", 0), (3, 1, "more", 0)]):
+        merge_into(spark, path, spark.createDataFrame(rows, schema), ["race_id", "k"], replace_matching(["race_id", "k"]),
+                   new_run_folder(spark, "stage"), "race_bucket", within="race_id")
+    assert sorted((r.race_id, r.k, r.v) for r in spark.read.parquet(path).collect()) == [
+        (1, 1, "a"), (1, 2, "new"), (2, 1, "c"), (3, 1, "more"), (1001, 1, "d")]
+
+
+def test_delivered_laps_are_shuffled_once(spark, sf001):
+    laps = by_race(RawTables(spark, sf001).up_to("lap_times"), in_order=True)
+    rows = latest_checked(processed_rows(FEEDS["lap_times"], laps), FEEDS["lap_times"].keys, Observation())
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_overwrite_partitions_replaces_only_present_partitions(spark):
     path = new_run_folder(spark, f"dyn-{uuid.uuid4().hex[:6]}")
     df = spark.createDataFrame([(2020, "a", 1.0), (2021, "b", 2.0)], "race_year int, n string, p double")
