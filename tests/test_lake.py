@@ -10,6 +10,7 @@ from pitwall.plans.lake import ALL_TABLES, MART_TABLES, Lake, rebuild
 from pitwall.session import new_run_folder
 from pitwall.sources.feeds import FEEDS
 from pitwall.sources.readers import RawTables, feed_struct
+from pitwall.streaming.follow import follow_feed
 
 STAMPS = {"ingestion_date", "created_date", "updated_date"}
 FIRST, SECOND, THIRD = "2021-03-21", "2021-03-28", "2021-04-04"
@@ -134,3 +135,17 @@ def test_withdrawn_delivery_leaves_no_trace(spark, moved_races, tmp_path, withdr
             never.apply_delivery(raw.delivery, date)
     for table in ALL_TABLES:
         assert _rows(lake.read(table)) == _rows(never.read(table)), table
+
+
+def test_deliveries_that_arrive_together_rewrite_the_table_once(spark, moved_races, rebuilt, monkeypatch):
+    raw, landing = RawTables(spark, moved_races), new_run_folder(spark, "landing")
+    lake = Lake(spark, new_run_folder(spark, "arrived"))
+    written, write = [], lake._write_checked
+    monkeypatch.setattr(lake, "_write_checked", lambda *args: (written.append(args[-1]), write(*args)))
+    for dates in ([FIRST], [SECOND, THIRD]):
+        for date in dates:
+            raw.delivery("results", date).drop("file_date").write.json(f"{landing}/{date}/results.json")
+        follow_feed(lake, landing, "results", f"{lake.root}/_checkpoint").awaitTermination()
+    assert written == [f"results deliveries {FIRST}", f"results deliveries {SECOND}, {THIRD}"]
+    assert _rows(lake.read("results")) == _rows(rebuilt.read("results"))
+    assert all("results" not in lake.lacking(date) for date in (FIRST, SECOND, THIRD))
