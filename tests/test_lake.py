@@ -5,7 +5,8 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.plans import catalog, loads, marts
+from pitwall.operators.merge import UpsertKeyError
+from pitwall.plans import catalog, lake as lake_module, loads, marts
 from pitwall.plans.lake import ALL_TABLES, MART_TABLES, Lake, rebuild
 from pitwall.session import new_run_folder
 from pitwall.sources.feeds import FEEDS
@@ -149,3 +150,27 @@ def test_deliveries_that_arrive_together_rewrite_the_table_once(spark, moved_rac
     assert written == [f"results deliveries {FIRST}", f"results deliveries {SECOND}, {THIRD}"]
     assert _rows(lake.read("results")) == _rows(rebuilt.read("results"))
     assert all("results" not in lake.lacking(date) for date in (FIRST, SECOND, THIRD))
+
+
+@pytest.mark.parametrize("most_files", [100, 0])
+def test_laps_sent_once_are_stored_without_a_shuffle(spark, monkeypatch, most_files):
+    """Made-up laps: most come once, some twice in a delivery, some again later with another time."""
+    monkeypatch.setattr(lake_module, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(lake_module, "MOST_FILES", most_files)
+    columns = "raceId long, driverId long, lap int, position int, time string, milliseconds int, file_date string"
+    first = [(race, driver, lap, 1, "1:30", 90_000 + lap, FIRST) for race in (1, 2001) for driver in (1, 2) for lap in range(70)]
+    later = [(1, 1, lap, 2, "1:20", 80_000, SECOND) for lap in (5, 69, 70)]
+    laps = spark.createDataFrame(first + first[3:5] + later, columns)
+    ready, others = Lake(spark, new_run_folder(spark, "laps"))._laps_apart(laps)
+    assert (ready is None) == (most_files == 0)
+    if ready is not None:
+        assert (ready.count(), others.count()) == (280 - 32 - 6, 32 + 3 + 6 + 2)
+    lake = Lake(spark, new_run_folder(spark, "laps"))
+    lake._write_checked(FEEDS["lap_times"], laps, lake.path("lap_times"), "laps")
+    stored = {r[:3]: r[3:] for r in lake.read("lap_times").select("race_id", "driver_id", "lap", "milliseconds", "file_date").collect()}
+    expected = {r[:3]: (r[5], r[6]) for r in first + later}
+    assert stored == expected and lake.read("lap_times").count() == len(expected)
+    for wrong in [(None, 1, 1, 1, "1:30", 90_000, FIRST), (2001, 1, 1, 1, "1:31", 91_000, FIRST)]:
+        lake = Lake(spark, new_run_folder(spark, "laps"))
+        with pytest.raises(UpsertKeyError):
+            lake._write_checked(FEEDS["lap_times"], laps.union(spark.createDataFrame([wrong], columns)), lake.path("lap_times"), "laps")
